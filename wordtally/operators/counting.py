@@ -32,21 +32,26 @@ def count_words(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def word_counts(lines: DataFrame, text_col: str = "line", by: tuple[str, ...] = ()) -> DataFrame:
+def word_counts(
+    lines: DataFrame, text_col: str = "line", by: tuple[str, ...] = (), multiline: bool = True
+) -> DataFrame:
     """Token frequencies of a text column: ``(*by, word, cnt)``.
 
-    Lines are split and tokenized, one row is generated per token and the
-    rows are counted with a map-side partial aggregate.
+    Values are split into lines (unless ``multiline`` is False, for rows
+    that are single lines already), tokenized, one row is generated per
+    token and the rows are counted with a map-side partial aggregate.
     """
-    return count_words(text_words(lines, text_col, keep=by), by)
+    return count_words(text_words(lines, text_col, keep=by, multiline=multiline), by)
 
 
-def partial_counts(lines: DataFrame, by: tuple[str, ...], text_col: str = "line") -> DataFrame:
+def partial_counts(
+    lines: DataFrame, by: tuple[str, ...], text_col: str = "line", multiline: bool = True
+) -> DataFrame:
     """Counts per chunk, where a chunk is a value of the ``by`` columns.
 
     The result can be stored and merged later with :func:`merge_partials`.
     """
-    return word_counts(lines, text_col, by)
+    return word_counts(lines, text_col, by, multiline)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

@@ -47,10 +47,16 @@ def emit_pairs(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     )
 
 
-def text_words(df: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One ``(*keep, word)`` row per token of a multi-line text column.
-
-    Lines are split and tokenized inside one expression and exploded once,
-    which avoids materialising a row per line when only words are needed.
+def text_words(
+    df: DataFrame, text_col: str = "line", keep: tuple[str, ...] = (), multiline: bool = True
+) -> DataFrame:
+    """One ``(*keep, word)`` row per token of a text column.
+
+    With ``multiline`` (stored text values) each value is split into lines
+    first; lines are split and tokenized inside one expression and exploded
+    once, which avoids materialising a row per line. Without it each value
+    is already one line, as rows of a text-file scan are, so an empty value
+    is an empty line with one empty token.
     """
-    return df.select(*keep, F.explode(text_tokens(text_col)).alias("word"))
+    tokens = text_tokens(text_col) if multiline else tokenize(text_col)
+    return df.select(*keep, F.explode(tokens).alias("word"))

@@ -18,26 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction to ``capacity`` counters.
+def _partition_summary(capacity: int):
+    """Per-partition Misra-Gries summary, built so that it is shipped by value.
 
-    The (capacity+1)-th largest count is subtracted from the ``capacity``
-    largest, which are kept even when they drop to zero so that the summary
-    always names as many words as it can hold.
+    After each Arrow batch the running summary is cut back to ``capacity``
+    counters: the (capacity+1)-th largest count is subtracted from the
+    ``capacity`` largest, which are kept even at zero so the summary always
+    names as many words as it can hold.
     """
-    if len(counts) <= capacity:
-        return counts
-    top = counts.nlargest(capacity + 1)
-    return top.iloc[:capacity] - top.iloc[-1]
-
 
-def _partition_summary(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            batch_counts = batch["word"].value_counts()
-            summary = summary.add(batch_counts, fill_value=0).astype("int64")
-            summary = _cut(summary, capacity)
+            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                top = summary.nlargest(capacity + 1)
+                summary = top.iloc[:capacity] - top.iloc[-1]
         yield pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.values})
 
     return summarize

@@ -8,7 +8,6 @@ are de-duplicated by ``run_id`` and counters by their key before use.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -310,22 +309,28 @@ def _model_design(runs: DataFrame) -> DataFrame:
     )
 
 
-def _solve_normal_equations(pdf: pd.DataFrame) -> pd.DataFrame:
-    """OLS coefficients from the summed normal equations of one deploy."""
-    k = len(MODEL_TERMS)
-    row = pdf.iloc[0]
-    xtx = np.array([[row[f"xx_{i}_{j}"] for j in range(k)] for i in range(k)], dtype=float)
-    xty = np.array([row[f"xy_{i}"] for i in range(k)], dtype=float)
-    if np.linalg.matrix_rank(xtx) < k:
-        return pd.DataFrame(
-            {
-                "deploy": pd.Series([], dtype=object),
-                "term": pd.Series([], dtype=object),
-                "coef": pd.Series([], dtype="float64"),
-            }
-        )
-    coef = np.linalg.solve(xtx, xty)
-    return pd.DataFrame({"deploy": [row["deploy"]] * k, "term": MODEL_TERMS, "coef": coef})
+def _normal_equation_solver(terms: list[str]):
+    """OLS from the summed normal equations of one deploy, shipped by value."""
+    k = len(terms)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        row = pdf.iloc[0]
+        xtx = np.array([[row[f"xx_{i}_{j}"] for j in range(k)] for i in range(k)], dtype=float)
+        xty = np.array([row[f"xy_{i}"] for i in range(k)], dtype=float)
+        if np.linalg.matrix_rank(xtx) < k:
+            return pd.DataFrame(
+                {
+                    "deploy": pd.Series([], dtype=object),
+                    "term": pd.Series([], dtype=object),
+                    "coef": pd.Series([], dtype="float64"),
+                }
+            )
+        coef = np.linalg.solve(xtx, xty)
+        return pd.DataFrame({"deploy": [row["deploy"]] * k, "term": list(terms), "coef": coef})
+
+    return solve
 
 
 def runtime_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,5 +356,5 @@ def runtime_model(spark: SparkSession, folder: str) -> DataFrame:
     ] + [F.sum(F.col(MODEL_TERMS[i]) * F.col("y")).alias(f"xy_{i}") for i in range(k)]
     normal = x.groupBy("deploy").agg(*sums)
     return normal.groupBy("deploy").applyInPandas(
-        _solve_normal_equations, schema="deploy string, term string, coef double"
+        _normal_equation_solver(list(MODEL_TERMS)), schema="deploy string, term string, coef double"
     )
