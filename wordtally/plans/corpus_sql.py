@@ -109,6 +109,14 @@ per_day AS (
 SELECT day, new_words, (sum(new_words) OVER (ORDER BY day))::BIGINT AS cum_words FROM per_day
 """
 
+WINDOWED_WORD_COUNT_SQL = CORPUS_PREFIX + r"""
+SELECT time_bucket(INTERVAL 1 hour, timezone('UTC', event_time)) AS window_start, word,
+       count(*)::BIGINT AS cnt
+FROM tokens
+WHERE epoch_us(ingest_time) - epoch_us(event_time) <= 21600000000::BIGINT
+GROUP BY 1, 2
+"""
+
 INGEST_LINES_SQL = r"""
 WITH src AS (
   SELECT DISTINCT line_id, file_id, line, event_time, ingest_time FROM corpus_lines)
