@@ -14,6 +14,8 @@ token rows, so their cost grows with the number of distinct words.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,89 @@ def range_shard_bounds(counts: DataFrame, shards: int) -> DataFrame:
             F.sum("cnt").cast("long").alias("n_tokens"),
         )
     )
+
+
+def _greedy_math():
+    """Closed forms of greedy placement within a run of equal counts.
+
+    With shard loads ``L`` and a run of words of count ``c``, greedy
+    placement sends the i-th word of the run (0-based) to the shard owning
+    the i-th smallest element of the merged sequences ``L_j + m*c``
+    (``m >= 0``), ties broken by shard number. Both functions are built
+    here so that they are shipped to workers by value.
+    """
+    import numpy as np
+
+    def upto(v, loads, c):
+        diff = v[:, None] - loads
+        return np.where(diff >= 0, diff // c[:, None] + 1, 0)
+
+    def locate(loads, c, i):
+        r = loads.shape[1]
+        lo = loads.min(axis=1)
+        hi = loads.max(axis=1) + c * (i // r + 1)
+        while True:
+            active = lo < hi
+            if not active.any():
+                break
+            mid = (lo + hi) // 2
+            more = upto(mid, loads, c).sum(axis=1) > i
+            hi = np.where(active & more, mid, hi)
+            lo = np.where(active & ~more, mid + 1, lo)
+        v = lo
+        before = upto(v - 1, loads, c)
+        rank = i - before.sum(axis=1)
+        diff = v[:, None] - loads
+        tie = (diff >= 0) & (diff % c[:, None] == 0)
+        order = np.cumsum(tie, axis=1) - 1
+        shard = np.argmax(tie & (order == rank[:, None]), axis=1)
+        return v, shard, before, tie, order, rank
+
+    def after_run(loads, c, k):
+        """Loads after placing the first k words of a run."""
+        one = np.asarray([loads], dtype=np.int64)
+        cc = np.asarray([c], dtype=np.int64)
+        _, _, before, tie, order, rank = locate(one, cc, np.asarray([k - 1], dtype=np.int64))
+        placed = before + (tie & (order <= rank[:, None]))
+        return (one + cc[:, None] * placed)[0]
+
+    return locate, after_run
+
+
+def balanced_shards(counts: DataFrame, shards: int) -> DataFrame:
+    """``(word, cnt, shard)`` by greedy placement in descending count order.
+
+    Words are taken by count descending, ties by word bytes ascending, and
+    each goes to the shard with the smallest token total so far (ties to
+    the lowest shard number). The greedy order is only sequential between
+    runs of equal counts: a small table of (count, run length) - at most
+    about sqrt(2N) rows for N tokens - gives each run's starting loads, and
+    every word's shard then follows from its rank within its run by a
+    closed form, computed in parallel.
+    """
+    _check_shards(shards)
+    spark = counts.sparkSession
+    locate, after_run = _greedy_math()
+    runs = counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("k")).orderBy(F.col("cnt").desc())
+    loads = np.zeros(shards, dtype=np.int64)
+    starts = []
+    for row in runs.toLocalIterator():
+        starts.append((int(row["cnt"]), [int(x) for x in loads]))
+        loads = after_run(loads, int(row["cnt"]), int(row["k"]))
+    run_starts = spark.createDataFrame(starts, "cnt long, loads array<long>")
+    ranked_words = ranked(counts.select("word", "cnt"), ["word"], group="cnt")
+
+    def place(loads_col: pd.Series, cnt: pd.Series, pos: pd.Series) -> pd.Series:
+        import numpy as np
+
+        start = np.array(loads_col.tolist(), dtype=np.int64)
+        c = cnt.to_numpy(dtype=np.int64)
+        i = pos.to_numpy(dtype=np.int64) - 1
+        shard = locate(start, c, i)[1]
+        return pd.Series(shard.astype(np.int32))
+
+    place_udf = F.pandas_udf(place, "int")
+    # run_starts has one row per distinct count: bounded, so broadcast.
+    return ranked_words.join(F.broadcast(run_starts), "cnt").select(
+        "word", "cnt", place_udf("loads", "cnt", "pos").alias("shard")
+    )

@@ -214,6 +214,11 @@ def range_shard_bounds(spark: SparkSession, folder: str, shards: int = DEFAULT_S
     return shard_ops.range_shard_bounds(corpus_counts(spark, folder), shards)
 
 
+def balanced_shards(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """``(word, cnt, shard)``: greedy placement by descending count for even token load."""
+    return shard_ops.balanced_shards(corpus_counts(spark, folder), shards)
+
+
 def top_words(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """``(rank, word, cnt)`` for the k most frequent words, ties by word bytes.
 
