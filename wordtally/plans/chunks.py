@@ -66,7 +66,8 @@ def upsert_deliveries(
     rows = deliveries.select("chunk_id", "word", "cnt", "batch_id").withColumn(
         "bucket", _bucket(F.col("chunk_id"), buckets)
     )
-    if fs.exists(spark, f"{table}/_SUCCESS"):
+    # A dynamic partition overwrite leaves no root marker: look for buckets.
+    if any(name.startswith("bucket=") for name in fs.list_names(spark, table)):
         stored = spark.read.parquet(table)
         touched = rows.select("bucket").distinct()
         old = stored.join(touched, "bucket", "left_semi")
