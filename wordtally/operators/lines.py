@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import text_lines, text_tokens, tokenize
+from wordtally.functions.text import text_lines, tokenize
 
 
 def split_lines(df: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,10 +53,13 @@ def text_words(
     """One ``(*keep, word)`` row per token of a text column.
 
     With ``multiline`` (stored text values) each value is split into lines
-    first; lines are split and tokenized inside one expression and exploded
-    once, which avoids materialising a row per line. Without it each value
-    is already one line, as rows of a text-file scan are, so an empty value
-    is an empty line with one empty token.
+    first. Without it each value is already one line, as rows of a
+    text-file scan are, so an empty value is an empty line with one empty
+    token. Two plain ``explode`` steps measured faster than one explode of
+    a flattened ``transform``: higher-order functions fall back to
+    interpreted evaluation inside the generated code.
     """
-    tokens = text_tokens(text_col) if multiline else tokenize(text_col)
-    return df.select(*keep, F.explode(tokens).alias("word"))
+    if multiline:
+        df = df.select(*keep, F.explode(text_lines(text_col)).alias("_line"))
+        text_col = "_line"
+    return df.select(*keep, F.explode(tokenize(text_col)).alias("word"))
