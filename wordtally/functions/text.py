@@ -64,8 +64,8 @@ def byte_hash(word: Column | str) -> Column:
     """Masked polynomial hash of a word's UTF-8 bytes, as a long in [0, 2^31).
 
     ``h`` starts at 1 and becomes ``(31 * h + b) mod 2^31`` for each byte
-    ``b`` read as signed (-128..127): the hash a string key of the reference
-    jobs is partitioned by. ``"the"`` gives 144592 and ``""`` gives 1. The
+    ``b`` read as signed (-128..127): the hash Hadoop's default partitioner
+    applies to a ``Text`` key. ``"the"`` gives 144592 and ``""`` gives 1. The
     modulus is applied at every step, so the long never overflows.
     """
     w = _col(word)

@@ -1,7 +1,7 @@
 """How counted words are laid out over R output shards.
 
 * :func:`assign_shards` - hash sharding by the words' bytes, the layout of
-  the reference jobs' R reducer files;
+  a Hadoop word count's R reducer files;
 * :func:`sort_shards` - each word's rank within its shard in byte order;
 * :func:`shard_load` - words and tokens per shard, to see imbalance;
 * :func:`range_shard_bounds` - R contiguous word ranges of about equal token

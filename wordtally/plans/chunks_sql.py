@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chunk-count merges, used as test oracles."""
+"""Reference SQL (DuckDB dialect) for the chunk-count merges, used by the tests as expected results."""
 
 SUM_CHUNK_COUNTS_SQL = r"""
 SELECT word, sum(cnt)::BIGINT AS cnt FROM chunk_counts WHERE cnt IS NOT NULL GROUP BY word

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus queries, used as test oracles.
+"""Reference SQL (DuckDB dialect) for the corpus queries, used by the tests as expected results.
 
 Each statement reads the stored tables as views of the same names and
 states what the matching function of :mod:`wordtally.plans.corpus` returns.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run and counter reports, used as test oracles."""
+"""Reference SQL (DuckDB dialect) for the run and counter reports, used by the tests as expected results."""
 
 RUNS_PREFIX = r"""
 WITH runs AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the task reports, used as test oracles."""
+"""Reference SQL (DuckDB dialect) for the task reports, used by the tests as expected results."""
 
 TASKS_PREFIX = r"""
 WITH attempts AS (SELECT DISTINCT * FROM task_attempts),
