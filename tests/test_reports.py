@@ -217,3 +217,11 @@ def test_word_count_plan_is_partial_then_final_without_python(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     scan = json.dumps(plan)
     assert "ReadSchema: struct<line_id:bigint,line:string>" in scan
+
+
+def test_source_counts_same_beyond_broadcast_size(spark, sf001, monkeypatch):
+    small = sorted((tuple(r) for r in corpus.partial_counts(spark, sf001).collect()), key=repr)
+    monkeypatch.setattr(corpus, "BROADCAST_FILE_ROWS", 0)
+    assert not corpus.files_are_small(spark, sf001)
+    large = sorted((tuple(r) for r in corpus.partial_counts(spark, sf001).collect()), key=repr)
+    assert small == large

@@ -83,7 +83,7 @@ def upsert_deliveries(
     merged.write.parquet(staged)
     (
         spark.read.parquet(staged)
-        .repartition("bucket")
+        .repartitionByRange("bucket", "chunk_id", "word")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

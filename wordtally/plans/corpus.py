@@ -28,6 +28,9 @@ from wordtally.sources.tables import corpus_files, corpus_lines
 
 # Shard count used by the shard reports unless a caller passes another.
 DEFAULT_SHARDS = 4
+# corpus_files is broadcast to line-level joins only up to this many rows
+# (file_id and source: well under 100 bytes a row).
+BROADCAST_FILE_ROWS = 2_000_000
 # Length of the top-word lists.
 TOP_K = 100
 
@@ -37,17 +40,31 @@ def utc_date(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def lines_with_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct lines with the ``source`` of their file (null when unlisted).
+def files_are_small(spark: SparkSession, folder: str) -> bool:
+    """Whether ``corpus_files`` may be broadcast: its row count (from Parquet
+    metadata) is at most :data:`BROADCAST_FILE_ROWS`."""
+    return corpus_files(spark, folder, "file_id").count() <= BROADCAST_FILE_ROWS
 
-    The join runs once per line, before any token rows exist. Spark
-    broadcasts ``corpus_files`` only when its measured size is under the
-    broadcast threshold; otherwise it shuffles both sides, and adaptive
-    execution splits the partition of the bulk file if it is skewed.
+
+def source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source, word, cnt)``: counts per source, null source for unlisted files.
+
+    When ``corpus_files`` is small it is broadcast and joined line by line,
+    before any token row exists. Beyond that size the text is first
+    counted per ``(file_id, word)`` and only those partial counts are
+    joined, so no second shuffle of the text is needed; adaptive execution
+    splits the partition of a hot file if the join is skewed.
     """
-    lines = corpus_lines(spark, folder, "file_id", "line")
     files = corpus_files(spark, folder, "file_id", "source")
-    return lines.join(files, "file_id", "left")
+    if files_are_small(spark, folder):
+        lines = corpus_lines(spark, folder, "file_id", "line")
+        return word_counts(lines.join(F.broadcast(files), "file_id", "left"), by=("source",))
+    by_file = word_counts(corpus_lines(spark, folder, "file_id", "line"), by=("file_id",))
+    return (
+        by_file.join(files, "file_id", "left")
+        .groupBy("source", "word")
+        .agg(F.sum("cnt").cast("long").alias("cnt"))
+    )
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +83,8 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_combined(spark: SparkSession, folder: str) -> DataFrame:
     """Partial counts per source stored as a table, then merged into totals."""
     base = fresh_dir(spark, "word_count_combined")
-    return jobs.run_word_count_combined(
-        lines_with_source(spark, folder), f"{base}/totals", f"{base}/partials", ("source",)
+    return jobs.store_and_merge_partials(
+        source_counts(spark, folder), f"{base}/totals", f"{base}/partials"
     )
 
 
@@ -131,7 +148,7 @@ def emit_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, word, cnt)``: counts per source chunk (null source for unlisted files)."""
-    return word_counts(lines_with_source(spark, folder), by=("source",))
+    return source_counts(spark, folder)
 
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +165,10 @@ def word_count_by_day(spark: SparkSession, folder: str, out: str | None = None)
     lines = corpus_lines(spark, folder, "line", "event_time")
     counts = word_counts(lines.withColumn("day", utc_date("event_time")), by=("day",))
     target = out or fresh_dir(spark, "word_count_by_day")
+    # Range partitioning on (day, word): each task writes one or two day
+    # folders, and a day with a large share of the data spans many tasks.
     (
-        counts.repartition("day")
+        counts.repartitionByRange("day", "word")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -282,6 +301,8 @@ def ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """
     lines = corpus_lines(spark, folder, "file_id", "line", "event_time", "ingest_time")
     files = corpus_files(spark, folder, "file_id", "source").withColumn("_listed", F.lit(True))
+    if files_are_small(spark, folder):
+        files = F.broadcast(files)
     checked = lines.join(files, "file_id", "left").select(
         "line_id",
         "file_id",
@@ -300,7 +321,7 @@ def ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> Da
             checked.where(F.col("reason").isNull())
             .drop("reason")
             .withColumn("ingest_day", utc_date("ingest_time"))
-            .repartition("ingest_day")
+            .repartitionByRange("ingest_day", "line_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_day")
