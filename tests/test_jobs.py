@@ -98,3 +98,41 @@ def test_counts_do_not_depend_on_partitioning(spark, sf001):
     a = as_dict(word_counts(lines.repartition(1)))
     b = as_dict(word_counts(lines.repartition(7, "line_id")))
     assert a == b
+
+
+def test_cli_exit_codes_and_phase_times(tmp_path):
+    import subprocess
+    import sys
+
+    import pyspark
+
+    import wordtally
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(wordtally.__file__)))
+    submit = os.path.join(os.path.dirname(pyspark.__file__), "bin", "spark-submit")
+    cli = os.path.join(repo, "wordtally", "cli.py")
+    (tmp_path / "in.txt").write_text("a b a\nb c\n")
+    events = tmp_path / "events"
+    events.mkdir()
+    env = dict(os.environ, PYTHONPATH=repo, PYSPARK_PYTHON=sys.executable)
+    confs = [
+        "--conf", "spark.ui.enabled=false",
+        "--conf", "spark.eventLog.enabled=true",
+        "--conf", f"spark.eventLog.dir={events}",
+        "--conf", "spark.eventLog.compress=false",
+    ]
+
+    def run(*args):
+        return subprocess.run(
+            [submit, *confs, cli, *args], env=env, capture_output=True, text=True, timeout=600
+        )
+
+    ok = run("parallel", str(tmp_path / "in.txt"), str(tmp_path / "par"), "2", "3")
+    assert ok.returncode == 0, ok.stderr[-2000:]
+    report = dict(kv.split("=") for kv in ok.stdout.strip().splitlines()[-1].split())
+    assert report["maps"] == "2" and report["reduces"] == "3"
+    assert int(report["map_task_ms"]) >= 0 and int(report["reduce_task_ms"]) >= 0
+    again = run("parallel", str(tmp_path / "in.txt"), str(tmp_path / "par"), "2", "3")
+    assert again.returncode == 1
+    bad = run("parallel", str(tmp_path / "in.txt"), str(tmp_path / "other"), "0", "3")
+    assert bad.returncode == 1 and not (tmp_path / "other").exists()

@@ -57,7 +57,10 @@ def main(argv: list[str] | None = None) -> int:
             else:
                 lines, multiline = jobs.read_lines_in_splits(spark, args.input, maps), False
             run = jobs.run_word_count_parallel(lines, args.output, maps, reduces, multiline=multiline)
-            print(f"wall_ms={run.wall_ms} maps={run.maps} reduces={run.reduces}")
+            print(
+                f"wall_ms={run.wall_ms} maps={run.maps} reduces={run.reduces} "
+                f"map_task_ms={run.map_ms} reduce_task_ms={run.reduce_ms}"
+            )
             return 0
         lines, multiline = _input(spark, args.input, args.table)
         if args.job == "count":

@@ -181,21 +181,25 @@ def word_count_by_day(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: ``n_lines``, ``n_tokens`` and ``n_words`` (distinct), as job counters."""
-    from wordtally.functions.text import text_lines
+    """One row: ``n_lines``, ``n_tokens`` and ``n_words`` (distinct), as job counters.
 
-    lines = corpus_lines(spark, folder, "line")
-    n_lines = lines.agg(
-        F.coalesce(F.sum(F.size(text_lines("line"))), F.lit(0)).cast("long").alias("n_lines"),
-        F.lit(1).alias("_k"),
+    One pass: every line contributes its tokens plus one null marker, all
+    counted by one keyed aggregate. The null key's count is the number of
+    lines (tokens are never null), the other keys are the distinct words.
+    """
+    from wordtally.functions.text import text_lines, tokenize
+
+    lines = corpus_lines(spark, folder, "line").select(F.explode(text_lines("line")).alias("l"))
+    marked = lines.select(
+        F.explode(F.concat(tokenize("l"), F.array(F.lit(None).cast("string")))).alias("word")
     )
-    words = word_counts(lines).agg(
-        F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.count(F.lit(1)).alias("n_words"),
-        F.lit(1).alias("_k"),
+    per_key = count_words(marked)
+    is_line = F.col("word").isNull()
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(is_line, F.col("cnt"))), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.sum(F.when(~is_line, F.col("cnt"))), F.lit(0)).cast("long").alias("n_tokens"),
+        F.count(F.when(~is_line, F.lit(1))).alias("n_words"),
     )
-    # Both sides are single-row aggregates.
-    return n_lines.join(words, "_k").select("n_lines", "n_tokens", "n_words")
 
 
 def combine_gain(spark: SparkSession, folder: str) -> DataFrame:
