@@ -84,7 +84,8 @@ def range_shard_bounds(counts: DataFrame, shards: int) -> DataFrame:
     """
     _check_shards(shards)
     r = ranked(counts.select("word", "cnt"), ["word"], weight="cnt")
-    totals = counts.agg(F.count(F.lit(1)).alias("w"), F.sum("cnt").alias("n")).first()
+    # Totals from the ranked rows, which read the checkpointed vocabulary.
+    totals = r.agg(F.count(F.lit(1)).alias("w"), F.sum("cnt").alias("n")).first()
     n_words, n_tokens = int(totals["w"]), int(totals["n"] or 0)
     parts = min(shards, n_words)
     if parts == 0:
@@ -180,14 +181,17 @@ def balanced_shards(counts: DataFrame, shards: int) -> DataFrame:
     _check_shards(shards)
     spark = counts.sparkSession
     locate, after_run = _greedy_math()
+    # The vocabulary is used twice (run table and ranks): compute it once.
+    counts = counts.select("word", "cnt").checkpoint(eager=True)
     runs = counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("k")).orderBy(F.col("cnt").desc())
     loads = np.zeros(shards, dtype=np.int64)
     starts = []
-    for row in runs.toLocalIterator():
+    # One row per distinct count value: at most about sqrt(2N) rows.
+    for row in runs.collect():
         starts.append((int(row["cnt"]), [int(x) for x in loads]))
         loads = after_run(loads, int(row["cnt"]), int(row["k"]))
     run_starts = spark.createDataFrame(starts, "cnt long, loads array<long>")
-    ranked_words = ranked(counts.select("word", "cnt"), ["word"], group="cnt")
+    ranked_words = ranked(counts, ["word"], group="cnt")
 
     def place(loads_col: pd.Series, cnt: pd.Series, pos: pd.Series) -> pd.Series:
         import numpy as np
