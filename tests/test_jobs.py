@@ -136,3 +136,10 @@ def test_cli_exit_codes_and_phase_times(tmp_path):
     assert again.returncode == 1
     bad = run("parallel", str(tmp_path / "in.txt"), str(tmp_path / "other"), "0", "3")
     assert bad.returncode == 1 and not (tmp_path / "other").exists()
+
+
+def test_counters_observed_during_the_write(spark, tmp_path):
+    lines = spark.createDataFrame([("a b a\nb c\n",), ("\n",), ("  ",)], "line string")
+    counts, counters = jobs.run_word_count_with_counters(lines, str(tmp_path / "o"))
+    assert as_dict(counts) == {"a": 2, "b": 2, "c": 1, "": 1}
+    assert counters == {"n_lines": 4, "n_tokens": 6, "n_words": 4}
