@@ -27,6 +27,7 @@ CASES = [
     (corpus.word_count_by_day, corpus_sql.WORD_COUNT_BY_DAY_SQL),
     (corpus.record_counts, corpus_sql.RECORD_COUNTS_SQL),
     (corpus.combine_gain, corpus_sql.COMBINE_GAIN_SQL),
+    (corpus.hot_word_share, corpus_sql.HOT_WORD_SHARE_SQL),
     (corpus.assign_shards, corpus_sql.ASSIGN_SHARDS_SQL),
     (corpus.sort_shards, corpus_sql.SORT_SHARDS_SQL),
     (corpus.shard_load, corpus_sql.SHARD_LOAD_SQL),

@@ -217,6 +217,26 @@ def combine_gain(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hot_word_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: its most frequent word, that word's count, the source's
+    tokens and the word's share of them (ties go to the smaller word bytes).
+
+    A large share marks a chunk whose uncombined shuffle would send most of
+    its pairs to one reducer, where map-side combining or salting matters.
+    """
+    per_source = source_counts(spark, folder).groupBy("source").agg(
+        F.sum("cnt").cast("long").alias("n_tokens"),
+        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("word").alias("w"))).alias("_top"),
+    )
+    return per_source.select(
+        "source",
+        F.col("_top.w").alias("top_word"),
+        (-F.col("_top.neg")).cast("long").alias("top_cnt"),
+        "n_tokens",
+        ((-F.col("_top.neg")) / F.col("n_tokens")).alias("share"),
+    )
+
+
 def assign_shards(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """``(word, cnt, shard)`` by the byte hash."""
     return shard_ops.assign_shards(corpus_counts(spark, folder), shards)

@@ -73,6 +73,16 @@ COMBINE_GAIN_SQL = CORPUS_PREFIX + (
     "sum(octet_length(encode(word)) + 4)::BIGINT AS bytes_out FROM partials GROUP BY source"
 )
 
+HOT_WORD_SHARE_SQL = CORPUS_PREFIX + r"""
+, ranked AS (
+  SELECT source, word, cnt, sum(cnt) OVER (PARTITION BY source) AS n_tokens,
+         row_number() OVER (PARTITION BY source ORDER BY cnt DESC, encode(word)) AS r
+  FROM partials)
+SELECT source, word AS top_word, cnt AS top_cnt, n_tokens::BIGINT AS n_tokens,
+       cnt / n_tokens AS share
+FROM ranked WHERE r = 1
+"""
+
 ASSIGN_SHARDS_SQL = CORPUS_PREFIX + "SELECT word, cnt, (h % 4)::INTEGER AS shard FROM hashed"
 
 SORT_SHARDS_SQL = CORPUS_PREFIX + (

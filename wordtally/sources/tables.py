@@ -8,8 +8,16 @@ are exact copies, so one row per key is the true content.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtally.sources import fs
+
+# Stored (compressed) bytes of input per partition of a de-duplication
+# exchange; text in Parquet expands to a few times this in memory.
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -33,19 +41,30 @@ def unique_by_key(df: DataFrame, *key: str, partitions: int | None = None) -> Da
     return laid.distinct()
 
 
+def partitions_for(spark: SparkSession, path: str) -> int:
+    """Exchange width for shuffling a whole table: its stored size over
+    :data:`BYTES_PER_PARTITION`, and never below the session's
+    ``spark.sql.shuffle.partitions``."""
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, math.ceil(fs.size_bytes(spark, path) / BYTES_PER_PARTITION))
+
+
 def corpus_lines(
     spark: SparkSession, folder: str, *cols: str, partitions: int | None = None
 ) -> DataFrame:
     """``corpus_lines`` with redelivered copies removed (one row per line_id).
 
     ``partitions`` fixes the number of partitions after the de-duplication,
-    which is then the number of map tasks of whatever follows.
+    which is then the number of map tasks of whatever follows. By default
+    it grows with the table's stored size, so each task of the exchange
+    holds a bounded share of the text however large the corpus is.
     """
     cols = cols or ("line_id", "file_id", "byte_offset", "line", "event_time", "ingest_time")
     if "line_id" not in cols:
         cols = ("line_id", *cols)
     df = read_table(spark, folder, "corpus_lines", *cols)
-    return unique_by_key(df, "line_id", partitions=partitions)
+    width = partitions or partitions_for(spark, table_path(folder, "corpus_lines"))
+    return unique_by_key(df, "line_id", partitions=width)
 
 
 def corpus_files(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
