@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.session import fresh_dir
-from wordtally.sources.tables import job_runs, read_table, run_counters
+from wordtally.sources.tables import job_runs, read_table
 
 # The study's benchmark input; comparisons use only runs over it.
 BENCH_INPUT = "input/bulk.train"

@@ -140,20 +140,23 @@ def start_windowed_counts(
     """
     windows_log = BatchLog(f"{out}/windows")
     late_log = BatchLog(f"{out}/late")
-    late_us = F.expr(f"INTERVAL {lateness}")
-    is_late = F.col("event_time") < (F.col("ingest_time") - late_us)
-    deduped = lines.withWatermark("event_time", _add_intervals(lateness, disorder)).dropDuplicates(
-        ["line_id", "event_time"]
+    is_late = F.col("event_time") < (F.col("ingest_time") - F.expr(f"INTERVAL {lateness}"))
+    # The rule is applied before any watermark, so a late line reaches the
+    # side output even when it is older than the watermark. Copies share
+    # their times, so a line and its redeliveries fall on the same side.
+    on_time = (
+        lines.where(~is_late)
+        .withWatermark("event_time", _add_intervals(lateness, disorder))
+        .dropDuplicates(["line_id", "event_time"])
     )
-    tagged = deduped.withColumn("is_late", is_late)
-    on_time = tagged.where(~F.col("is_late"))
     counts = (
         text_words(on_time, "line", keep=("event_time",))
         .groupBy(F.window("event_time", "1 hour").alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(F.col("w.start").alias("window_start"), "word", "cnt")
     )
-    late = tagged.where(F.col("is_late")).drop("is_late")
+    # Late lines are few; their de-duplication state holds only their ids.
+    late = lines.where(is_late).dropDuplicates(["line_id"])
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         windows_log.write(df, batch_id)
