@@ -315,18 +315,25 @@ def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Validate delivered lines, write clean and quarantined tables, return both.
+    """Validate delivered lines, write clean and quarantined rows, return both.
 
     Bad rows have a null ``line`` (``null_line``) or a ``file_id`` missing
-    from ``corpus_files`` (``unknown_file``). Good rows go to
-    ``<out>/lines`` partitioned by UTC ingest day and bad rows to
-    ``<out>/quarantine``; both writes replace what a previous run on the
-    same input wrote, so running again changes nothing.
+    from ``corpus_files`` (``unknown_file``). One write lays out both
+    tables under ``<out>``: ``status=good`` is the clean lines table,
+    partitioned by UTC ingest day, and ``status=quarantine`` holds bad rows
+    with their reason. The write replaces only the partitions it produces
+    (dynamic partition overwrite), so running again on the same input
+    changes nothing. Rows are range-partitioned on ``(status, ingest_day,
+    line_id)`` so a day with a large share of lines is written by many tasks.
     """
     lines = corpus_lines(spark, folder, "file_id", "line", "event_time", "ingest_time")
     files = corpus_files(spark, folder, "file_id", "source").withColumn("_listed", F.lit(True))
     if files_are_small(spark, folder):
         files = F.broadcast(files)
+    reason = (
+        F.when(F.col("line").isNull(), "null_line")
+        .when(F.col("_listed").isNull(), "unknown_file")
+    )
     checked = lines.join(files, "file_id", "left").select(
         "line_id",
         "file_id",
@@ -334,29 +341,17 @@ def ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> Da
         "line",
         "event_time",
         "ingest_time",
-        F.when(F.col("line").isNull(), "null_line")
-        .when(F.col("_listed").isNull(), "unknown_file")
-        .alias("reason"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), "good").otherwise("quarantine").alias("status"),
+        utc_date("ingest_time").alias("ingest_day"),
     )
     target = out or fresh_dir(spark, "ingest_lines")
-    checked.cache()
-    try:
-        (
-            checked.where(F.col("reason").isNull())
-            .drop("reason")
-            .withColumn("ingest_day", utc_date("ingest_time"))
-            .repartitionByRange("ingest_day", "line_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_day")
-            .parquet(f"{target}/lines")
-        )
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{target}/quarantine"
-        )
-    finally:
-        checked.unpersist()
-    good = spark.read.parquet(f"{target}/lines").drop("ingest_day").withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{target}/quarantine")
+    (
+        checked.repartitionByRange("status", "ingest_day", "line_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "ingest_day")
+        .parquet(target)
+    )
     cols = ["line_id", "file_id", "source", "line", "event_time", "ingest_time", "reason"]
-    return good.select(*cols).unionByName(bad.select(*cols))
+    return spark.read.parquet(target).select(*cols)
