@@ -111,9 +111,11 @@ def test_range_shard_bounds_with_a_giant_word(spark):
 
 
 def test_heavy_hitters_error_bound(spark, sf001, exact_counts):
-    words = text_words(corpus_lines(spark, sf001, "line"))
+    from wordtally.functions.text import text_lines
+
+    lines = corpus_lines(spark, sf001, "line").select(F.explode(text_lines("line")).alias("line"))
     n = sum(exact_counts.values())
-    est = {r.word: r.est_cnt for r in heavy_hitters(words, 1000).collect()}
+    est = {r.word: r.est_cnt for r in heavy_hitters(lines, 1000).collect()}
     for w, e in est.items():
         assert 0 <= exact_counts[w] - e <= n / 1001
     kth = sorted(exact_counts.values(), reverse=True)[99]
@@ -124,6 +126,15 @@ def test_heavy_hitters_error_bound(spark, sf001, exact_counts):
             assert w in names
 
 
+def test_heavy_hitters_tokenize_like_spark(spark):
+    # odd lines made up for the test: spaces only, empty, tabs, doubled spaces
+    lines = ["", " ", "   ", "a  b ", " a", "a\tb", "x x x", "é é"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.word: r.est_cnt for r in heavy_hitters(df, 50).collect()}
+    expected = {r.word: r.cnt for r in word_counts(df, multiline=False).collect()}
+    assert got == expected
+
+
 def test_approx_top_words_shape(spark, sf001):
     got = corpus.approx_top_words(spark, sf001).collect()
     assert len(got) == 100 and len({r.word for r in got}) == 100

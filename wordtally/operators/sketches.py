@@ -11,45 +11,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import collections
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def _partition_summary(capacity: int):
-    """Per-partition Misra-Gries summary, built so that it is shipped by value.
+    """Per-partition Misra-Gries summary over single lines, shipped by value.
 
-    After each Arrow batch the running summary is cut back to ``capacity``
-    counters: the (capacity+1)-th largest count is subtracted from the
-    ``capacity`` largest, which are kept even at zero so the summary always
-    names as many words as it can hold.
+    Each Arrow batch of lines is tokenized with vectorized Arrow kernels
+    (the rules of :func:`wordtally.functions.text.tokenize`: trailing
+    spaces dropped, a line of spaces has no token, an empty line is one
+    empty token, leading and doubled spaces give empty tokens), its tokens
+    are counted, and the running summary is cut back to ``capacity``
+    counters whenever it grows past four times that: the (capacity+1)-th
+    largest count is subtracted from the ``capacity`` largest, which are
+    kept even at zero. Sending lines rather than tokens moves about ten
+    times fewer rows from the JVM to Python.
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+    def cut(summary):
+        top = summary.most_common(capacity + 1)
+        if len(top) <= capacity:
+            return summary
+        edge = top[-1][1]
+        return collections.Counter({w: c - edge for w, c in top[:capacity]})
+
+    def summarize(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        summary = collections.Counter()
         for batch in batches:
-            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                top = summary.nlargest(capacity + 1)
-                summary = top.iloc[:capacity] - top.iloc[-1]
-        yield pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.values})
+            line = batch.column(0)
+            trimmed = pc.utf8_rtrim(line, characters=" ")
+            has_tokens = pc.or_(pc.equal(line, ""), pc.not_equal(trimmed, ""))
+            tokens = pc.list_flatten(pc.split_pattern(pc.filter(trimmed, has_tokens), " "))
+            counted = pc.value_counts(tokens)
+            summary.update(
+                dict(zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()))
+            )
+            if len(summary) > 4 * capacity:
+                summary = cut(summary)
+        summary = cut(summary)
+        schema = pa.schema([("word", pa.string()), ("cnt", pa.int64())])
+        yield pa.RecordBatch.from_pydict(
+            {"word": list(summary.keys()), "cnt": list(summary.values())}, schema=schema
+        )
 
     return summarize
 
 
-def heavy_hitters(words: DataFrame, capacity: int) -> DataFrame:
+def heavy_hitters(lines: DataFrame, capacity: int, line_col: str = "line") -> DataFrame:
     """``(word, est_cnt)`` for at most ``capacity`` words with the largest estimates.
 
-    ``words`` has one row per token in column ``word``. Each estimate is at
-    most the true count and at least the true count minus
-    ``N / (capacity + 1)``, where N is the number of tokens; a word whose
-    true count exceeds that bound is always kept.
+    ``lines`` has one single line per row in ``line_col`` (split multi-line
+    text first, e.g. with :func:`wordtally.functions.text.text_lines`).
+    Each estimate is at most the true count and at least the true count
+    minus ``N / (capacity + 1)``, where N is the number of tokens; a word
+    whose true count exceeds that bound is always kept. Words beyond the
+    summary's reach get estimate 0, which is within the same bound.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    partial = words.select("word").mapInPandas(
+    partial = lines.select(F.col(line_col).alias("line")).where(F.col("line").isNotNull()).mapInArrow(
         _partition_summary(capacity), schema="word string, cnt long"
     )
     # Partition summaries depend on batch order after a shuffle, so the top

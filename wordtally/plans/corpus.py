@@ -283,8 +283,10 @@ def approx_top_words(
     """
     import math
 
-    words = text_words(corpus_lines(spark, folder, "line"))
-    summary = heavy_hitters(words, max(k, math.ceil(1 / error)))
+    from wordtally.functions.text import text_lines
+
+    lines = corpus_lines(spark, folder, "line").select(F.explode(text_lines("line")).alias("line"))
+    summary = heavy_hitters(lines, max(k, math.ceil(1 / error)))
     return summary.orderBy(F.col("est_cnt").desc(), F.col("word").asc()).limit(k)
 
 
