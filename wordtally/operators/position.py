@@ -14,34 +14,20 @@ from pyspark.sql import functions as F
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_position(df: DataFrame, name: str = "pos", group: str | None = None) -> DataFrame:
+def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
     """Add the 1-based position of each row in the frame's current order.
 
     The order is partition by partition, row by row, so ``df`` must be
-    deterministic in how its rows are laid out: a file scan, or a frame
-    that was checkpointed after sorting. With ``group``, positions restart
-    for each value of that column; rows of one group must then lie in
-    consecutive partitions in order, as after a range partitioning on
-    ``(group, ...)`` followed by a sort within partitions.
+    deterministic in how its rows are laid out: a file scan (as when a
+    written file is read back), or a frame checkpointed after sorting.
     """
     tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
     )
-    keys = ["_part"] if group is None else [group, "_part"]
-    # One row per (group, partition): bounded by groups x partitions. Within
-    # a partition a group's rows are consecutive, so the smallest local
-    # number is where the group starts in that partition.
-    sizes = tagged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_start")
-    )
-    order = Window.orderBy("_part") if group is None else Window.partitionBy(group).orderBy("_part")
-    offsets = sizes.select(
-        *keys,
-        "_start",
-        F.coalesce(
-            F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    joined = tagged.join(F.broadcast(offsets), keys)
-    pos = F.col("_off") + F.col("_local") - F.col("_start") + 1
-    return joined.withColumn(name, pos.cast("long")).drop("_part", "_local", "_off", "_start")
+    # One row per partition: bounded by the partition count, not the data.
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    joined = tagged.join(F.broadcast(offsets), "_part")
+    pos = F.col("_off") + F.col("_local") + 1
+    return joined.withColumn(name, pos.cast("long")).drop("_part", "_local", "_off")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.session import fresh_dir
-from wordtally.sources.tables import job_runs, read_table
+from wordtally.sources.tables import job_runs, run_counters
 
 # The study's benchmark input; comparisons use only runs over it.
 BENCH_INPUT = "input/bulk.train"
@@ -87,7 +87,7 @@ def counter_pivot(spark: SparkSession, folder: str) -> DataFrame:
     A single aggregation with one conditional ``max`` per counter; repeated
     counter rows are copies, so they need no separate de-duplication.
     """
-    counters = read_table(spark, folder, "run_counters", "run_id", "counter_group", "counter_name", "value")
+    counters = run_counters(spark, folder)
     return counters.groupBy("run_id").agg(
         *[counter_value(g, n).cast("long").alias(col) for col, g, n in PIVOT_COUNTERS]
     )
@@ -103,7 +103,7 @@ def _ratio_to_base(df: DataFrame, value: str) -> DataFrame:
 def shuffle_volume_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Mean reduce-shuffle bytes per (deploy, variant) and ratio to base."""
     shuffle = (
-        read_table(spark, folder, "run_counters", "run_id", "counter_group", "counter_name", "value")
+        run_counters(spark, folder)
         .groupBy("run_id")
         .agg(counter_value("TaskCounter", "REDUCE_SHUFFLE_BYTES").alias("shuffle_bytes"))
         .where(F.col("shuffle_bytes").isNotNull())
@@ -282,7 +282,7 @@ def rerun_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def combiner_reduction(spark: SparkSession, folder: str) -> DataFrame:
     """Per run with combine counters: records in and out and the share removed."""
-    counters = read_table(spark, folder, "run_counters", "run_id", "counter_group", "counter_name", "value")
+    counters = run_counters(spark, folder)
     per_run = counters.groupBy("run_id").agg(
         counter_value("TaskCounter", "COMBINE_INPUT_RECORDS").alias("combine_in"),
         counter_value("TaskCounter", "COMBINE_OUTPUT_RECORDS").alias("combine_out"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import tasks as task_ops
 from wordtally.plans.runs import counter_value
-from wordtally.sources.tables import job_runs, read_table, task_attempts
+from wordtally.sources.tables import job_runs, run_counters, task_attempts
 
 HOUR_MICROS = 3_600_000_000
 DAY_MS = 86_400_000
@@ -114,7 +114,7 @@ def task_concurrency(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_task_check(spark: SparkSession, folder: str) -> DataFrame:
     """Phase-time counters of timed runs against the summed task reports."""
-    counters = read_table(spark, folder, "run_counters", "run_id", "counter_group", "counter_name", "value")
+    counters = run_counters(spark, folder)
     phase_counters = (
         counters.groupBy("run_id")
         .agg(

@@ -87,9 +87,13 @@ def task_attempts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """``run_counters`` with repeated rows removed."""
-    df = read_table(spark, folder, "run_counters", "run_id", "counter_group", "counter_name", "value")
-    return unique_by_key(df, "run_id", "counter_group", "counter_name")
+    """``run_counters`` in long form, repeats included.
+
+    Rows equal in ``(run_id, counter_group, counter_name)`` are copies with
+    the same value, so readers that pick a counter with a conditional
+    ``max`` need no separate de-duplication (and no extra shuffle).
+    """
+    return read_table(spark, folder, "run_counters", "run_id", "counter_group", "counter_name", "value")
 
 
 def chunk_counts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
