@@ -143,3 +143,13 @@ def test_counters_observed_during_the_write(spark, tmp_path):
     counts, counters = jobs.run_word_count_with_counters(lines, str(tmp_path / "o"))
     assert as_dict(counts) == {"a": 2, "b": 2, "c": 1, "": 1}
     assert counters == {"n_lines": 4, "n_tokens": 6, "n_words": 4}
+
+
+@pytest.mark.parametrize("maps", [1, 3, 10, 35])
+def test_sized_scan_gives_m_splits(spark, tmp_path, maps):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "big.txt").write_text("".join(f"w{i} x{i % 7} y\n" for i in range(40000)))
+    lines = jobs.read_lines_in_splits(spark, str(folder), maps)
+    assert lines.rdd.getNumPartitions() == maps
+    assert lines.count() == 40000
