@@ -43,13 +43,20 @@ def elapsed_ms() -> F.Column:
     return F.expr("(unix_micros(finish_time) - unix_micros(submit_time)) div 1000")
 
 
-def runs_with_elapsed(spark: SparkSession, folder: str) -> DataFrame:
-    return job_runs(spark, folder).withColumn("elapsed_ms", elapsed_ms())
+def runs_with_elapsed(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """Distinct runs with ``elapsed_ms``, reading only ``cols`` and the times.
+
+    Rows equal in ``run_id`` are copies, so de-duplicating a subset of
+    columns that holds ``run_id`` is exact, and the scan reads no other
+    column.
+    """
+    needed = dict.fromkeys(("run_id", *cols, "submit_time", "finish_time"))
+    return job_runs(spark, folder, *needed).withColumn("elapsed_ms", elapsed_ms())
 
 
-def bench_successes(spark: SparkSession, folder: str) -> DataFrame:
+def bench_successes(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Successful runs over the benchmark input."""
-    return runs_with_elapsed(spark, folder).where(
+    return runs_with_elapsed(spark, folder, "status", "input_path", *cols).where(
         (F.col("status") == "SUCCEEDED") & (F.col("input_path") == BENCH_INPUT)
     )
 
@@ -62,7 +69,10 @@ def counter_value(group: str, name: str) -> F.Column:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per run with setting, outcome, elapsed time and MB/s for successes."""
-    runs = runs_with_elapsed(spark, folder)
+    runs = runs_with_elapsed(
+        spark, folder, "variant", "deploy", "status", "launched_maps", "launched_reduces",
+        "input_bytes", "wall_ms",
+    )
     mbps = F.when(
         F.col("status") == "SUCCEEDED",
         F.try_divide(F.col("input_bytes") / F.lit(1e6), F.col("elapsed_ms") / F.lit(1000.0)),
@@ -108,7 +118,7 @@ def shuffle_volume_comparison(spark: SparkSession, folder: str) -> DataFrame:
         .agg(counter_value("TaskCounter", "REDUCE_SHUFFLE_BYTES").alias("shuffle_bytes"))
         .where(F.col("shuffle_bytes").isNotNull())
     )
-    runs = bench_successes(spark, folder).select("run_id", "deploy", "variant")
+    runs = bench_successes(spark, folder, "deploy", "variant").select("run_id", "deploy", "variant")
     per_cell = (
         runs.join(shuffle, "run_id")
         .groupBy("deploy", "variant")
@@ -123,7 +133,7 @@ def shuffle_volume_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Mean elapsed seconds per (deploy, variant) and ratio to base."""
     per_cell = (
-        bench_successes(spark, folder)
+        bench_successes(spark, folder, "deploy", "variant")
         .groupBy("deploy", "variant")
         .agg(
             F.count(F.lit(1)).alias("n_runs"),
@@ -136,7 +146,7 @@ def variant_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_speedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant: mean seconds on one machine and on the cluster, and their ratio."""
     secs = F.col("elapsed_ms") / F.lit(1000.0)
-    per_variant = bench_successes(spark, folder).groupBy("variant").agg(
+    per_variant = bench_successes(spark, folder, "deploy", "variant").groupBy("variant").agg(
         F.avg(F.when(F.col("deploy") == "single", secs)).alias("single_avg_s"),
         F.avg(F.when(F.col("deploy") == "cluster", secs)).alias("cluster_avg_s"),
     )
@@ -164,7 +174,7 @@ def _task_count(field: F.Column) -> F.Column:
 
 def sweep_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Successful timed runs over the benchmark input with valid M and R."""
-    runs = bench_successes(spark, folder).where(
+    runs = bench_successes(spark, folder, "deploy", "variant", "wall_ms", "args").where(
         (F.col("variant") == "number") & F.col("wall_ms").isNotNull()
     )
     fields = args_fields()
@@ -255,7 +265,7 @@ def validate_runs(spark: SparkSession, folder: str, out: str | None = None) -> D
     )
     target = out or fresh_dir(spark, "validate_runs")
     invalid = result.where(~F.col("valid")).join(
-        job_runs(spark, folder), ["run_id", "variant"]
+        job_runs(spark, folder, "variant", "deploy", "args", "submit_time"), ["run_id", "variant"]
     )
     invalid.write.mode("overwrite").parquet(f"{target}/quarantine")
     return result
@@ -342,7 +352,9 @@ def runtime_model(spark: SparkSession, folder: str) -> DataFrame:
     by one distributed aggregation, so only a 6 x 6 system per deploy is
     solved. A deploy without full column rank gives no rows.
     """
-    runs = runs_with_elapsed(spark, folder).where(
+    runs = runs_with_elapsed(
+        spark, folder, "deploy", "variant", "status", "input_bytes", "launched_maps", "launched_reduces"
+    ).where(
         (F.col("status") == "SUCCEEDED")
         & F.col("launched_maps").isNotNull()
         & F.col("launched_reduces").isNotNull()
