@@ -1,7 +1,7 @@
-"""Small-memory estimates over token streams.
+"""Small-memory estimates over the tokens of a corpus.
 
 * :func:`heavy_hitters` - frequent words with a bounded count error, by
-  mergeable Misra-Gries summaries: each partition streams its tokens in
+  mergeable Misra-Gries summaries: each partition streams its lines in
   Arrow batches and keeps at most ``capacity`` counters, partition
   summaries are merged by a keyed sum, and the merged summary is cut back
   to ``capacity`` counters. Every estimate is an undercount by at most
