@@ -106,3 +106,13 @@ def test_hash_sharded_files(spark, tmp_path):
     assert by_shard[0] == ["A", "Hello", "b", "中文"]
     assert by_shard[1] == ["", "c", "the", "\U0001f600"]
     assert by_shard[2] == ["a", "é", "～"]
+
+
+def test_malformed_bytes_count_as_one_word(spark, tmp_path):
+    from wordtally.operators.counting import word_counts
+
+    root = str(tmp_path / "in")
+    make_folder(root)
+    counts = {r.word: r.cnt for r in word_counts(read_lines(spark, root), multiline=False).collect()}
+    assert counts["�"] == 2 and counts["x"] == 2
+    assert all(r.ok for r in read_lines(spark, root).selectExpr("is_valid_utf8(line) AS ok").collect())

@@ -34,10 +34,15 @@ _BOM = "EFBBBF"
 
 
 def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = True) -> DataFrame:
-    """One ``line`` row per line of the text files under ``path`` (a file, folder or glob)."""
+    """One ``line`` row per line of the text files under ``path`` (a file, folder or glob).
+
+    The text source keeps a line's raw bytes; each malformed byte is made
+    U+FFFD here, as a UTF-8 decoder would, so lines compare and group as
+    valid text.
+    """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     paths = [path] if isinstance(path, str) else list(path)
-    return reader.text(paths).withColumnRenamed("value", "line")
+    return reader.text(paths).select(F.make_valid_utf8("value").alias("line"))
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
