@@ -12,7 +12,7 @@ Jobs:
 
 IN is a text file, folder or glob (``.gz`` and ``.bz2`` are decompressed),
 or, with ``--table COL``, a Parquet table whose column COL holds text of one
-or more lines. The exit status is 0 on success and 1 on any failure,
+or more lines; ``--key KEY`` then keeps one row per KEY (redelivered copies). The exit status is 0 on success and 1 on any failure,
 including an existing output folder or bad task counts. The session is
 taken from the launcher (``spark-submit``); the master is never set here.
 """
@@ -27,11 +27,18 @@ from pyspark.sql import functions as F
 
 from wordtally.plans import jobs
 from wordtally.sources.files import read_lines
+from wordtally.sources.tables import partitions_for, unique_by_key
 
 
-def _input(spark: SparkSession, path: str, table_col: str | None) -> tuple[DataFrame, bool]:
+def _input(
+    spark: SparkSession, path: str, table_col: str | None, key: str | None = None
+) -> tuple[DataFrame, bool]:
     if table_col:
-        return spark.read.parquet(path).select(F.col(table_col).alias("line")), True
+        table = spark.read.parquet(path)
+        if key:
+            width = partitions_for(spark, path)
+            table = unique_by_key(table.select(key, table_col), key, partitions=width)
+        return table.select(F.col(table_col).alias("line")), True
     return read_lines(spark, path), False
 
 
@@ -42,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("extra", nargs="*")
     parser.add_argument("--table", metavar="COL", default=None)
+    parser.add_argument("--key", metavar="KEY", default=None)
     try:
         args = parser.parse_args(argv)
     except SystemExit:
@@ -53,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
                 raise ValueError("parallel needs MAPS and REDUCES")
             maps, reduces = jobs.check_task_counts(*args.extra)
             if args.table:
-                lines, multiline = _input(spark, args.input, args.table)
+                lines, multiline = _input(spark, args.input, args.table, args.key)
             else:
                 lines, multiline = jobs.read_lines_in_splits(spark, args.input, maps), False
             run = jobs.run_word_count_parallel(lines, args.output, maps, reduces, multiline=multiline)
@@ -62,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
                 f"map_task_ms={run.map_ms} reduce_task_ms={run.reduce_ms}"
             )
             return 0
-        lines, multiline = _input(spark, args.input, args.table)
+        lines, multiline = _input(spark, args.input, args.table, args.key)
         if args.job == "count":
             jobs.run_word_count(lines, args.output, multiline=multiline)
         elif args.job == "combined":
