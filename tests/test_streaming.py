@@ -26,7 +26,9 @@ def arrivals():
         (5, 2, 5, "late words", T0 + 2 * h, T0 + 12 * h),
     ]
     third = [(6, 3, 0, "   ", T0 + 13 * h, T0 + 13 * h), (7, 3, 4, "c", T0 + 12 * h, T0 + 13 * h)]
-    return [first, second, third]
+    # a day later: moves the watermark past the earlier windows
+    fourth = [(8, 4, 0, "q", T0 + 40 * h, T0 + 40 * h)]
+    return [first, second, third, fourth]
 
 
 def write_arrival(spark, rows, staging, source, i):
@@ -49,13 +51,19 @@ def test_totals_and_windows_survive_restarts(spark, tmp_path):
         ):
             q.awaitTermination()
     totals = {r.word: r.cnt for r in stream.word_totals(spark, str(tmp_path / "totals")).collect()}
-    assert totals == {"a": 3, "b": 2, "": 2, "c": 2, "z": 1, "late": 1, "words": 1}
+    assert totals == {"a": 3, "b": 2, "": 2, "c": 2, "z": 1, "late": 1, "words": 1, "q": 1}
     windows = collections.Counter()
     for r in stream.windowed_counts(spark, str(tmp_path / "win")).collect():
         windows[(r.window_start.hour, r.word)] = r.cnt
-    assert windows == {
+    early = {
         (10, "a"): 2, (10, "b"): 2, (10, ""): 2, (10, "c"): 1,
         (12, "a"): 1, (12, "z"): 1, (12, "c"): 1,
     }
+    assert windows == {**early, (16, "q"): 1}
+    closed = collections.Counter()
+    for r in stream.closed_windows(spark, str(tmp_path / "win")).collect():
+        assert (r.window_start.hour, r.word) not in closed
+        closed[(r.window_start.hour, r.word)] = r.cnt
+    assert closed == early
     late = [r.line_id for r in stream.late_lines(spark, str(tmp_path / "win")).collect()]
     assert late == [5]

@@ -131,7 +131,16 @@ def start_windowed_counts(
     disorder: str = "1 hour",
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start hourly per-word counts of on-time lines and the late-line side output.
+    """Start hourly per-word counts of on-time lines, closed windows and late lines.
+
+    Three queries share the source:
+
+    * ``<out>/windows`` gets update-mode rows after every batch, so it always
+      holds the current count of every window, open or closed;
+    * ``<out>/closed`` gets each window once, in append mode, as soon as
+      the watermark has passed its end and it can no longer change
+      (Spark's Parquet file sink, exactly-once through its metadata log);
+    * ``<out>/late`` gets the late lines.
 
     A line is late when its event time is more than ``lateness`` before its
     ingest time; that rule is applied to each row exactly. The watermark
@@ -169,15 +178,21 @@ def start_windowed_counts(
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{checkpoint}/windows")
     )
+    q_closed = (
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out}/closed")
+        .option("checkpointLocation", f"{checkpoint}/closed")
+    )
     q_late = (
         late.writeStream.outputMode("append")
         .foreachBatch(write_late)
         .option("checkpointLocation", f"{checkpoint}/late")
     )
+    writers = [q_counts, q_closed, q_late]
     if available_now:
-        q_counts = q_counts.trigger(availableNow=True)
-        q_late = q_late.trigger(availableNow=True)
-    return [q_counts.start(), q_late.start()]
+        writers = [w.trigger(availableNow=True) for w in writers]
+    return [w.start() for w in writers]
 
 
 def _add_intervals(a: str, b: str) -> str:
@@ -196,6 +211,13 @@ def windowed_counts(spark: SparkSession, out: str) -> DataFrame:
     return _latest(rows, ["window_start", "word"], "cnt").where(F.col("cnt") > 0)
 
 
+def closed_windows(spark: SparkSession, out: str) -> DataFrame:
+    """``(window_start, word, cnt)`` of windows closed so far, each written once."""
+    if not fs.exists(spark, f"{out}/closed/_spark_metadata"):
+        return spark.createDataFrame([], "window_start timestamp, word string, cnt bigint")
+    return spark.read.parquet(f"{out}/closed").select("window_start", "word", "cnt")
+
+
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines set aside as late, as delivered."""
     return BatchLog(f"{out}/late").read(spark, LINE_SCHEMA).drop("batch_id")
