@@ -11,9 +11,14 @@ turns local ranks and sums into global ones.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows per range partition when the width is derived from the data.
+ROWS_PER_PARTITION = 2_000_000
+
 
 def ranked(
     df: DataFrame,
@@ -21,18 +26,27 @@ def ranked(
     group: str | None = None,
     weight: str | None = None,
     partitions: int | None = None,
+    stable: bool = False,
 ) -> DataFrame:
     """Add ``pos`` (1-based rank by ``order`` within ``group``) and, given
     ``weight``, ``weight_before`` (sum of ``weight`` over earlier rows).
 
     ``order`` (with ``group``) must identify rows uniquely so ranks are
-    deterministic.
+    deterministic. The input is checkpointed first (unless ``stable`` says
+    it already reads from stored files) and counted, and the number of range
+    partitions grows with it: at most about :data:`ROWS_PER_PARTITION`
+    rows each, never fewer than ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = df if stable else df.checkpoint(eager=True)
+    if partitions:
+        n_parts = partitions
+    else:
+        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = max(default, math.ceil(base.count() / ROWS_PER_PARTITION))
     gcols = [group] if group else []
     laid = (
-        df.repartitionByRange(n_parts, *gcols, *order)
+        base.repartitionByRange(n_parts, *gcols, *order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )

@@ -191,7 +191,7 @@ def balanced_shards(counts: DataFrame, shards: int) -> DataFrame:
         starts.append((int(row["cnt"]), [int(x) for x in loads]))
         loads = after_run(loads, int(row["cnt"]), int(row["k"]))
     run_starts = spark.createDataFrame(starts, "cnt long, loads array<long>")
-    ranked_words = ranked(counts, ["word"], group="cnt")
+    ranked_words = ranked(counts, ["word"], group="cnt", stable=True)
 
     def place(loads_col: pd.Series, cnt: pd.Series, pos: pd.Series) -> pd.Series:
         import numpy as np
