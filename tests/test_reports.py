@@ -236,3 +236,13 @@ def test_source_counts_same_beyond_broadcast_size(spark, sf001, monkeypatch):
     assert not corpus.files_are_small(spark, sf001)
     large = sorted((tuple(r) for r in corpus.partial_counts(spark, sf001).collect()), key=repr)
     assert small == large
+
+
+def test_uncombined_mode_shuffles_pairs_before_any_aggregate(spark):
+    from wordtally.plans.jobs import uncombined_counts
+
+    lines = spark.createDataFrame([("a b a",), ("b c",)], "line string")
+    plan = _plan(uncombined_counts(lines, 3))
+    below_exchange = plan.split("Exchange", 1)[1]
+    assert "HashAggregate" not in below_exchange
+    assert "HashAggregate" in _plan(word_counts(lines)).split("Exchange", 1)[1]
