@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wordtally.plans import jobs
 from wordtally.sources.files import read_lines
-from wordtally.sources.tables import partitions_for, unique_by_key
+from wordtally.sources.tables import unique_by_key
 
 
 def _input(
@@ -36,8 +36,7 @@ def _input(
     if table_col:
         table = spark.read.parquet(path)
         if key:
-            width = partitions_for(spark, path)
-            table = unique_by_key(table.select(key, table_col), key, partitions=width)
+            table = unique_by_key(table.select(key, table_col), key)
         return table.select(F.col(table_col).alias("line")), True
     return read_lines(spark, path), False
 

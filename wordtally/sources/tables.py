@@ -2,22 +2,14 @@
 
 Each reader takes the folder holding the Parquet tables and selects only the
 columns its callers need, so the scan reads no other column. Delivery
-repeats are removed by key: the tables promise that rows equal in their key
-are exact copies, so one row per key is the true content.
+repeats are removed by key: rows equal in their key are exact copies, so
+one row per key is the true content.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtally.sources import fs
-
-# Stored (compressed) bytes of input per partition of a de-duplication
-# exchange; text in Parquet expands to a few times this in memory.
-BYTES_PER_PARTITION = 64 * 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -31,22 +23,21 @@ def read_table(spark: SparkSession, folder: str, name: str, *cols: str) -> DataF
 def unique_by_key(df: DataFrame, *key: str, partitions: int | None = None) -> DataFrame:
     """Keep one row of each group of exact copies that share ``key``.
 
-    The rows are hash-partitioned on the key alone and then made distinct in
-    place, so the exchange hashes a short key (not whole text values), the
-    distinct runs as a hash aggregate, and no map-side hash table of full
-    rows is built for the ~1% of rows that repeat. Keys are unique or nearly
-    so, which keeps the exchange free of skew.
+    Rows equal in the key are copies, so a distinct over the selected
+    columns keeps one per key. Spark runs it as a partial hash aggregate in
+    every map task, then an exchange, then the final aggregate: copies in
+    the same task collapse before anything moves, so even a key repeated
+    for a third of all rows sends at most one row per map task. The
+    exchange width follows ``spark.sql.shuffle.partitions``, which adaptive
+    execution coalesces to the data.
+
+    With ``partitions`` the rows are hash-partitioned on the key into
+    exactly that many partitions first (for jobs that need a fixed number
+    of map tasks); the distinct then runs in place.
     """
-    laid = df.repartition(partitions, *key) if partitions else df.repartition(*key)
-    return laid.distinct()
-
-
-def partitions_for(spark: SparkSession, path: str) -> int:
-    """Exchange width for shuffling a whole table: its stored size over
-    :data:`BYTES_PER_PARTITION`, and never below the session's
-    ``spark.sql.shuffle.partitions``."""
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(default, math.ceil(fs.size_bytes(spark, path) / BYTES_PER_PARTITION))
+    if partitions:
+        return df.repartition(partitions, *key).distinct()
+    return df.distinct()
 
 
 def corpus_lines(
@@ -55,16 +46,13 @@ def corpus_lines(
     """``corpus_lines`` with redelivered copies removed (one row per line_id).
 
     ``partitions`` fixes the number of partitions after the de-duplication,
-    which is then the number of map tasks of whatever follows. By default
-    it grows with the table's stored size, so each task of the exchange
-    holds a bounded share of the text however large the corpus is.
+    which is then the number of map tasks of whatever follows.
     """
     cols = cols or ("line_id", "file_id", "byte_offset", "line", "event_time", "ingest_time")
     if "line_id" not in cols:
         cols = ("line_id", *cols)
     df = read_table(spark, folder, "corpus_lines", *cols)
-    width = partitions or partitions_for(spark, table_path(folder, "corpus_lines"))
-    return unique_by_key(df, "line_id", partitions=width)
+    return unique_by_key(df, "line_id", partitions=partitions)
 
 
 def corpus_files(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
