@@ -1,16 +1,18 @@
 """Reports over recorded task attempts (``task_attempts``) of word-count jobs.
 
-Attempts are de-duplicated by ``attempt_id`` before use. Every report
-groups by run (or host and day), so groups hold one run's tasks and the
-work spreads over as many tasks as there are runs.
+Attempts are de-duplicated by ``attempt_id`` before use. Reports group by
+run, phase, host or day with aggregates that combine map-side, and the
+per-run time sweep uses range partitions, so no report needs one run's
+attempts in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators import tasks as task_ops
+from wordtally.operators.ranking import ranked
 from wordtally.plans.runs import counter_value
 from wordtally.sources.tables import job_runs, run_counters, task_attempts
 
@@ -31,25 +33,33 @@ def straggler_tasks(spark: SparkSession, folder: str, factor: float = 2.0) -> Da
 
     Only (run, phase) groups with at least 3 timed successful attempts are
     judged. The median is exact (the mean of the two middle values for an
-    even count); a group is one run's phase, so it stays small.
+    even count). It comes from the ``percentile`` aggregate, whose partial
+    buffers count distinct run times, so even a run holding a large share of
+    all attempts is combined map-side; the per-group table is joined back.
     """
     ok = task_attempts(spark, folder, "run_id", "phase", "task_index", "status", "run_ms").where(
         (F.col("status") == "SUCCEEDED") & F.col("run_ms").isNotNull()
     )
-    group = Window.partitionBy("run_id", "phase")
-    with_median = ok.withColumn("n", F.count(F.lit(1)).over(group)).withColumn(
-        "median_ms", F.percentile(F.col("run_ms").cast("double"), F.lit(0.5)).over(group)
+    medians = (
+        ok.groupBy("run_id", "phase")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile(F.col("run_ms").cast("double"), F.lit(0.5)).alias("median_ms"),
+        )
+        .where(F.col("n") >= 3)
     )
-    return with_median.where(
-        (F.col("n") >= 3) & (F.col("run_ms") > F.lit(factor) * F.col("median_ms"))
-    ).select(
-        "attempt_id",
-        "run_id",
-        "phase",
-        "task_index",
-        "run_ms",
-        "median_ms",
-        (F.col("run_ms") / F.col("median_ms")).alias("ratio"),
+    return (
+        ok.join(medians, ["run_id", "phase"])
+        .where(F.col("run_ms") > F.lit(factor) * F.col("median_ms"))
+        .select(
+            "attempt_id",
+            "run_id",
+            "phase",
+            "task_index",
+            "run_ms",
+            "median_ms",
+            (F.col("run_ms") / F.col("median_ms")).alias("ratio"),
+        )
     )
 
 
@@ -85,22 +95,26 @@ def task_concurrency(spark: SparkSession, folder: str) -> DataFrame:
 
     Each attempt runs over ``[launch_ms, finish_ms)``. Launches add one and
     finishes remove one; at equal times finishes come first, so the running
-    sum after each event never exceeds the true count at that instant.
+    sum after each event never exceeds the true count at that instant. The
+    running sum is computed by range partitions over ``(run, time)`` with
+    per-partition offsets, so a run with a very large share of all attempts
+    is still spread over many tasks.
     """
     attempts = task_attempts(spark, folder, "run_id", "launch_ms", "finish_ms").where(
         F.col("finish_ms").isNotNull()
     )
     events = attempts.select(
         "run_id",
+        "attempt_id",
         F.explode(
             F.array(
                 F.struct(F.col("launch_ms").alias("t"), F.lit(1).alias("d")),
                 F.struct(F.col("finish_ms").alias("t"), F.lit(-1).alias("d")),
             )
         ).alias("e"),
-    ).select("run_id", "e.t", "e.d")
-    order = Window.partitionBy("run_id").orderBy("t", "d").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.withColumn("running", F.sum("d").over(order))
+    ).select("run_id", "attempt_id", "e.t", "e.d")
+    swept = ranked(events, ["t", "d", "attempt_id"], group="run_id", weight="d")
+    running = swept.withColumn("running", F.col("weight_before") + F.col("d"))
     per_run = running.groupBy("run_id").agg(
         F.max("running").alias("peak_running"),
         F.max(F.struct("running", (-F.col("t")).alias("neg_t"))).alias("_peak"),
