@@ -116,3 +116,11 @@ def test_malformed_bytes_count_as_one_word(spark, tmp_path):
     counts = {r.word: r.cnt for r in word_counts(read_lines(spark, root), multiline=False).collect()}
     assert counts["�"] == 2 and counts["x"] == 2
     assert all(r.ok for r in read_lines(spark, root).selectExpr("is_valid_utf8(line) AS ok").collect())
+
+
+def test_one_file_write_refuses_existing_folder_before_sorting(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1)], "word string, cnt long")
+    out = str(tmp_path / "one")
+    write_counts(df, out, shards=1)
+    with pytest.raises(FileExistsError, match="PATH_ALREADY_EXISTS"):
+        write_counts(df, out, shards=1)
