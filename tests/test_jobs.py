@@ -153,3 +153,32 @@ def test_sized_scan_gives_m_splits(spark, tmp_path, maps):
     lines = jobs.read_lines_in_splits(spark, str(folder), maps)
     assert lines.rdd.getNumPartitions() == maps
     assert lines.count() == 40000
+
+
+def test_stopped_job_leaves_no_partial_output_and_restarts(spark, sf001, tmp_path):
+    import threading
+    import time
+
+    from wordtally.sources.tables import corpus_lines
+
+    out = str(tmp_path / "restart")
+    lines = corpus_lines(spark, sf001, "line")
+    expected = as_dict(word_counts(lines))
+    errors = []
+
+    def first_run():
+        spark.sparkContext.setJobGroup("restart-test", "first attempt", interruptOnCancel=True)
+        try:
+            jobs.run_word_count_restartable(lines, out)
+        except Exception as exc:  # the stop surfaces as a cancelled job
+            errors.append(exc)
+
+    worker = threading.Thread(target=first_run)
+    worker.start()
+    time.sleep(1.5)
+    spark.sparkContext.cancelJobGroup("restart-test")
+    worker.join(timeout=300)
+    # after a stop the output folder is either absent or complete
+    assert not os.path.exists(out) or os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert as_dict(jobs.run_word_count_restartable(lines, out)) == expected
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
