@@ -60,11 +60,6 @@ def tokenize(line: Column | str) -> Column:
     )
 
 
-def text_tokens(text: Column | str) -> Column:
-    """All tokens of a multi-line text value, lines split first."""
-    return F.flatten(F.transform(text_lines(text), tokenize))
-
-
 def byte_hash(word: Column | str) -> Column:
     """Masked polynomial hash of a word's UTF-8 bytes, as a long in [0, 2^31).
 
@@ -90,8 +85,3 @@ def shard_of(word: Column | str, shards: int) -> Column:
     if shards < 1:
         raise ValueError("shards must be at least 1")
     return (byte_hash(word) % F.lit(shards)).cast("int")
-
-
-def utf8_length(word: Column | str) -> Column:
-    """Length of a string in UTF-8 bytes."""
-    return F.octet_length(_col(word))

@@ -48,12 +48,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; fails if it exists."""
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, False).close()
-
-
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes under a path (file or folder), from file-system metadata."""
     fs, p = _fs_and_path(spark, path)
