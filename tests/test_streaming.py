@@ -67,3 +67,17 @@ def test_totals_and_windows_survive_restarts(spark, tmp_path):
     assert closed == early
     late = [r.line_id for r in stream.late_lines(spark, str(tmp_path / "win")).collect()]
     assert late == [5]
+
+
+def test_totals_with_a_redelivery_horizon(spark, tmp_path):
+    source, staging = str(tmp_path / "source"), str(tmp_path / "staging")
+    for i, rows in enumerate(arrivals()):
+        write_arrival(spark, rows, staging, source, i)
+        stream.start_word_totals(
+            stream.line_stream(spark, source),
+            str(tmp_path / "totals"),
+            str(tmp_path / "ck"),
+            redelivery_horizon="30 days",
+        ).awaitTermination()
+    totals = {r.word: r.cnt for r in stream.word_totals(spark, str(tmp_path / "totals")).collect()}
+    assert totals == {"a": 3, "b": 2, "": 2, "c": 2, "z": 1, "late": 1, "words": 1, "q": 1}

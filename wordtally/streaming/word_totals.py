@@ -98,15 +98,31 @@ def _latest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
 
 
 def start_word_totals(
-    lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the running-totals query; ``table`` receives per-batch updates.
 
     With ``available_now`` the query processes what has arrived and stops,
-    which is how a scheduled restartable job runs it.
+    which is how a scheduled restartable job runs it. By default every seen
+    ``line_id`` stays in state, so a redelivery however late adds nothing.
+    Given ``redelivery_horizon`` (e.g. ``"30 days"`` of ingest time), ids
+    leave the state once the ingest-time watermark passes that horizon,
+    which bounds the state; a copy arriving later than that would count
+    again.
     """
     log = BatchLog(table)
-    deduped = lines.select("line_id", "line").dropDuplicates(["line_id"])
+    if redelivery_horizon:
+        deduped = (
+            lines.select("line_id", "line", "ingest_time")
+            .withWatermark("ingest_time", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(["line_id"])
+        )
+    else:
+        deduped = lines.select("line_id", "line").dropDuplicates(["line_id"])
     totals = text_words(deduped, "line").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     writer = (
         totals.writeStream.outputMode("update")
