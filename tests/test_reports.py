@@ -246,3 +246,9 @@ def test_uncombined_mode_shuffles_pairs_before_any_aggregate(spark):
     below_exchange = plan.split("Exchange", 1)[1]
     assert "HashAggregate" not in below_exchange
     assert "HashAggregate" in _plan(word_counts(lines)).split("Exchange", 1)[1]
+
+
+def test_dedupe_combines_copies_before_its_exchange(spark, sf001):
+    plan = _plan(corpus_lines(spark, sf001, "line"))
+    below_exchange = plan.split("Exchange", 1)[1]
+    assert "HashAggregate" in below_exchange and "FileScan parquet" in below_exchange
