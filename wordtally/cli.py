@@ -10,6 +10,9 @@ Jobs:
   printing wall time;
 * ``restartable IN OUT`` - atomic commit; rerun after a stop or a success.
 
+``--no-combine`` makes ``compressed`` and ``parallel`` shuffle every
+``(word, 1)`` pair, to measure what map-side combining saves.
+
 IN is a text file, folder or glob (``.gz`` and ``.bz2`` are decompressed),
 or, with ``--table COL``, a Parquet table whose column COL holds text of one
 or more lines; ``--key KEY`` then keeps one row per KEY (redelivered copies). The exit status is 0 on success and 1 on any failure,
@@ -49,6 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("extra", nargs="*")
     parser.add_argument("--table", metavar="COL", default=None)
     parser.add_argument("--key", metavar="KEY", default=None)
+    parser.add_argument(
+        "--no-combine",
+        action="store_true",
+        help="shuffle every (word, 1) pair, as a job without a combiner does (compressed, parallel)",
+    )
     try:
         args = parser.parse_args(argv)
     except SystemExit:
@@ -63,7 +71,9 @@ def main(argv: list[str] | None = None) -> int:
                 lines, multiline = _input(spark, args.input, args.table, args.key)
             else:
                 lines, multiline = jobs.read_lines_in_splits(spark, args.input, maps), False
-            run = jobs.run_word_count_parallel(lines, args.output, maps, reduces, multiline=multiline)
+            run = jobs.run_word_count_parallel(
+                lines, args.output, maps, reduces, combine=not args.no_combine, multiline=multiline
+            )
             print(
                 f"wall_ms={run.wall_ms} maps={run.maps} reduces={run.reduces} "
                 f"map_task_ms={run.map_ms} reduce_task_ms={run.reduce_ms}"
@@ -78,7 +88,9 @@ def main(argv: list[str] | None = None) -> int:
             chunked = lines.withColumn("chunk", F.col("_metadata.file_path")) if not args.table else lines.withColumn("chunk", F.lit(args.input))
             jobs.run_word_count_combined(chunked, args.output, args.extra[0], ("chunk",), multiline=multiline)
         elif args.job == "compressed":
-            jobs.run_word_count_compressed(lines, args.output, multiline=multiline)
+            jobs.run_word_count_compressed(
+                lines, args.output, combine=not args.no_combine, multiline=multiline
+            )
         else:
             jobs.run_word_count_restartable(lines, args.output, multiline=multiline)
         return 0
