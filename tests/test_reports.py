@@ -10,6 +10,8 @@ import sys
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wordtally.operators import shards as shard_ops
@@ -252,3 +254,20 @@ def test_dedupe_combines_copies_before_its_exchange(spark, sf001):
     plan = _plan(corpus_lines(spark, sf001, "line"))
     below_exchange = plan.split("Exchange", 1)[1]
     assert "HashAggregate" in below_exchange and "FileScan parquet" in below_exchange
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.integers(0, 50), min_size=1, max_size=6),
+    st.integers(1, 9),
+    st.integers(1, 40),
+)
+def test_run_closed_form_matches_step_by_step_greedy(loads, c, k):
+    plan = shard_ops.run_plan(loads, c)
+    current = list(loads)
+    for i in range(k):
+        j = min(range(len(current)), key=lambda s: (current[s], s))
+        _, p, active = shard_ops._locate(plan, i)
+        assert active[p] == j
+        current[j] += c
+    assert shard_ops.after_run(loads, c, k) == current

@@ -14,8 +14,6 @@ token rows, so their cost grows with the number of distinct words.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,51 +118,61 @@ def range_shard_bounds(counts: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def _greedy_math():
-    """Closed forms of greedy placement within a run of equal counts.
+def run_plan(loads: list[int], c: int) -> dict[str, list[int]]:
+    """Where greedy placement puts a run of words of count ``c``.
 
-    With shard loads ``L`` and a run of words of count ``c``, greedy
-    placement sends the i-th word of the run (0-based) to the shard owning
-    the i-th smallest element of the merged sequences ``L_j + m*c``
-    (``m >= 0``), ties broken by shard number. Both functions are built
-    here so that they are shipped to workers by value.
+    Greedy placement sends the i-th word of the run (0-based) to the shard
+    owning the i-th smallest element of the sequences ``L_j + m*c``
+    (``m >= 0``), ties by shard number. Writing ``L_j - min(L)`` as
+    ``q_j*c + r_j``, element ``(j, m)`` sits at level ``q_j + m`` and the
+    order is (level, ``r_j``, ``j``). Levels below ``lam`` hold
+    ``sum(max(0, lam - q_j))`` elements, which gives the level of the i-th
+    element in closed form from the sorted ``q`` (``S``: prefix sums, ``E``:
+    elements below each breakpoint), and its place within the level from
+    the shards ordered by ``(r_j, j)``.
     """
-    import numpy as np
-
-    def upto(v, loads, c):
-        diff = v[:, None] - loads
-        return np.where(diff >= 0, diff // c[:, None] + 1, 0)
-
-    def locate(loads, c, i):
-        r = loads.shape[1]
-        lo = loads.min(axis=1)
-        hi = loads.max(axis=1) + c * (i // r + 1)
-        while True:
-            active = lo < hi
-            if not active.any():
-                break
-            mid = (lo + hi) // 2
-            more = upto(mid, loads, c).sum(axis=1) > i
-            hi = np.where(active & more, mid, hi)
-            lo = np.where(active & ~more, mid + 1, lo)
-        v = lo
-        before = upto(v - 1, loads, c)
-        rank = i - before.sum(axis=1)
-        diff = v[:, None] - loads
-        tie = (diff >= 0) & (diff % c[:, None] == 0)
-        order = np.cumsum(tie, axis=1) - 1
-        shard = np.argmax(tie & (order == rank[:, None]), axis=1)
-        return v, shard, before, tie, order, rank
-
-    def after_run(loads, c, k):
-        """Loads after placing the first k words of a run."""
-        one = np.asarray([loads], dtype=np.int64)
-        cc = np.asarray([c], dtype=np.int64)
-        _, _, before, tie, order, rank = locate(one, cc, np.asarray([k - 1], dtype=np.int64))
-        placed = before + (tie & (order <= rank[:, None]))
-        return (one + cc[:, None] * placed)[0]
-
-    return locate, after_run
+    low = min(loads)
+    q = [(x - low) // c for x in loads]
+    r = [(x - low) % c for x in loads]
+    qs = sorted(q)
+    prefix = [sum(qs[: k + 1]) for k in range(len(qs))]
+    below = [(k + 1) * qs[k + 1] - prefix[k] for k in range(len(qs) - 1)]
+    order = sorted(range(len(loads)), key=lambda j: (r[j], j))
+    return {
+        "q": q,
+        "S": prefix,
+        "E": below,
+        "order_q": [q[j] for j in order],
+        "order_j": order,
+    }
+
+
+def _locate(plan: dict[str, list[int]], i: int) -> tuple[int, int, list[int]]:
+    """Level, place within the level, and the level's shards for element ``i``."""
+    k = 1 + sum(1 for e in plan["E"] if e <= i)
+    lam = (i + plan["S"][k - 1]) // k
+    before = sum(max(0, lam - qj) for qj in plan["q"])
+    active = [j for qj, j in zip(plan["order_q"], plan["order_j"]) if qj <= lam]
+    return lam, i - before, active
+
+
+def after_run(loads: list[int], c: int, k_words: int) -> list[int]:
+    """Shard loads after greedy placement of the first ``k_words`` words of a run."""
+    plan = run_plan(loads, c)
+    lam, p, active = _locate(plan, k_words - 1)
+    placed = [max(0, lam - qj) for qj in plan["q"]]
+    for j in active[: p + 1]:
+        placed[j] += 1
+    return [x + c * n for x, n in zip(loads, placed)]
+
+
+def _placed_shard(i: F.Column) -> F.Column:
+    """The shard of word ``i`` of its run, from the run's plan columns (JVM only)."""
+    k = F.size(F.filter("E", lambda e: e <= i)) + 1
+    lam = F.floor((i + F.element_at("S", k)) / k).cast("long")
+    before = F.aggregate("q", F.lit(0).cast("long"), lambda acc, x: acc + F.greatest(lam - x, F.lit(0)))
+    active = F.filter(F.arrays_zip("order_q", "order_j"), lambda e: e["order_q"] <= lam)
+    return F.element_at(active, (i - before + 1).cast("int"))["order_j"].cast("int")
 
 
 def balanced_shards(counts: DataFrame, shards: int) -> DataFrame:
@@ -176,34 +184,28 @@ def balanced_shards(counts: DataFrame, shards: int) -> DataFrame:
     runs of equal counts: a small table of (count, run length) - at most
     about sqrt(2N) rows for N tokens - gives each run's starting loads, and
     every word's shard then follows from its rank within its run by a
-    closed form, computed in parallel.
+    closed form (:func:`run_plan`), evaluated in parallel by built-in
+    expressions.
     """
     _check_shards(shards)
     spark = counts.sparkSession
-    locate, after_run = _greedy_math()
     # The vocabulary is used twice (run table and ranks): compute it once.
     counts = counts.select("word", "cnt").checkpoint(eager=True)
     runs = counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("k")).orderBy(F.col("cnt").desc())
-    loads = np.zeros(shards, dtype=np.int64)
-    starts = []
+    loads = [0] * shards
+    plans = []
     # One row per distinct count value: at most about sqrt(2N) rows.
     for row in runs.collect():
-        starts.append((int(row["cnt"]), [int(x) for x in loads]))
-        loads = after_run(loads, int(row["cnt"]), int(row["k"]))
-    run_starts = spark.createDataFrame(starts, "cnt long, loads array<long>")
+        c, k = int(row["cnt"]), int(row["k"])
+        plan = run_plan(loads, c)
+        plans.append((c, plan["q"], plan["S"], plan["E"], plan["order_q"], plan["order_j"]))
+        loads = after_run(loads, c, k)
+    run_plans = spark.createDataFrame(
+        plans,
+        "cnt long, q array<long>, S array<long>, E array<long>, order_q array<long>, order_j array<int>",
+    )
     ranked_words = ranked(counts, ["word"], group="cnt", stable=True)
-
-    def place(loads_col: pd.Series, cnt: pd.Series, pos: pd.Series) -> pd.Series:
-        import numpy as np
-
-        start = np.array(loads_col.tolist(), dtype=np.int64)
-        c = cnt.to_numpy(dtype=np.int64)
-        i = pos.to_numpy(dtype=np.int64) - 1
-        shard = locate(start, c, i)[1]
-        return pd.Series(shard.astype(np.int32))
-
-    place_udf = F.pandas_udf(place, "int")
-    # run_starts has one row per distinct count: bounded, so broadcast.
-    return ranked_words.join(F.broadcast(run_starts), "cnt").select(
-        "word", "cnt", place_udf("loads", "cnt", "pos").alias("shard")
+    # run_plans has one row per distinct count: bounded, so broadcast.
+    return ranked_words.join(F.broadcast(run_plans), "cnt").select(
+        "word", "cnt", _placed_shard(F.col("pos") - 1).alias("shard")
     )
