@@ -182,3 +182,19 @@ def test_stopped_job_leaves_no_partial_output_and_restarts(spark, sf001, tmp_pat
     assert not os.path.exists(out) or os.path.exists(os.path.join(out, "_SUCCESS"))
     assert as_dict(jobs.run_word_count_restartable(lines, out)) == expected
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_combined_job_side_table_sums_to_totals(spark, sf001, tmp_path):
+    from wordtally.plans import corpus
+
+    totals = as_dict(
+        jobs.store_and_merge_partials(
+            corpus.source_counts(spark, sf001), str(tmp_path / "t"), str(tmp_path / "p")
+        )
+    )
+    side = spark.read.parquet(str(tmp_path / "p"))
+    assert side.columns == ["source", "word", "cnt"]
+    assert side.groupBy("source", "word").count().where("count > 1").count() == 0
+    summed = {r.word: r.cnt for r in side.groupBy("word").agg(F.sum("cnt").alias("cnt")).collect()}
+    assert summed == totals
+    assert totals == as_dict(corpus.corpus_counts(spark, sf001))
