@@ -65,3 +65,18 @@ def test_raw_file_queries_match_python(spark, data_root, name):
     assert got_counts == dict(counts)
     ratio = {r.codec: (r.n_files, r.stored_bytes, r.plain_bytes) for r in files.compression_ratio(spark, folder).collect()}
     assert ratio == {k: tuple(v) for k, v in stats.items()}
+
+
+def test_scan_report_lists_hidden_and_unreadable(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    rows = duckdb.sql(f"SELECT blob_id, path, content FROM '{folder}/raw_files.parquet'").fetchall()
+    expected = set()
+    for blob_id, path, content in rows:
+        if re.search(r"(^|/)[_.]", path):
+            expected.add((blob_id, "hidden"))
+        elif decode(path, content) is None:
+            expected.add((blob_id, "incomplete"))
+    report = str(tmp_path / "report")
+    files.scan_lines(spark, folder, report_out=report).count()
+    got = {(r.blob_id, r.reason) for r in spark.read.parquet(report).collect()}
+    assert got == expected
