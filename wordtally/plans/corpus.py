@@ -223,17 +223,24 @@ def hot_word_share(spark: SparkSession, folder: str) -> DataFrame:
 
     A large share marks a chunk whose uncombined shuffle would send most of
     its pairs to one reducer, where map-side combining or salting matters.
+    Per-source totals and maxima are hash aggregates; only the words that
+    reach their source's maximum (a handful) are compared by bytes.
     """
-    per_source = source_counts(spark, folder).groupBy("source").agg(
-        F.sum("cnt").cast("long").alias("n_tokens"),
-        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("word").alias("w"))).alias("_top"),
+    partials = source_counts(spark, folder)
+    per_source = partials.groupBy(F.col("source").alias("src")).agg(
+        F.sum("cnt").cast("long").alias("n_tokens"), F.max("cnt").alias("top_cnt")
     )
-    return per_source.select(
+    # One row per source: small, joined back to find the words at the top.
+    at_top = partials.join(
+        F.broadcast(per_source),
+        F.col("source").eqNullSafe(F.col("src")) & (F.col("cnt") == F.col("top_cnt")),
+    ).select("source", "word", "top_cnt", "n_tokens")
+    return at_top.groupBy("source", "top_cnt", "n_tokens").agg(F.min("word").alias("top_word")).select(
         "source",
-        F.col("_top.w").alias("top_word"),
-        (-F.col("_top.neg")).cast("long").alias("top_cnt"),
+        "top_word",
+        F.col("top_cnt").cast("long").alias("top_cnt"),
         "n_tokens",
-        ((-F.col("_top.neg")) / F.col("n_tokens")).alias("share"),
+        (F.col("top_cnt") / F.col("n_tokens")).alias("share"),
     )
 
 
