@@ -230,9 +230,10 @@ def hot_word_share(spark: SparkSession, folder: str) -> DataFrame:
     per_source = partials.groupBy(F.col("source").alias("src")).agg(
         F.sum("cnt").cast("long").alias("n_tokens"), F.max("cnt").alias("top_cnt")
     )
-    # One row per source: small, joined back to find the words at the top.
+    # One row per source, joined back to find the words at the top; Spark
+    # broadcasts it when its measured size allows.
     at_top = partials.join(
-        F.broadcast(per_source),
+        per_source,
         F.col("source").eqNullSafe(F.col("src")) & (F.col("cnt") == F.col("top_cnt")),
     ).select("source", "word", "top_cnt", "n_tokens")
     return at_top.groupBy("source", "top_cnt", "n_tokens").agg(F.min("word").alias("top_word")).select(
