@@ -124,3 +124,16 @@ def test_one_file_write_refuses_existing_folder_before_sorting(spark, tmp_path):
     write_counts(df, out, shards=1)
     with pytest.raises(FileExistsError, match="PATH_ALREADY_EXISTS"):
         write_counts(df, out, shards=1)
+
+
+def test_positions_across_many_splits(spark, tmp_path):
+    from wordtally.operators.position import with_position
+
+    path = tmp_path / "lines.txt"
+    path.write_text("".join(f"line {i:06d}\n" for i in range(40000)))
+    small = spark.newSession()
+    small.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    df = small.read.text(str(path))
+    assert df.rdd.getNumPartitions() > 4
+    got = with_position(df).collect()
+    assert sorted((r.pos, r.value) for r in got) == [(i + 1, f"line {i:06d}") for i in range(40000)]
