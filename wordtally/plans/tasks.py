@@ -114,15 +114,18 @@ def task_concurrency(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("e"),
     ).select("run_id", "attempt_id", "e.t", "e.d")
     swept = ranked(events, ["t", "d", "attempt_id"], group="run_id", weight="d")
-    running = swept.withColumn("running", F.col("weight_before") + F.col("d"))
-    per_run = running.groupBy("run_id").agg(
-        F.max("running").alias("peak_running"),
-        F.max(F.struct("running", (-F.col("t")).alias("neg_t"))).alias("_peak"),
+    running = swept.select("run_id", "t", (F.col("weight_before") + F.col("d")).alias("running"))
+    # Two hash aggregates: the peak per run, then its earliest instant.
+    peaks = running.groupBy(F.col("run_id").alias("peak_run")).agg(
+        F.max("running").alias("peak_running")
     )
-    return per_run.select(
+    at_peak = running.join(
+        peaks, (F.col("run_id") == F.col("peak_run")) & (F.col("running") == F.col("peak_running"))
+    )
+    return at_peak.groupBy("run_id", "peak_running").agg(F.min("t").alias("peak_at_ms")).select(
         "run_id",
         F.col("peak_running").cast("int").alias("peak_running"),
-        (-F.col("_peak.neg_t")).cast("long").alias("peak_at_ms"),
+        F.col("peak_at_ms").cast("long").alias("peak_at_ms"),
     )
 
 
