@@ -5,7 +5,8 @@ An item occurs in a text if some passage differs from it by at most
 piece than the edits allowed, an edited copy still holds one piece exactly.
 So an Aho-Corasick automaton finds all pieces in one pass over the text, and
 only the places it points at are measured with Myers' bit-parallel edit
-distance.
+distance. Short pieces also occur by chance; such places are ruled out by
+measuring the piece with its neighbour first, then ever larger parts.
 """
 
 from __future__ import annotations
@@ -33,17 +34,13 @@ def normalised(text: str) -> str:
 
 
 class Pattern:
-    """One item, ready for approximate search."""
+    """A text to be searched for with up to ``budget`` edits."""
 
-    def __init__(self, item_id: int, text: str, max_error_rate: float) -> None:
-        self.item_id, self.length = item_id, len(text)
-        self.budget = int(len(text) * max_error_rate)
-        self.places: dict[str, int] = defaultdict(int)
+    def __init__(self, text: str, budget: int) -> None:
+        self.length, self.budget = len(text), budget
+        self.places: dict[str, int] = {}
         for i, char in enumerate(text):
-            self.places[char] |= 1 << i
-        self.places = dict(self.places)
-        edges = [len(text) * i // (self.budget + 1) for i in range(self.budget + 2)]
-        self.pieces = [(a, text[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+            self.places[char] = self.places.get(char, 0) | 1 << i
 
     def nearest(self, text: str) -> tuple[int, int]:
         """Fewest edits between the item and any passage of ``text``, and where that passage ends."""
@@ -66,16 +63,51 @@ class Pattern:
         return best
 
 
+class Item(Pattern):
+    """A benchmark item, cut into one more piece than its budget.
+
+    ``parts[i]`` are the parts around piece i, from small to large: halves of
+    halves of the item, as ``(start, pattern)``. A part of n pieces may have
+    n - 1 edits. If the item is within its budget, so is one of its halves,
+    and so on down to one exact piece.
+    """
+
+    def __init__(self, item_id: int, text: str, max_error_rate: float) -> None:
+        super().__init__(text, int(len(text) * max_error_rate))
+        self.item_id = item_id
+        edges = [len(text) * i // (self.budget + 1) for i in range(self.budget + 2)]
+        self.pieces = [(a, text[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+        self.parts: list[list[tuple[int, Pattern]]] = [[] for _ in self.pieces]
+        halves = [(0, len(self.pieces))]
+        while halves:
+            a, b = halves.pop()
+            if b - a < 2:
+                continue
+            if b - a < len(self.pieces):
+                part = edges[a], Pattern(text[edges[a] : edges[b]], b - a - 1)
+                for around in self.parts[a:b]:
+                    around.insert(0, part)
+            halves += [(a, (a + b) // 2), ((a + b) // 2, b)]
+
+    def may_start(self, text: str, start: int, piece: int) -> bool:
+        """Whether all parts around an exact piece are within their budgets, if the item starts at ``start``."""
+        for offset, part in self.parts[piece]:
+            low = max(0, start + offset - part.budget)
+            if part.nearest(text[low : start + offset + part.length + part.budget])[0] > part.budget:
+                return False
+        return True
+
+
 class Benchmark:
     """All pieces of a set of items in one automaton."""
 
     def __init__(self, items: list[tuple[int, str]], max_error_rate: float) -> None:
         texts = ((i, normalised(t or "")) for i, t in items)
-        self.patterns = [Pattern(i, t, max_error_rate) for i, t in texts if t]
-        owners: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for n, pattern in enumerate(self.patterns):
-            for start, piece in pattern.pieces:
-                owners[piece].append((n, start))
+        self.items = [Item(i, t, max_error_rate) for i, t in texts if t]
+        owners: dict[str, list[tuple[int, int, int]]] = defaultdict(list)
+        for n, item in enumerate(self.items):
+            for i, (start, piece) in enumerate(item.pieces):
+                owners[piece].append((n, i, start))
         self.automaton = ahocorasick.Automaton()
         for piece, found in owners.items():
             self.automaton.add_word(piece, (len(piece), found))
@@ -83,25 +115,27 @@ class Benchmark:
 
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """``(item_id, edits, end)`` of each item that occurs in a normalised text, at its best place."""
-        if not self.patterns or not text:
+        if not self.items or not text:
             return
         starts: dict[int, set[int]] = defaultdict(set)
         for at, (length, owners) in self.automaton.iter(text):
-            for n, offset in owners:
-                starts[n].add(at + 1 - length - offset)
+            for n, piece, offset in owners:
+                start = at + 1 - length - offset
+                if start not in starts[n] and self.items[n].may_start(text, start, piece):
+                    starts[n].add(start)
         for n, found in starts.items():
-            pattern = self.patterns[n]
-            best, low, high = (pattern.budget + 1, 0), None, -1
+            item = self.items[n]
+            best, low, high = (item.budget + 1, 0), None, -1
             # Places that overlap are measured together, each character once.
             for start in [*sorted(found), None]:
-                if low is not None and (start is None or start - pattern.budget > high):
-                    edits, end = pattern.nearest(text[low:high])
+                if low is not None and (start is None or start - item.budget > high):
+                    edits, end = item.nearest(text[low:high])
                     best, low = min(best, (edits, low + end)), None
                 if start is not None:
-                    low = max(0, start - pattern.budget) if low is None else low
-                    high = start + pattern.length + pattern.budget
-            if best[0] <= pattern.budget:
-                yield pattern.item_id, *best
+                    low = max(0, start - item.budget) if low is None else low
+                    high = start + item.length + item.budget
+            if best[0] <= item.budget:
+                yield item.item_id, *best
 
 
 def contaminated(docs: DataFrame, items: DataFrame, max_error_rate: float = 0.1) -> DataFrame:
