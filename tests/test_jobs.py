@@ -131,7 +131,7 @@ def test_cli_exit_codes_and_phase_times(tmp_path):
     assert ok.returncode == 0, ok.stderr[-2000:]
     report = dict(kv.split("=") for kv in ok.stdout.strip().splitlines()[-1].split())
     assert report["maps"] == "2" and report["reduces"] == "3"
-    assert int(report["map_task_ms"]) >= 0 and int(report["reduce_task_ms"]) >= 0
+    assert int(report["map_task_ms"]) > 0 and int(report["reduce_task_ms"]) > 0
     again = run("parallel", str(tmp_path / "in.txt"), str(tmp_path / "par"), "2", "3")
     assert again.returncode == 1
     bad = run("parallel", str(tmp_path / "in.txt"), str(tmp_path / "other"), "0", "3")
@@ -198,3 +198,26 @@ def test_combined_job_side_table_sums_to_totals(spark, sf001, tmp_path):
     summed = {r.word: r.cnt for r in side.groupBy("word").agg(F.sum("cnt").alias("cnt")).collect()}
     assert summed == totals
     assert totals == as_dict(corpus.corpus_counts(spark, sf001))
+
+
+def test_combined_job_checks_both_folders_first(spark, basic_lines, tmp_path):
+    lines = basic_lines.withColumn("chunk", F.lit("c"))
+    out, parts = tmp_path / "out", tmp_path / "parts"
+    out.mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.run_word_count_combined(lines, str(out), str(parts), ("chunk",))
+    assert not parts.exists()
+
+
+def test_restartable_job_leaves_foreign_folders_alone(spark, basic_lines, tmp_path):
+    (tmp_path / "out").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.run_word_count_restartable(basic_lines, str(tmp_path / "out"))
+    assert os.listdir(tmp_path) == ["out"]
+
+
+def test_failed_restartable_job_removes_its_staging_folder(spark, tmp_path):
+    broken = spark.range(3).select(F.raise_error(F.lit("made up for the test")).cast("string").alias("line"))
+    with pytest.raises(Exception, match="made up"):
+        jobs.run_word_count_restartable(broken, str(tmp_path / "out"))
+    assert os.listdir(tmp_path) == []

@@ -53,6 +53,9 @@ CASES = [
     (tasks.late_task_reports, tasks_sql.LATE_TASK_REPORTS_SQL),
     (chunks.sum_chunk_counts, chunks_sql.SUM_CHUNK_COUNTS_SQL),
     (chunks.merge_chunk_counts, chunks_sql.MERGE_CHUNK_COUNTS_SQL),
+    (corpus.word_pairs, corpus_sql.WORD_PAIRS_SQL),
+    (tasks.hot_word_skew, tasks_sql.HOT_WORD_SKEW_SQL),
+    (chunks.delivery_changes, chunks_sql.DELIVERY_CHANGES_SQL),
     (chunks.upsert_chunk_counts, chunks_sql.UPSERT_CHUNK_COUNTS_SQL),
 ]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordtally.operators import shards as shard_ops
 from wordtally.operators.counting import word_counts
 from wordtally.operators.lines import text_words
-from wordtally.operators.sketches import distinct_estimate, heavy_hitters
+from wordtally.operators.sketches import distinct_estimate, frequent_words
 from wordtally.operators.tasks import phase_times
 from wordtally.plans import chunks, corpus, runs
 from wordtally.sources.eventlog import event_log_tasks
@@ -112,34 +112,28 @@ def test_range_shard_bounds_with_a_giant_word(spark):
     assert sum(g[4] for g in got) == 920
 
 
-def test_heavy_hitters_error_bound(spark, sf001, exact_counts):
-    from wordtally.functions.text import text_lines
-
-    lines = corpus_lines(spark, sf001, "line").select(F.explode(text_lines("line")).alias("line"))
+def test_approx_top_words_error_bound(spark, sf001, exact_counts):
     n = sum(exact_counts.values())
-    est = {r.word: r.est_cnt for r in heavy_hitters(lines, 1000).collect()}
-    for w, e in est.items():
-        assert 0 <= exact_counts[w] - e <= n / 1001
+    est = {r.word: r.est_cnt for r in corpus.approx_top_words(spark, sf001).collect()}
+    assert len(est) == 100
+    assert all(abs(exact_counts[w] - e) <= n / 1000 for w, e in est.items())
     kth = sorted(exact_counts.values(), reverse=True)[99]
-    top = sorted(est.items(), key=lambda t: (-t[1], t[0].encode()))[:100]
-    names = {w for w, _ in top}
-    for w, c in exact_counts.items():
-        if c > kth + 0.002 * n:
-            assert w in names
+    assert {w for w, c in exact_counts.items() if c > kth + 0.002 * n} <= set(est)
 
 
-def test_heavy_hitters_tokenize_like_spark(spark):
+def test_frequent_words_of_a_small_vocabulary(spark):
     # odd lines made up for the test: spaces only, empty, tabs, doubled spaces
     lines = ["", " ", "   ", "a  b ", " a", "a\tb", "x x x", "é é"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    got = {r.word: r.est_cnt for r in heavy_hitters(df, 50).collect()}
-    expected = {r.word: r.cnt for r in word_counts(df, multiline=False).collect()}
-    assert got == expected
+    got = {r.word: r.est_cnt for r in frequent_words(text_words(df), 50).collect()}
+    assert got == {r.word: r.cnt for r in word_counts(df).collect()}
 
 
-def test_approx_top_words_shape(spark, sf001):
-    got = corpus.approx_top_words(spark, sf001).collect()
-    assert len(got) == 100 and len({r.word for r in got}) == 100
+def test_distinct_estimate_counts_the_empty_word(spark):
+    words = spark.createDataFrame([("",), ("a",), ("b",), ("",)], "word string")
+    assert round(distinct_estimate(words).first()["n_words_est"]) == 3
+    assert round(distinct_estimate(words.where("word <> ''")).first()["n_words_est"]) == 2
+    assert distinct_estimate(words.limit(0)).first()["n_words_est"] == 0
 
 
 def test_distinct_estimate_within_two_percent(spark, sf001, exact_counts):
@@ -183,6 +177,10 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
     assert sorted(tuple(x) for x in result.collect()) == expected
     again = chunks.upsert_deliveries(spark, table, batches[1])
     assert sorted(tuple(x) for x in again.collect()) == expected
+    # a newest delivery without usable counts empties the chunk, and stays newest
+    gone = spark.createDataFrame([("c1", 9, "a", None), ("c2", 9, "y", None)], schema)
+    for delivery in (gone, batches[1], batches[2]):
+        assert chunks.upsert_deliveries(spark, table, delivery, buckets=3).count() == 0
     other = str(tmp_path / "u")
     for b in (3, 1, 2):
         result = chunks.upsert_deliveries(spark, other, batches[b])
@@ -232,14 +230,6 @@ def test_word_count_plan_is_partial_then_final_without_python(spark, sf001):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in scan
 
 
-def test_source_counts_same_beyond_broadcast_size(spark, sf001, monkeypatch):
-    small = sorted((tuple(r) for r in corpus.partial_counts(spark, sf001).collect()), key=repr)
-    monkeypatch.setattr(corpus, "BROADCAST_FILE_ROWS", 0)
-    assert not corpus.files_are_small(spark, sf001)
-    large = sorted((tuple(r) for r in corpus.partial_counts(spark, sf001).collect()), key=repr)
-    assert small == large
-
-
 def test_uncombined_mode_shuffles_pairs_before_any_aggregate(spark):
     from wordtally.plans.jobs import uncombined_counts
 
@@ -271,3 +261,19 @@ def test_run_closed_form_matches_step_by_step_greedy(loads, c, k):
         assert active[p] == j
         current[j] += c
     assert shard_ops.after_run(loads, c, k) == current
+
+
+def test_layouts_need_no_forced_broadcast(spark, sf001):
+    from wordtally.plans import tasks
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    want = [sorted(map(tuple, q(spark, sf001).collect())) for q in (tasks.task_concurrency, corpus.balanced_shards)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query, rows in zip((tasks.task_concurrency, corpus.balanced_shards), want, strict=True):
+            df = query(spark, sf001)
+            assert sorted(map(tuple, df.collect())) == rows
+            assert "Broadcast" not in df._jdf.queryExecution().toString()
+        assert "Broadcast" not in corpus.source_counts(spark, sf001)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -22,10 +22,10 @@ def test_ingest_twice_changes_nothing(spark, sf001, tmp_path):
     dirs = listing(out)
     second = sorted(tuple(r) for r in corpus.ingest_lines(spark, sf001, out).collect())
     assert first == second and listing(out) == dirs
-    assert any(d.startswith("status=quarantine") for d in dirs)
-    good = spark.read.parquet(f"{out}/status=good")
-    assert good.where("line IS NULL").count() == 0
-    assert "ingest_day" in good.columns
+    stored = spark.read.parquet(out)
+    assert stored.where("status = 'quarantine'").count() > 0
+    assert stored.where("status = 'good' AND line IS NULL").count() == 0
+    assert "ingest_day" in stored.columns
 
 
 def test_recounting_a_day_replaces_only_that_day(spark, sf001, tmp_path):
@@ -34,10 +34,27 @@ def test_recounting_a_day_replaces_only_that_day(spark, sf001, tmp_path):
     days = sorted({r.day for r in full.select("day").distinct().collect()})
     kept = full.where(full.day != days[0]).count()
     first_day = sorted(tuple(r) for r in full.where(full.day == days[0]).collect())
-    # recount only the first day, from a copy of the table restricted to it
-    one_day = str(tmp_path / "one_day")
-    lines = spark.read.parquet(f"{sf001}/corpus_lines.parquet")
-    lines.where(corpus.utc_date("event_time") == days[0]).write.parquet(f"{one_day}/corpus_lines.parquet")
-    again = corpus.word_count_by_day(spark, one_day, out)
+    again = corpus.word_count_by_day(spark, sf001, out, days=days[:1])
     assert again.where(again.day != days[0]).count() == kept
     assert sorted(tuple(r) for r in again.where(again.day == days[0]).collect()) == first_day
+
+
+def test_a_line_whose_file_is_listed_later_appears_once(spark, odd, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "ingest")
+    spark.read.parquet(f"{odd}/corpus_lines.parquet").write.parquet(f"{folder}/corpus_lines.parquet")
+    files = spark.read.parquet(f"{odd}/corpus_files.parquet")
+    files.where("file_id <> 1").write.parquet(f"{folder}/corpus_files.parquet")
+    before = corpus.ingest_lines(spark, folder, out)
+    n, bad = before.count(), before.where("reason = 'unknown_file'").count()
+    files.where("file_id = 1").write.mode("append").parquet(f"{folder}/corpus_files.parquet")
+    after = corpus.ingest_lines(spark, folder, out)
+    assert after.count() == after.select("line_id").distinct().count() == n
+    assert after.where("reason = 'unknown_file'").count() < bad
+
+
+def test_empty_corpus_gives_empty_tables(spark, odd, tmp_path):
+    folder = str(tmp_path)
+    for name in ("corpus_lines", "corpus_files"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert corpus.ingest_lines(spark, folder).count() == 0
+    assert corpus.word_count_by_day(spark, folder).count() == 0

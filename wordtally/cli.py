@@ -34,13 +34,14 @@ from wordtally.sources.tables import unique_by_key
 
 
 def _input(
-    spark: SparkSession, path: str, table_col: str | None, key: str | None = None
+    spark: SparkSession, path: str, table_col: str | None, key: str | None = None, chunk: str | None = None
 ) -> tuple[DataFrame, bool]:
     if table_col:
         table = spark.read.parquet(path)
+        kept = [F.col(chunk).alias("chunk")] if chunk else []
         if key:
-            table = unique_by_key(table.select(key, table_col), key)
-        return table.select(F.col(table_col).alias("line")), True
+            table = unique_by_key(table.select(*{key, table_col, chunk or key}), key)
+        return table.select(F.col(table_col).alias("line"), *kept), True
     return read_lines(spark, path), False
 
 
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("extra", nargs="*")
     parser.add_argument("--table", metavar="COL", default=None)
     parser.add_argument("--key", metavar="KEY", default=None)
+    parser.add_argument("--chunk", metavar="COL", default=None, help="table column to count by first (combined)")
     parser.add_argument(
         "--no-combine",
         action="store_true",
@@ -68,24 +70,30 @@ def main(argv: list[str] | None = None) -> int:
                 raise ValueError("parallel needs MAPS and REDUCES")
             maps, reduces = jobs.check_task_counts(*args.extra)
             if args.table:
-                lines, multiline = _input(spark, args.input, args.table, args.key)
+                sized = jobs.session_with_splits(spark, args.input, maps)
+                lines, multiline = _input(sized, args.input, args.table, args.key)
             else:
                 lines, multiline = jobs.read_lines_in_splits(spark, args.input, maps), False
             run = jobs.run_word_count_parallel(
-                lines, args.output, maps, reduces, combine=not args.no_combine, multiline=multiline
+                lines, args.output, maps, reduces, combine=not args.no_combine, multiline=multiline,
+                spread=False, input_shuffles=int(bool(args.table and args.key)),
             )
+            if run.note:
+                print(run.note, file=sys.stderr)
             print(
                 f"wall_ms={run.wall_ms} maps={run.maps} reduces={run.reduces} "
                 f"map_task_ms={run.map_ms} reduce_task_ms={run.reduce_ms}"
             )
             return 0
-        lines, multiline = _input(spark, args.input, args.table, args.key)
+        if args.job == "combined" and args.table and not args.chunk:
+            raise ValueError("combined needs --chunk COL for a table")
+        lines, multiline = _input(spark, args.input, args.table, args.key, args.chunk)
         if args.job == "count":
             jobs.run_word_count(lines, args.output, multiline=multiline)
         elif args.job == "combined":
             if len(args.extra) != 1:
                 raise ValueError("combined needs a PARTIALS folder")
-            chunked = lines.withColumn("chunk", F.col("_metadata.file_path")) if not args.table else lines.withColumn("chunk", F.lit(args.input))
+            chunked = lines if args.table else lines.withColumn("chunk", F.col("_metadata.file_path"))
             jobs.run_word_count_combined(chunked, args.output, args.extra[0], ("chunk",), multiline=multiline)
         elif args.job == "compressed":
             jobs.run_word_count_compressed(

@@ -69,8 +69,7 @@ def ranked(
     if weight:
         offset_cols.append(F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_woff"))
     offsets = sizes.select("_part", *gcols, *offset_cols)
-    # offsets holds one row per (partition, group): bounded, so broadcast.
-    out = local.join(F.broadcast(offsets), ["_part", *gcols])
+    out = local.join(offsets, ["_part", *gcols])
     out = out.withColumn("pos", (F.col("_off") + F.col("_rn")).cast("long"))
     drop = ["_part", "_rn", "_off"]
     if weight:

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import shard_of
 from wordtally.operators.ranking import ranked
+from wordtally.session import fresh_dir
+
+RUNS_AT_ONCE = 20_000
+"""Runs of equal counts whose placement is held on the driver at a time."""
 
 
 def _check_shards(shards: int) -> None:
@@ -192,20 +196,24 @@ def balanced_shards(counts: DataFrame, shards: int) -> DataFrame:
     # The vocabulary is used twice (run table and ranks): compute it once.
     counts = counts.select("word", "cnt").checkpoint(eager=True)
     runs = counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("k")).orderBy(F.col("cnt").desc())
-    loads = [0] * shards
-    plans = []
-    # One row per distinct count value: at most about sqrt(2N) rows.
-    for row in runs.collect():
+    # Each run starts from the loads the one before it left, so the table of
+    # runs is walked in order: streamed in, and stored in pieces.
+    schema = "cnt long, q array<long>, S array<long>, E array<long>, order_q array<long>, order_j array<int>"
+    stored = fresh_dir(spark, "shard_runs")
+    spark.createDataFrame([], schema).write.parquet(stored)
+    loads, plans = [0] * shards, []
+    for row in runs.toLocalIterator():
         c, k = int(row["cnt"]), int(row["k"])
         plan = run_plan(loads, c)
         plans.append((c, plan["q"], plan["S"], plan["E"], plan["order_q"], plan["order_j"]))
         loads = after_run(loads, c, k)
-    run_plans = spark.createDataFrame(
-        plans,
-        "cnt long, q array<long>, S array<long>, E array<long>, order_q array<long>, order_j array<int>",
-    )
+        if len(plans) == RUNS_AT_ONCE:
+            spark.createDataFrame(plans, schema).write.mode("append").parquet(stored)
+            plans = []
+    if plans:
+        spark.createDataFrame(plans, schema).write.mode("append").parquet(stored)
+    run_plans = spark.read.schema(schema).parquet(stored)
     ranked_words = ranked(counts, ["word"], group="cnt", stable=True)
-    # run_plans has one row per distinct count: bounded, so broadcast.
-    return ranked_words.join(F.broadcast(run_plans), "cnt").select(
+    return ranked_words.join(run_plans, "cnt").select(
         "word", "cnt", _placed_shard(F.col("pos") - 1).alias("shard")
     )

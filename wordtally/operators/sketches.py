@@ -1,94 +1,22 @@
-"""Small-memory estimates over the tokens of a corpus.
-
-* :func:`heavy_hitters` - frequent words with a bounded count error, by
-  mergeable Misra-Gries summaries: each partition streams its lines in
-  Arrow batches and keeps at most ``capacity`` counters, partition
-  summaries are merged by a keyed sum, and the merged summary is cut back
-  to ``capacity`` counters. Every estimate is an undercount by at most
-  ``N / (capacity + 1)`` tokens.
-* :func:`distinct_estimate` - HyperLogLog distinct count.
-"""
+"""Small-memory estimates over the tokens of a corpus, by Spark's mergeable sketches."""
 
 from __future__ import annotations
 
-import collections
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _partition_summary(capacity: int):
-    """Per-partition Misra-Gries summary over single lines, shipped by value.
-
-    Each Arrow batch of lines is tokenized with vectorized Arrow kernels
-    (the rules of :func:`wordtally.functions.text.tokenize`: trailing
-    spaces dropped, a line of spaces has no token, an empty line is one
-    empty token, leading and doubled spaces give empty tokens), its tokens
-    are counted, and the running summary is cut back to ``capacity``
-    counters whenever it grows past four times that: the (capacity+1)-th
-    largest count is subtracted from the ``capacity`` largest, which are
-    kept even at zero. Sending lines rather than tokens moves about ten
-    times fewer rows from the JVM to Python.
-    """
-
-    def cut(summary):
-        top = summary.most_common(capacity + 1)
-        if len(top) <= capacity:
-            return summary
-        edge = top[-1][1]
-        return collections.Counter({w: c - edge for w, c in top[:capacity]})
-
-    def summarize(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        summary = collections.Counter()
-        for batch in batches:
-            line = batch.column(0)
-            trimmed = pc.utf8_rtrim(line, characters=" ")
-            has_tokens = pc.or_(pc.equal(line, ""), pc.not_equal(trimmed, ""))
-            tokens = pc.list_flatten(pc.split_pattern(pc.filter(trimmed, has_tokens), " "))
-            counted = pc.value_counts(tokens)
-            summary.update(
-                dict(zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()))
-            )
-            if len(summary) > 4 * capacity:
-                summary = cut(summary)
-        summary = cut(summary)
-        schema = pa.schema([("word", pa.string()), ("cnt", pa.int64())])
-        yield pa.RecordBatch.from_pydict(
-            {"word": list(summary.keys()), "cnt": list(summary.values())}, schema=schema
-        )
-
-    return summarize
-
-
-def heavy_hitters(lines: DataFrame, capacity: int, line_col: str = "line") -> DataFrame:
-    """``(word, est_cnt)`` for at most ``capacity`` words with the largest estimates.
+def frequent_words(words: DataFrame, k: int, counters: int = 10_000) -> DataFrame:
+    """``(word, est_cnt)`` of about the ``k`` most frequent words, in one pass.
 
-    ``lines`` has one single line per row in ``line_col`` (split multi-line
-    text first, e.g. with :func:`wordtally.functions.text.text_lines`).
-    Each estimate is at most the true count and at least the true count
-    minus ``N / (capacity + 1)``, where N is the number of tokens; a word
-    whose true count exceeds that bound is always kept. Words beyond the
-    summary's reach get estimate 0, which is within the same bound.
+    Every task keeps at most ``counters`` words, so an estimate is off by a
+    few tokens in every ``counters`` at most; a word that is missing is not
+    much more frequent than the last one listed.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be at least 1")
-    partial = lines.select(F.col(line_col).alias("line")).where(F.col("line").isNotNull()).mapInArrow(
-        _partition_summary(capacity), schema="word string, cnt long"
-    )
-    # Partition summaries depend on batch order after a shuffle, so the top
-    # of the merged summary (capacity + 1 rows) is checkpointed once and both
-    # uses below read the same rows.
-    merged = partial.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    order = [F.col("cnt").desc(), F.col("word").asc()]
-    top = merged.orderBy(*order).limit(capacity + 1).checkpoint(eager=True)
-    edge = top.agg(F.count(F.lit(1)).alias("n"), F.min("cnt").alias("low")).first()
-    threshold = int(edge["low"]) if edge["n"] > capacity else 0
-    return top.orderBy(*order).limit(capacity).select(
-        "word", (F.col("cnt") - F.lit(threshold)).cast("long").alias("est_cnt")
-    )
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_cnt"))
 
 
 def distinct_estimate(words: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -100,5 +28,7 @@ def distinct_estimate(words: DataFrame, lg_k: int = 16) -> DataFrame:
     sketch (tens of kilobytes) whatever the data size. It measured about 40
     times faster than ``approx_count_distinct`` at the same accuracy.
     """
-    sketch = F.hll_sketch_agg("word", lg_k)
-    return words.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_words_est"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k))
+    # The sketch skips the empty word, which is a word like any other.
+    empty = F.coalesce(F.max((F.col("word") == "").cast("int")), F.lit(0))
+    return words.agg((estimate + empty).cast("double").alias("n_words_est"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wordtally.operators.counting import sum_by_key
 from wordtally.session import fresh_dir
@@ -60,36 +61,41 @@ def upsert_deliveries(
     hash bucket of ``chunk_id``. For every chunk the newest delivery among
     the stored rows and the new ones wins, so words missing from a newer
     delivery disappear, and re-applying an old or the same delivery changes
-    nothing. Only buckets touched by the deliveries are rewritten, by
-    dynamic partition overwrite.
+    nothing. Each chunk also has one row without a word that names its newest
+    delivery, so a delivery without usable counts still replaces the older
+    one. Only buckets touched by the deliveries are rewritten, by dynamic
+    partition overwrite. ``buckets`` counts for a new table only; an existing
+    one keeps the number it was made with.
     """
-    rows = deliveries.select("chunk_id", "word", "cnt", "batch_id").withColumn(
-        "bucket", _bucket(F.col("chunk_id"), buckets)
-    )
+    rows = deliveries.select("chunk_id", "word", "cnt", "batch_id")
+    marks = rows.select("chunk_id", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("cnt"), "batch_id")
+    rows = rows.unionByName(marks.distinct())
     # A dynamic partition overwrite leaves no root marker: look for buckets.
     if any(name.startswith("bucket=") for name in fs.list_names(spark, table)):
         stored = spark.read.parquet(table)
-        touched = rows.select("bucket").distinct()
-        old = stored.join(touched, "bucket", "left_semi")
-        combined = old.unionByName(rows)
-    else:
-        combined = rows
-    merged = latest_deliveries(combined.drop("bucket")).withColumn(
-        "bucket", _bucket(F.col("chunk_id"), buckets)
+        buckets = stored.select("buckets").first()["buckets"]
+        touched = rows.select(_bucket(F.col("chunk_id"), buckets).alias("bucket")).distinct()
+        rows = stored.join(touched, "bucket", "left_semi").select(*rows.columns).unionByName(rows)
+    merged = latest_deliveries(rows).withColumns(
+        {"buckets": F.lit(buckets), "bucket": _bucket(F.col("chunk_id"), buckets)}
     )
     # The new contents are staged first: a table cannot be overwritten
     # while the same job still reads it.
     staged = fresh_dir(spark, "upsert_stage")
     merged.write.parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(merged.schema).parquet(staged)
         .repartitionByRange("bucket", "chunk_id", "word")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table)
     )
-    return spark.read.parquet(table).select("chunk_id", "word", "cnt", "batch_id")
+    return (
+        spark.read.schema(merged.schema).parquet(table)
+        .where("word IS NOT NULL")
+        .select("chunk_id", "word", "cnt", "batch_id")
+    )
 
 
 def upsert_chunk_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -110,3 +116,49 @@ def upsert_chunk_counts(spark: SparkSession, folder: str, table: str | None = No
     if result is None:
         return spark.createDataFrame([], "chunk_id string, word string, cnt bigint, batch_id bigint")
     return result
+
+
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each redelivery of a chunk changed against the one before it.
+
+    ``(chunk_id, batch_id, prev_batch_id, n_added, n_removed, n_changed,
+    cnt_delta)``. A row with a null count is as good as absent, but its
+    delivery still counts as one. Each delivered word is sent to its own
+    delivery and to the next, so one keyed sum compares the two.
+    """
+    rows = chunk_counts(spark, folder, "chunk_id", "batch_id", "word", "cnt").distinct()
+    order = Window.partitionBy("chunk_id").orderBy("batch_id")
+    deliveries = rows.select("chunk_id", "batch_id").distinct().select(
+        "chunk_id",
+        "batch_id",
+        F.lag("batch_id").over(order).alias("prev_batch_id"),
+        F.lead("batch_id").over(order).alias("next_batch_id"),
+    )
+    sides = F.array(
+        F.struct(F.col("batch_id").alias("batch_id"), F.col("cnt").alias("new"), F.lit(None).cast("long").alias("old")),
+        F.struct(F.col("next_batch_id").alias("batch_id"), F.lit(None).cast("long").alias("new"), F.col("cnt").alias("old")),
+    )
+    words = (
+        rows.where("cnt IS NOT NULL")
+        .join(deliveries, ["chunk_id", "batch_id"])
+        .select("chunk_id", "word", F.inline(sides))
+        .groupBy("chunk_id", "batch_id", "word")
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    )
+    changes = words.groupBy("chunk_id", "batch_id").agg(
+        F.count_if(F.col("old").isNull()).alias("n_added"),
+        F.count_if(F.col("new").isNull()).alias("n_removed"),
+        F.count_if(F.col("new") != F.col("old")).alias("n_changed"),
+        F.sum(F.coalesce("new", F.lit(0)) - F.coalesce("old", F.lit(0))).alias("cnt_delta"),
+    )
+    none = F.lit(0).cast("long")
+    return (
+        deliveries.where("prev_batch_id IS NOT NULL")
+        .join(changes, ["chunk_id", "batch_id"], "left")
+        .select(
+            "chunk_id",
+            "batch_id",
+            "prev_batch_id",
+            *(F.coalesce(c, none).alias(c) for c in ("n_added", "n_removed", "n_changed", "cnt_delta")),
+        )
+    )

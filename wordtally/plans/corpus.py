@@ -10,9 +10,13 @@ behind (sinks, jobs) write them into fresh folders under the session's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import text_lines, tokenize
 from wordtally.operators import shards as shard_ops
 from wordtally.operators.counting import count_words, word_counts
 from wordtally.operators.lines import emit_pairs as emit_pairs_op
@@ -20,17 +24,14 @@ from wordtally.operators.lines import split_lines as split_lines_op
 from wordtally.operators.lines import text_words
 from wordtally.operators.lines import tokenize_lines as tokenize_lines_op
 from wordtally.operators.position import with_position
-from wordtally.operators.sinks import write_counts
-from wordtally.operators.sketches import distinct_estimate, heavy_hitters
+from wordtally.operators.sinks import read_counts, write_counts
+from wordtally.operators.sketches import distinct_estimate, frequent_words
 from wordtally.plans import jobs
 from wordtally.session import fresh_dir
-from wordtally.sources.tables import corpus_files, corpus_lines
+from wordtally.sources.tables import corpus_files, corpus_lines, read_table, table_path
 
 # Shard count used by the shard reports unless a caller passes another.
 DEFAULT_SHARDS = 4
-# corpus_files is broadcast to line-level joins only up to this many rows
-# (file_id and source: well under 100 bytes a row).
-BROADCAST_FILE_ROWS = 2_000_000
 # Length of the top-word lists.
 TOP_K = 100
 
@@ -40,28 +41,16 @@ def utc_date(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def files_are_small(spark: SparkSession, folder: str) -> bool:
-    """Whether ``corpus_files`` may be broadcast: its row count (from Parquet
-    metadata) is at most :data:`BROADCAST_FILE_ROWS`."""
-    return corpus_files(spark, folder, "file_id").count() <= BROADCAST_FILE_ROWS
-
-
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, word, cnt)``: counts per source, null source for unlisted files.
 
-    When ``corpus_files`` is small it is broadcast and joined line by line,
-    before any token row exists. Beyond that size the text is first
-    counted per ``(file_id, word)`` and only those partial counts are
-    joined, so no second shuffle of the text is needed; adaptive execution
-    splits the partition of a hot file if the join is skewed.
+    The text is counted per ``(file_id, word)`` first and only those partial
+    counts are joined to the file list, so the text itself is never part of
+    a join.
     """
-    files = corpus_files(spark, folder, "file_id", "source")
-    if files_are_small(spark, folder):
-        lines = corpus_lines(spark, folder, "file_id", "line")
-        return word_counts(lines.join(F.broadcast(files), "file_id", "left"), by=("source",))
     by_file = word_counts(corpus_lines(spark, folder, "file_id", "line"), by=("file_id",))
     return (
-        by_file.join(files, "file_id", "left")
+        by_file.join(corpus_files(spark, folder, "file_id", "source"), "file_id", "left")
         .groupBy("source", "word")
         .agg(F.sum("cnt").cast("long").alias("cnt"))
     )
@@ -100,8 +89,11 @@ def word_count_parallel(
 ) -> DataFrame:
     """``(word, cnt, shard)`` from a count run with M map tasks and R shard files."""
     m, r = jobs.check_task_counts(maps, reduces)
-    lines = corpus_lines(spark, folder, "line", partitions=m)
-    run = jobs.run_word_count_parallel(lines, fresh_dir(spark, "word_count_parallel"), m, r)
+    sized = jobs.session_with_splits(spark, table_path(folder, "corpus_lines"), m)
+    lines = corpus_lines(sized, folder, "line")
+    run = jobs.run_word_count_parallel(
+        lines, fresh_dir(spark, "word_count_parallel"), m, r, spread=False, input_shuffles=1
+    )
     return run.counts
 
 
@@ -151,18 +143,36 @@ def partial_counts(spark: SparkSession, folder: str) -> DataFrame:
     return source_counts(spark, folder)
 
 
+def word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """``(first_word, second_word, cnt)``: how often a word directly follows another within a line."""
+    lines = corpus_lines(spark, folder, "line").select(F.explode(text_lines("line")).alias("line"))
+    words = lines.select(tokenize("line").alias("words")).where(F.size("words") > 1)
+    following = F.arrays_zip(
+        F.slice("words", F.lit(1), F.size("words") - 1).alias("first_word"),
+        F.slice("words", F.lit(2), F.size("words") - 1).alias("second_word"),
+    )
+    return words.select(F.inline(following)).groupBy("first_word", "second_word").agg(F.count("*").alias("cnt"))
+
+
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, word, cnt)``: counts per corpus file, listed or not."""
     return word_counts(corpus_lines(spark, folder, "file_id", "line"), by=("file_id",))
 
 
-def word_count_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def word_count_by_day(
+    spark: SparkSession, folder: str, out: str | None = None, days: list[date] | None = None
+) -> DataFrame:
     """``(day, word, cnt)`` per UTC day of ``event_time``, stored one partition per day.
 
-    Writing uses dynamic partition overwrite, so recounting some days into
-    the same table replaces only those days' partitions.
+    Writing uses dynamic partition overwrite, so recounting some ``days`` into
+    the same table reads only their lines and replaces only their partitions.
     """
     lines = corpus_lines(spark, folder, "line", "event_time")
+    if days is not None:
+        starts = [(d - date(1970, 1, 1)).days * 86_400_000_000 for d in days]
+        moments = [(F.timestamp_micros(F.lit(s)), F.timestamp_micros(F.lit(s + 86_400_000_000))) for s in starts]
+        within = [(F.col("event_time") >= a) & (F.col("event_time") < b) for a, b in moments]
+        lines = lines.where(reduce(Column.__or__, within, F.lit(False)))
     counts = word_counts(lines.withColumn("day", utc_date("event_time")), by=("day",))
     target = out or fresh_dir(spark, "word_count_by_day")
     # Range partitioning on (day, word): each task writes one or two day
@@ -174,7 +184,7 @@ def word_count_by_day(spark: SparkSession, folder: str, out: str | None = None)
         .partitionBy("day")
         .parquet(target)
     )
-    return spark.read.parquet(target).select("day", "word", "cnt")
+    return spark.read.schema(counts.schema).parquet(target).select("day", "word", "cnt")
 
 
 # --- reports --------------------------------------------------------------
@@ -187,8 +197,6 @@ def record_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted by one keyed aggregate. The null key's count is the number of
     lines (tokens are never null), the other keys are the distinct words.
     """
-    from wordtally.functions.text import text_lines, tokenize
-
     lines = corpus_lines(spark, folder, "line").select(F.explode(text_lines("line")).alias("l"))
     marked = lines.select(
         F.explode(F.concat(tokenize("l"), F.array(F.lit(None).cast("string")))).alias("word")
@@ -251,8 +259,10 @@ def assign_shards(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS
 
 
 def sort_shards(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """``(shard, pos, word, cnt)``: rank of each word within its shard's file order."""
-    return shard_ops.sort_shards(corpus_counts(spark, folder), shards)
+    """``(shard, pos, word, cnt)``: place of each word in the file written for its shard."""
+    out = fresh_dir(spark, "sort_shards")
+    write_counts(corpus_counts(spark, folder), out, shards=shards)
+    return shard_ops.sort_shards(read_counts(spark, out), shards)
 
 
 def shard_load(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -281,21 +291,9 @@ def top_words(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "cnt")
 
 
-def approx_top_words(
-    spark: SparkSession, folder: str, k: int = TOP_K, error: float = 0.001
-) -> DataFrame:
-    """``(word, est_cnt)`` for about the k most frequent words, in one pass.
-
-    A Misra-Gries summary with ``ceil(1 / error)`` counters keeps every
-    estimate within ``error * N`` of the true count.
-    """
-    import math
-
-    from wordtally.functions.text import text_lines
-
-    lines = corpus_lines(spark, folder, "line").select(F.explode(text_lines("line")).alias("line"))
-    summary = heavy_hitters(lines, max(k, math.ceil(1 / error)))
-    return summary.orderBy(F.col("est_cnt").desc(), F.col("word").asc()).limit(k)
+def approx_top_words(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """``(word, est_cnt)`` for about the k most frequent words, in one pass."""
+    return frequent_words(text_words(corpus_lines(spark, folder, "line")), k)
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +312,9 @@ def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
     first_day = text_words(lines, keep=("day",)).groupBy("word").agg(F.min("day").alias("day"))
     new_per_day = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
-    days = lines.select("day").distinct()
+    # Redeliveries bring no new day, so the days need no dedupe of the text.
+    arrivals = read_table(spark, folder, "corpus_lines", "ingest_time")
+    days = arrivals.select(utc_date("ingest_time").alias("day")).distinct()
     # One row per day: a small, bounded table for the running sum.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -328,18 +328,15 @@ def ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """Validate delivered lines, write clean and quarantined rows, return both.
 
     Bad rows have a null ``line`` (``null_line``) or a ``file_id`` missing
-    from ``corpus_files`` (``unknown_file``). One write lays out both
-    tables under ``<out>``: ``status=good`` is the clean lines table,
-    partitioned by UTC ingest day, and ``status=quarantine`` holds bad rows
-    with their reason. The write replaces only the partitions it produces
-    (dynamic partition overwrite), so running again on the same input
-    changes nothing. Rows are range-partitioned on ``(status, ingest_day,
-    line_id)`` so a day with a large share of lines is written by many tasks.
+    from ``corpus_files`` (``unknown_file``). The table under ``out`` has one
+    partition per UTC ingest day with both kinds, told apart by ``status``
+    (``good`` or ``quarantine``). A run replaces the days it covers whole, so
+    a line that changes from bad to good after its file was listed never
+    appears twice. Days are spread over several tasks by a hash of the line
+    id, so a day with a large share of lines is written by many.
     """
     lines = corpus_lines(spark, folder, "file_id", "line", "event_time", "ingest_time")
     files = corpus_files(spark, folder, "file_id", "source").withColumn("_listed", F.lit(True))
-    if files_are_small(spark, folder):
-        files = F.broadcast(files)
     reason = (
         F.when(F.col("line").isNull(), "null_line")
         .when(F.col("_listed").isNull(), "unknown_file")
@@ -356,12 +353,14 @@ def ingest_lines(spark: SparkSession, folder: str, out: str | None = None) -> Da
         utc_date("ingest_time").alias("ingest_day"),
     )
     target = out or fresh_dir(spark, "ingest_lines")
+    tasks_a_day = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
     (
-        checked.repartitionByRange("status", "ingest_day", "line_id")
+        checked.repartition("ingest_day", F.pmod(F.xxhash64("line_id"), F.lit(tasks_a_day)))
+        .sortWithinPartitions("ingest_day", "status")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "ingest_day")
+        .partitionBy("ingest_day")
         .parquet(target)
     )
     cols = ["line_id", "file_id", "source", "line", "event_time", "ingest_time", "reason"]
-    return spark.read.parquet(target).select(*cols)
+    return spark.read.schema(checked.schema).parquet(target).select(*cols)

@@ -135,3 +135,8 @@ SELECT s.line_id, s.file_id, f.source, s.line, s.event_time, s.ingest_time,
             WHEN f.file_id IS NULL THEN 'unknown_file' END AS reason
 FROM src s LEFT JOIN corpus_files f ON s.file_id = f.file_id
 """
+
+WORD_PAIRS_SQL = CORPUS_PREFIX + (
+    "SELECT a.word AS first_word, b.word AS second_word, count(*) AS cnt FROM tokens a JOIN tokens b "
+    "ON a.line_id = b.line_id AND a.line_no = b.line_no AND b.pos = a.pos + 1 GROUP BY ALL"
+)

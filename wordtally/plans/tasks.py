@@ -169,3 +169,29 @@ def late_task_reports(spark: SparkSession, folder: str, late_after_micros: int =
         .where(delay_us > F.lit(late_after_micros))
         .select("attempt_id", "run_id", F.expr("(unix_micros(reported_time) - unix_micros(finish_time)) div 1000").alias("delay_ms"))
     )
+
+
+def hot_word_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, how much more the largest reduce task read than the median one.
+
+    A large ``skew`` hints at a hot word sent whole to one reducer. Only
+    successful reduce attempts with known input count; a task tried several
+    times counts with its largest input.
+    """
+    tasks = (
+        task_attempts(spark, folder, "run_id", "phase", "task_index", "status", "input_records")
+        .where("phase = 'reduce' AND status = 'SUCCEEDED' AND input_records IS NOT NULL")
+        .groupBy("run_id", "task_index")
+        .agg(F.max("input_records").alias("records"))
+    )
+    hottest = F.min(F.struct((-F.col("records")).alias("records"), "task_index"))
+    return (
+        tasks.groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_tasks"),
+            hottest["task_index"].alias("hot_task"),
+            F.max("records").alias("max_records"),
+            F.percentile(F.col("records").cast("double"), F.lit(0.5)).alias("median_records"),
+        )
+        .withColumn("skew", F.expr("max_records / nullif(median_records, 0)"))
+    )

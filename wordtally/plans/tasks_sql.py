@@ -75,3 +75,13 @@ SELECT a.attempt_id, a.run_id, (epoch_us(a.reported_time) - epoch_us(r.finish_ti
 FROM attempts a JOIN runs r ON a.run_id = r.run_id
 WHERE epoch_us(a.reported_time) - epoch_us(r.finish_time) > 3600000000
 """
+
+HOT_WORD_SKEW_SQL = """
+WITH attempts AS (SELECT DISTINCT attempt_id, run_id, phase, task_index, status, input_records FROM task_attempts),
+inputs AS (
+  SELECT run_id, task_index, max(input_records) AS n FROM attempts
+  WHERE phase = 'reduce' AND status = 'SUCCEEDED' AND input_records IS NOT NULL GROUP BY ALL)
+SELECT run_id, count(*) AS n_tasks, first(task_index ORDER BY n DESC, task_index) AS hot_task,
+       max(n) AS max_records, median(n)::DOUBLE AS median_records, max(n) / nullif(median(n), 0)::DOUBLE AS skew
+FROM inputs GROUP BY run_id
+"""

@@ -52,3 +52,9 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes under a path (file or folder), from file-system metadata."""
     fs, p = _fs_and_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

@@ -20,39 +20,25 @@ def read_table(spark: SparkSession, folder: str, name: str, *cols: str) -> DataF
     return df.select(*cols) if cols else df
 
 
-def unique_by_key(df: DataFrame, *key: str, partitions: int | None = None) -> DataFrame:
+def unique_by_key(df: DataFrame, *key: str) -> DataFrame:
     """Keep one row of each group of exact copies that share ``key``.
 
     Rows equal in the key are copies, so a distinct over the selected
     columns keeps one per key. Spark runs it as a partial hash aggregate in
     every map task, then an exchange, then the final aggregate: copies in
     the same task collapse before anything moves, so even a key repeated
-    for a third of all rows sends at most one row per map task. The
-    exchange width follows ``spark.sql.shuffle.partitions``, which adaptive
-    execution coalesces to the data.
-
-    With ``partitions`` the rows are hash-partitioned on the key into
-    exactly that many partitions first (for jobs that need a fixed number
-    of map tasks); the distinct then runs in place.
+    for a third of all rows sends at most one row per map task.
     """
-    if partitions:
-        return df.repartition(partitions, *key).distinct()
     return df.distinct()
 
 
-def corpus_lines(
-    spark: SparkSession, folder: str, *cols: str, partitions: int | None = None
-) -> DataFrame:
-    """``corpus_lines`` with redelivered copies removed (one row per line_id).
-
-    ``partitions`` fixes the number of partitions after the de-duplication,
-    which is then the number of map tasks of whatever follows.
-    """
+def corpus_lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """``corpus_lines`` with redelivered copies removed (one row per line_id)."""
     cols = cols or ("line_id", "file_id", "byte_offset", "line", "event_time", "ingest_time")
     if "line_id" not in cols:
         cols = ("line_id", *cols)
     df = read_table(spark, folder, "corpus_lines", *cols)
-    return unique_by_key(df, "line_id", partitions=partitions)
+    return unique_by_key(df, "line_id")
 
 
 def corpus_files(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
