@@ -5,7 +5,8 @@ are range-partitioned and sorted by document and position, so a line found in
 very many documents spreads over several partitions. Each partition streams
 its sorted rows into one first occurrence per hash, and these few rows are
 merged. Only hashes and positions move; what comes back to a document is a
-bitmap of the lines it loses, 64 lines to a number.
+bitmap of the lines it loses, 64 lines to a number. The hashes are checkpointed,
+so the texts are read once for them.
 
 Everything runs as built-in Spark expressions.
 """
@@ -22,7 +23,11 @@ BLANKS = " \t\n\x0b\f\r"
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: the text without outer blanks, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.btrim(line, F.lit(BLANKS))
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
 
 
 def _lines(text: Column) -> Column:
@@ -42,6 +47,7 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .select("doc_id", "pos", line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
         .select("doc_id", "pos", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
+        .checkpoint()
         .repartitionByRange("h1", "h2", "doc_id", "pos")
         .sortWithinPartitions("h1", "h2", "doc_id", "pos")
     )
