@@ -187,6 +187,12 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
     assert sorted(tuple(x) for x in result.collect()) == expected
 
 
+def test_runtime_model_leaves_out_runs_without_logarithm(spark):
+    rows = [("single", "base", 10, 1, 1, 5), ("single", "base", 0, 1, 1, 5), ("single", "base", 10, 1, 0, 5)]
+    schema = "deploy string, variant string, input_bytes long, launched_maps int, launched_reduces int, elapsed_ms long"
+    assert runs._model_design(spark.createDataFrame(rows, schema)).count() == 1
+
+
 def test_runtime_model_matches_least_squares(spark, data_root):
     folder = f"{data_root}/sf0.1"
     got = {(r.deploy, r.term): r.coef for r in runs.runtime_model(spark, folder).collect()}

@@ -306,6 +306,7 @@ def combiner_reduction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model_design(runs: DataFrame) -> DataFrame:
+    """One row per run; runs with a size, task count or time of 0 have no logarithm and are left out."""
     variant = F.col("variant")
     return runs.select(
         "deploy",
@@ -316,7 +317,7 @@ def _model_design(runs: DataFrame) -> DataFrame:
         variant.isin("base", "combine").cast("double").alias("combiner"),
         (variant == "compress").cast("double").alias("compress"),
         F.ln(F.col("elapsed_ms").cast("double")).alias("y"),
-    )
+    ).dropna()
 
 
 def _normal_equation_solver(terms: list[str]):
