@@ -9,7 +9,7 @@ import pytest
 
 from wordtally.plans import chunks, chunks_sql, corpus, corpus_sql, runs, runs_sql, tasks, tasks_sql
 
-TABLES = ["corpus_lines", "corpus_files", "job_runs", "task_attempts", "run_counters", "chunk_counts"]
+TABLES = ["corpus_lines", "corpus_files", "job_runs", "task_attempts", "run_counters", "chunk_counts", "task_spills", "setting_trials"]
 
 CASES = [
     (corpus.word_count, corpus_sql.WORD_TOTALS_SQL),
@@ -56,6 +56,11 @@ CASES = [
     (corpus.word_pairs, corpus_sql.WORD_PAIRS_SQL),
     (tasks.hot_word_skew, tasks_sql.HOT_WORD_SKEW_SQL),
     (chunks.delivery_changes, chunks_sql.DELIVERY_CHANGES_SQL),
+    (tasks.run_time_breakdown, tasks_sql.RUN_TIME_BREAKDOWN_SQL),
+    (tasks.combiner_io_savings, tasks_sql.COMBINER_IO_SAVINGS_SQL),
+    (tasks.job_history_audit, tasks_sql.JOB_HISTORY_AUDIT_SQL),
+    (runs.factor_effects, runs_sql.FACTOR_EFFECTS_SQL),
+    (corpus.source_keywords, corpus_sql.SOURCE_KEYWORDS_SQL),
     (chunks.upsert_chunk_counts, chunks_sql.UPSERT_CHUNK_COUNTS_SQL),
 ]
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import collections
 import re
+import unicodedata
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import byte_hash, shard_of, text_lines, tokenize
+from wordtally.plans import corpus
 
 
 def model_tokens(line: str) -> list[str]:
@@ -120,3 +124,17 @@ def test_byte_hash_matches_model(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     for r in df.select("w", byte_hash("w").alias("h")).collect():
         assert r.h == model_hash(r.w)
+
+
+def test_word_forms_match_python(spark, odd):
+    def base(word):
+        lower = unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).lower())
+        return regex.sub(r"\A[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+\Z", "", lower) or lower
+
+    groups = collections.defaultdict(list)
+    for r in corpus.corpus_counts(spark, odd).collect():
+        groups[base(r.word)].append((-r.cnt, r.word.encode()))
+    expected = {b: (len(g), -sum(n for n, _ in g), min(g)[1].decode()) for b, g in groups.items()}
+    got = {r.base: (r.n_forms, r.cnt, r.top_form) for r in corpus.word_forms(spark, odd).collect()}
+    assert got == expected
+    assert len(got) < sum(n for n, *_ in got.values())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from wordtally.plans import corpus
+from wordtally.plans import corpus, tasks
 
 
 def listing(root: str) -> set[str]:
@@ -58,3 +58,11 @@ def test_empty_corpus_gives_empty_tables(spark, odd, tmp_path):
         spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     assert corpus.ingest_lines(spark, folder).count() == 0
     assert corpus.word_count_by_day(spark, folder).count() == 0
+
+
+def test_audit_keeps_the_sound_runs(spark, sf001, tmp_path):
+    out = str(tmp_path / "sound")
+    flawed = {r.run_id for r in tasks.job_history_audit(spark, sf001, out).collect()}
+    sound = [r.run_id for r in spark.read.parquet(out).collect()]
+    every = {r.run_id for r in spark.read.parquet(f"{sf001}/job_runs.parquet").select("run_id").collect()}
+    assert sound and len(sound) == len(set(sound)) and set(sound) == every - flawed

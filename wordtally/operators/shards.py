@@ -85,8 +85,8 @@ def range_shard_bounds(counts: DataFrame, shards: int) -> DataFrame:
     at least R words; with fewer words there is one range per word.
     """
     _check_shards(shards)
-    r = ranked(counts.select("word", "cnt"), ["word"], weight="cnt")
-    # Totals from the ranked rows, which read the checkpointed vocabulary.
+    # Ranks are used three times: for totals, cuts and ranges.
+    r = ranked(counts.select("word", "cnt"), ["word"], weight="cnt").checkpoint()
     totals = r.agg(F.count(F.lit(1)).alias("w"), F.sum("cnt").alias("n")).first()
     n_words, n_tokens = int(totals["w"]), int(totals["n"] or 0)
     parts = min(shards, n_words)
@@ -98,20 +98,13 @@ def range_shard_bounds(counts: DataFrame, shards: int) -> DataFrame:
             F.lit(0).cast("long").alias("n_words"),
             F.lit(0).cast("long").alias("n_tokens"),
         ).limit(0)
-    # One row with the R - 1 candidate starts: small and bounded by R.
-    starts_row = r.agg(
-        *[
-            F.min(F.when(F.col("weight_before") * parts >= F.lit(k * n_tokens), F.col("pos"))).alias(
-                f"s{k}"
-            )
-            for k in range(1, parts)
-        ]
-    ).first() if parts > 1 else None
-    starts = [starts_row[f"s{k}"] for k in range(1, parts)] if starts_row else []
-    cuts = range_cut_positions(n_words, starts, parts)
-    shard = sum((F.col("pos") >= F.lit(c)).cast("int") for c in cuts) if cuts else F.lit(0)
+    # How many multiples of N / R lie before each word; R rows at most.
+    passed = F.expr(f"weight_before * {parts} div {n_tokens}")
+    first_at = {p.passed: p.pos for p in r.groupBy(passed.alias("passed")).agg(F.min("pos").alias("pos")).collect()}
+    starts = [min((pos for passed, pos in first_at.items() if passed >= k), default=None) for k in range(1, parts)]
+    cuts = F.lit(range_cut_positions(n_words, starts, parts)).cast("array<bigint>")
     return (
-        r.withColumn("shard", shard.cast("int") if cuts else shard)
+        r.withColumn("shard", F.size(F.filter(cuts, lambda c: c <= F.col("pos"))))
         .groupBy("shard")
         .agg(
             F.min("word").alias("first_word"),

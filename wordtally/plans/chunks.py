@@ -16,8 +16,8 @@ from wordtally.session import fresh_dir
 from wordtally.sources import fs
 from wordtally.sources.tables import chunk_counts
 
-# Target tables are bucketed by chunk so one delivery rewrites few files.
-DEFAULT_BUCKETS = 64
+BUCKET_BYTES = 64_000_000
+"""Target tables are bucketed by chunk so one delivery rewrites few files; a new table's buckets are about this large."""
 
 
 def sum_chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _bucket(chunk: F.Column, buckets: int) -> F.Column:
 
 
 def upsert_deliveries(
-    spark: SparkSession, table: str, deliveries: DataFrame, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, table: str, deliveries: DataFrame, buckets: int | None = None
 ) -> DataFrame:
     """Merge deliveries into the keyed table at ``table``; return the table.
 
@@ -64,8 +64,8 @@ def upsert_deliveries(
     nothing. Each chunk also has one row without a word that names its newest
     delivery, so a delivery without usable counts still replaces the older
     one. Only buckets touched by the deliveries are rewritten, by dynamic
-    partition overwrite. ``buckets`` counts for a new table only; an existing
-    one keeps the number it was made with.
+    partition overwrite. A new table gets ``buckets`` of them, by default as
+    many as its size calls for, and keeps that number.
     """
     rows = deliveries.select("chunk_id", "word", "cnt", "batch_id")
     marks = rows.select("chunk_id", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("cnt"), "batch_id")
@@ -76,16 +76,16 @@ def upsert_deliveries(
         buckets = stored.select("buckets").first()["buckets"]
         touched = rows.select(_bucket(F.col("chunk_id"), buckets).alias("bucket")).distinct()
         rows = stored.join(touched, "bucket", "left_semi").select(*rows.columns).unionByName(rows)
-    merged = latest_deliveries(rows).withColumns(
-        {"buckets": F.lit(buckets), "bucket": _bucket(F.col("chunk_id"), buckets)}
-    )
     # The new contents are staged first: a table cannot be overwritten
     # while the same job still reads it.
-    staged = fresh_dir(spark, "upsert_stage")
+    staged, merged = fresh_dir(spark, "upsert_stage"), latest_deliveries(rows)
     merged.write.parquet(staged)
+    buckets = buckets or 1 + fs.size_bytes(spark, staged) // BUCKET_BYTES
+    merged = spark.read.schema(merged.schema).parquet(staged).withColumns(
+        {"buckets": F.lit(buckets), "bucket": _bucket(F.col("chunk_id"), buckets)}
+    )
     (
-        spark.read.schema(merged.schema).parquet(staged)
-        .repartitionByRange("bucket", "chunk_id", "word")
+        merged.repartitionByRange("bucket", "chunk_id", "word")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -99,23 +99,14 @@ def upsert_deliveries(
 
 
 def upsert_chunk_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Apply all deliveries of ``chunk_counts`` to a keyed table, month by month.
+    """Apply the deliveries of ``chunk_counts`` to a keyed table.
 
-    Deliveries are applied in order of their write month, each month's
-    batches in one merge, which gives the same table as applying them batch
-    by batch, since the newest batch of a chunk always wins.
+    All of them go into one merge, which reads them once. The table is the
+    same as if they were applied batch by batch, since the newest delivery of
+    a chunk always wins.
     """
-    rows = chunk_counts(spark, folder, "chunk_id", "batch_id", "word", "cnt", "written_time")
-    target = table or fresh_dir(spark, "chunk_table")
-    month = F.date_trunc("month", F.col("written_time"))
-    # One row per month with deliveries: a short list.
-    months = [r["m"] for r in rows.select(month.alias("m")).distinct().orderBy("m").collect()]
-    result = None
-    for m in months:
-        result = upsert_deliveries(spark, target, rows.where(month == F.lit(m)))
-    if result is None:
-        return spark.createDataFrame([], "chunk_id string, word string, cnt bigint, batch_id bigint")
-    return result
+    rows = chunk_counts(spark, folder, "chunk_id", "batch_id", "word", "cnt")
+    return upsert_deliveries(spark, table or fresh_dir(spark, "chunk_table"), rows)
 
 
 def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtally.functions.forms import word_base
 from wordtally.functions.text import text_lines, tokenize
 from wordtally.operators import shards as shard_ops
 from wordtally.operators.counting import count_words, word_counts
@@ -253,6 +254,45 @@ def hot_word_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """``(base, n_forms, cnt, top_form)``: words that differ only in case, outer punctuation or Unicode form."""
+    forms = corpus_counts(spark, folder).withColumn("base", word_base("word"))
+    most = F.min(F.struct((-F.col("cnt")).alias("cnt"), "word"))
+    return forms.groupBy("base").agg(
+        F.count("*").alias("n_forms"), F.sum("cnt").alias("cnt"), most["word"].alias("top_form")
+    )
+
+
+def source_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """``(source, rank, word, cnt, score)``: the words that most set a source apart from all others.
+
+    The score is the log-likelihood ratio of a word's counts inside and
+    outside the source; only words more frequent inside take part.
+    """
+    counts = source_counts(spark, folder)
+    # A word has one row per source at most.
+    everywhere = F.sum("cnt").over(Window.partitionBy("word"))
+    totals = counts.groupBy(F.col("source").alias("_source")).agg(F.sum("cnt").alias("n"))
+    totals = totals.withColumn("m", F.sum("n").over(Window.partitionBy()) - F.col("n"))
+    inside, outside = F.col("cnt"), F.col("b")
+    p = (inside + outside) / (F.col("n") + F.col("m"))
+    score = 2 * (
+        inside * F.ln(inside / (F.col("n") * p))
+        + F.when(outside > 0, outside * F.ln(outside / (F.col("m") * p))).otherwise(0.0)
+    )
+    wide = "decimal(19,0)"
+    best = Window.partitionBy("source").orderBy(F.desc("score"), "word")
+    return (
+        counts.withColumn("b", everywhere - inside)
+        .join(totals, F.col("source").eqNullSafe(F.col("_source")))
+        .where(inside.cast(wide) * F.col("m").cast(wide) > outside.cast(wide) * F.col("n").cast(wide))
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("source", "rank", "word", "cnt", "score")
+    )
+
+
 def assign_shards(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """``(word, cnt, shard)`` by the byte hash."""
     return shard_ops.assign_shards(corpus_counts(spark, folder), shards)

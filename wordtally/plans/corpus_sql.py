@@ -140,3 +140,18 @@ WORD_PAIRS_SQL = CORPUS_PREFIX + (
     "SELECT a.word AS first_word, b.word AS second_word, count(*) AS cnt FROM tokens a JOIN tokens b "
     "ON a.line_id = b.line_id AND a.line_no = b.line_no AND b.pos = a.pos + 1 GROUP BY ALL"
 )
+
+SOURCE_KEYWORDS_SQL = CORPUS_PREFIX + """
+, sums AS (SELECT source, sum(cnt) AS n FROM partials GROUP BY source),
+ab AS (
+  SELECT p.source, p.word, p.cnt, p.cnt::DOUBLE AS a, (c.cnt - p.cnt)::DOUBLE AS b, s.n::DOUBLE AS n,
+         ((SELECT sum(n) FROM sums) - s.n)::DOUBLE AS m
+  FROM partials p JOIN counts c ON p.word = c.word JOIN sums s ON p.source IS NOT DISTINCT FROM s.source),
+scored AS (
+  SELECT source, word, cnt,
+         2 * (a * ln(a / (n * ((a + b) / (n + m))))
+              + CASE WHEN b > 0 THEN b * ln(b / (m * ((a + b) / (n + m)))) ELSE 0 END) AS score
+  FROM ab WHERE a * m > b * n)
+SELECT source, (row_number() OVER (PARTITION BY source ORDER BY score DESC, word))::INTEGER AS rank, word, cnt, score
+FROM scored QUALIFY rank <= 20
+"""

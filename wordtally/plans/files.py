@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordtally.operators.counting import word_counts
 from wordtally.operators.sinks import read_counts, write_counts
 from wordtally.session import fresh_dir
-from wordtally.sources.files import compression_stats, file_lines, file_report
+from wordtally.sources.files import compression_stats, left_out, scan_files, scanned_lines
 from wordtally.sources.tables import read_table
 
 
@@ -22,17 +22,24 @@ def raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_files", "blob_id", "path", "content")
 
 
+def _scanned(spark: SparkSession, folder: str) -> DataFrame:
+    """The files with their text and status, decompressed once and stored."""
+    stored = fresh_dir(spark, "scanned_files")
+    scan_files(raw_files(spark, folder), keep=("blob_id",)).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
 def scan_lines(spark: SparkSession, folder: str, report_out: str | None = None) -> DataFrame:
     """``(blob_id, path, line_no, line)`` for every line of every readable, visible file.
 
     Skipped (hidden) and unreadable (incomplete stream) files are written
     with their reason to ``report_out``.
     """
-    files = raw_files(spark, folder)
-    file_report(files, keep=("blob_id",)).write.mode("errorifexists").parquet(
+    files = _scanned(spark, folder)
+    left_out(files, keep=("blob_id",)).write.mode("errorifexists").parquet(
         report_out or fresh_dir(spark, "scan_report")
     )
-    return file_lines(files, keep=("blob_id",)).select("blob_id", "path", "line_no", "line")
+    return scanned_lines(files, keep=("blob_id",))
 
 
 def word_count_from_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -40,15 +47,15 @@ def word_count_from_files(spark: SparkSession, folder: str, out: str | None = No
 
     The unreadable files are listed with their paths in ``<out>/../unreadable``.
     """
-    files = raw_files(spark, folder)
+    files = _scanned(spark, folder)
     base = out or fresh_dir(spark, "word_count_from_files")
     (
-        file_report(files)
+        left_out(files)
         .where(F.col("reason") == "incomplete")
         .write.mode("errorifexists")
         .parquet(f"{base}/unreadable")
     )
-    write_counts(word_counts(file_lines(files), "line", multiline=False), f"{base}/counts")
+    write_counts(word_counts(scanned_lines(files), "line", multiline=False), f"{base}/counts")
     return read_counts(spark, f"{base}/counts")
 
 

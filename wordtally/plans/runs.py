@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.session import fresh_dir
-from wordtally.sources.tables import job_runs, run_counters
+from wordtally.sources.tables import job_runs, run_counters, setting_trials
 
 # The study's benchmark input; comparisons use only runs over it.
 BENCH_INPUT = "input/bulk.train"
@@ -371,3 +371,42 @@ def runtime_model(spark: SparkSession, folder: str) -> DataFrame:
     return normal.groupBy("deploy").applyInPandas(
         _normal_equation_solver(list(MODEL_TERMS)), schema="deploy string, term string, coef double"
     )
+
+
+def factor_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """``(deploy, factor, level, n_pairs, time_ratio, shuffle_ratio)``: what each setting does by itself.
+
+    Successful trials are averaged per combination of settings. A level of a
+    factor (a combiner, or a codec for shuffle or output) is compared with
+    the same combination without it. The ratios are geometric means over
+    these pairs; combinations without a partner are left out.
+    """
+    trials = setting_trials(spark, folder).dropna().where("status = 'SUCCEEDED' AND elapsed_ms > 0 AND shuffle_bytes > 0")
+    same = ["deploy", "input_path", "maps", "reduces"]
+    factors = {"combiner": "false", "shuffle_codec": "none", "output_codec": "none"}
+    cells = trials.groupBy(*same, *factors).agg(F.avg("elapsed_ms").alias("time"), F.avg("shuffle_bytes").alias("shuffle"))
+    sides = F.array(
+        *(
+            F.struct(
+                F.lit(factor).alias("factor"),
+                F.col(factor).cast("string").alias("level"),
+                (F.col(factor).cast("string") == off).alias("off"),
+                F.struct(*(F.col(f).cast("string") for f in factors if f != factor)).cast("struct<a:string,b:string>").alias("others"),
+            )
+            for factor, off in factors.items()
+        )
+    )
+    # A comparison holds one row per level of its factor.
+    comparison = Window.partitionBy(*same, "factor", "others")
+    pairs = cells.select(*same, "time", "shuffle", F.inline(sides))
+    for value in ("time", "shuffle"):
+        pairs = pairs.withColumn(f"{value}_off", F.max(F.when(F.col("off"), F.col(value))).over(comparison))
+    return (
+        pairs.where("NOT off AND time_off IS NOT NULL")
+        .groupBy("deploy", "factor", "level")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.exp(F.avg(F.ln(F.col("time") / F.col("time_off")))).alias("time_ratio"),
+            F.exp(F.avg(F.ln(F.col("shuffle") / F.col("shuffle_off")))).alias("shuffle_ratio"),
+        )
+    )

@@ -126,3 +126,27 @@ COMBINER_REDUCTION_SQL = RUNS_PREFIX + r"""
 SELECT run_id, combine_in, combine_out, 1 - combine_out / combine_in AS reduction
 FROM per_run WHERE combine_in > 0 AND combine_out IS NOT NULL
 """
+
+FACTOR_EFFECTS_SQL = """
+WITH cells AS (
+  SELECT deploy, input_path, maps, reduces, combiner, shuffle_codec, output_codec,
+         avg(elapsed_ms) AS t, avg(shuffle_bytes) AS s
+  FROM (SELECT DISTINCT * FROM setting_trials)
+  WHERE status = 'SUCCEEDED' AND elapsed_ms > 0 AND shuffle_bytes > 0 AND shuffle_codec IS NOT NULL
+    AND output_codec IS NOT NULL AND output_bytes IS NOT NULL
+  GROUP BY ALL),
+pairs AS (
+  SELECT a.deploy, 'combiner' AS factor, 'true' AS level, a.t / b.t AS t, a.s / b.s AS s
+  FROM cells a JOIN cells b USING (deploy, input_path, maps, reduces, shuffle_codec, output_codec)
+  WHERE a.combiner AND NOT b.combiner
+  UNION ALL
+  SELECT a.deploy, 'shuffle_codec', a.shuffle_codec, a.t / b.t, a.s / b.s
+  FROM cells a JOIN cells b USING (deploy, input_path, maps, reduces, combiner, output_codec)
+  WHERE a.shuffle_codec <> 'none' AND b.shuffle_codec = 'none'
+  UNION ALL
+  SELECT a.deploy, 'output_codec', a.output_codec, a.t / b.t, a.s / b.s
+  FROM cells a JOIN cells b USING (deploy, input_path, maps, reduces, combiner, shuffle_codec)
+  WHERE a.output_codec <> 'none' AND b.output_codec = 'none')
+SELECT deploy, factor, level, count(*) AS n_pairs, exp(avg(ln(t))) AS time_ratio, exp(avg(ln(s))) AS shuffle_ratio
+FROM pairs GROUP BY deploy, factor, level
+"""

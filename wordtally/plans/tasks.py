@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wordtally.operators import tasks as task_ops
 from wordtally.operators.ranking import ranked
 from wordtally.plans.runs import counter_value
-from wordtally.sources.tables import job_runs, run_counters, task_attempts
+from wordtally.session import fresh_dir
+from wordtally.sources.tables import job_runs, run_counters, task_attempts, task_spills
 
 HOUR_MICROS = 3_600_000_000
 DAY_MS = 86_400_000
@@ -195,3 +196,125 @@ def hot_word_skew(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("skew", F.expr("max_records / nullif(median_records, 0)"))
     )
+
+
+def run_time_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each successful run's time went: ``(run_id, start_ms, map_ms, handover_ms, reduce_ms, end_ms)``.
+
+    The five parts sum to the run's elapsed time. ``handover_ms`` is negative
+    if reduce tasks started before the last map task ended. Runs without a
+    finished map or reduce task are left out.
+    """
+    attempts = task_attempts(spark, folder, "run_id", "phase", "status", "launch_ms", "finish_ms").where(
+        "status = 'SUCCEEDED' AND finish_ms IS NOT NULL"
+    )
+    spans = attempts.groupBy("run_id").agg(
+        *(
+            pick(F.when(F.col("phase") == phase, F.col(f"{event}_ms"))).alias(f"{phase}_{event}")
+            for phase in ("map", "reduce")
+            for event, pick in (("launch", F.min), ("finish", F.max))
+        )
+    )
+    runs = job_runs(spark, folder, "status", "submit_time", "finish_time").where("status = 'SUCCEEDED'")
+    return (
+        runs.join(spans, "run_id")
+        .where("map_launch IS NOT NULL AND reduce_launch IS NOT NULL")
+        .select(
+            "run_id",
+            (F.col("map_launch") - F.unix_millis("submit_time")).alias("start_ms"),
+            (F.col("map_finish") - F.col("map_launch")).alias("map_ms"),
+            (F.col("reduce_launch") - F.col("map_finish")).alias("handover_ms"),
+            (F.col("reduce_finish") - F.col("reduce_launch")).alias("reduce_ms"),
+            (F.unix_millis("finish_time") - F.col("reduce_finish")).alias("end_ms"),
+        )
+    )
+
+
+def combiner_io_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spilled and shuffled bytes per byte of input, with and without a combiner, per deployment.
+
+    Runs that compress their shuffle are left out. Shuffled bytes are those
+    the reduce tasks received; nulls and missing reports add nothing.
+    """
+    runs = job_runs(spark, folder, "deploy", "variant", "status", "input_bytes").where(
+        "status = 'SUCCEEDED' AND variant IN ('base', 'combine', 'number')"
+    )
+    attempts = task_attempts(spark, folder, "run_id", "phase", "status", "shuffle_bytes").where("status = 'SUCCEEDED'")
+    moved = (
+        attempts.join(task_spills(spark, folder, "spilled_bytes"), "attempt_id", "left")
+        .groupBy("run_id")
+        .agg(
+            F.sum("spilled_bytes").alias("spilled"),
+            F.sum(F.when(F.col("phase") == "reduce", F.col("shuffle_bytes"))).alias("shuffled"),
+        )
+    )
+    none = F.lit(0).cast("long")
+    return (
+        runs.join(moved, "run_id", "left")
+        .groupBy("deploy", (F.col("variant") != "number").alias("combiner"))
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.sum("input_bytes").alias("input_bytes"),
+            F.coalesce(F.sum("spilled"), none).alias("spilled_bytes"),
+            F.coalesce(F.sum("shuffled"), none).alias("shuffle_bytes"),
+        )
+        .withColumn("spill_per_byte", F.expr("spilled_bytes / nullif(input_bytes, 0)"))
+        .withColumn("shuffle_per_byte", F.expr("shuffle_bytes / nullif(input_bytes, 0)"))
+    )
+
+
+def job_history_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``(run_id, issue, n)``: what is missing or contradictory in the job history.
+
+    ``unknown_run``: task reports or counters of a run that isn't listed;
+    ``missing_task``: tasks of a successful run without a successful attempt;
+    ``missing_counters``: a run that started but has no counters;
+    ``launch_mismatch``: task numbers that differ between run and counters.
+    Runs without any issue are written to ``out``, for comparisons to use.
+    """
+    runs = job_runs(spark, folder)
+    attempts = task_attempts(spark, folder, "run_id", "phase", "task_index", "status")
+    counters = run_counters(spark, folder).distinct()
+    launched = F.when(F.col("phase") == "map", F.col("launched_maps")).otherwise(F.col("launched_reduces"))
+    done = (
+        attempts.where("status = 'SUCCEEDED'")
+        .select("run_id", "phase", "task_index")
+        .distinct()
+        .join(runs.select("run_id", "launched_maps", "launched_reduces"), "run_id")
+        .where((F.col("task_index") >= 0) & (F.col("task_index") < launched))
+        .groupBy("run_id")
+        .agg(F.count("*").alias("done"))
+    )
+    reported = attempts.groupBy("run_id").agg(F.count("*").alias("n_attempts"))
+    counted = counters.groupBy("run_id").agg(
+        F.count("*").alias("n_counters"),
+        counter_value("JobCounter", "TOTAL_LAUNCHED_MAPS").alias("counted_maps"),
+        counter_value("JobCounter", "TOTAL_LAUNCHED_REDUCES").alias("counted_reduces"),
+    )
+    none = F.lit(0).cast("long")
+    known = F.col("status").isNotNull()
+    expected = F.coalesce("launched_maps", none) + F.coalesce("launched_reduces", none)
+    differ = sum(
+        (F.col(f"counted_{kind}").isNotNull() & ~F.col(f"counted_{kind}").eqNullSafe(F.col(f"launched_{kind}"))).cast("long")
+        for kind in ("maps", "reduces")
+    )
+    issues = {
+        "unknown_run": F.when(~known, F.coalesce("n_attempts", none) + F.coalesce("n_counters", none)),
+        "missing_task": F.when(F.col("status") == "SUCCEEDED", expected - F.coalesce("done", none)),
+        "missing_counters": F.when(
+            known & F.col("launched_maps").isNotNull() & F.col("n_counters").isNull(), F.lit(1).cast("long")
+        ),
+        "launch_mismatch": F.when(known, differ),
+    }
+    found = F.array(*(F.struct(F.lit(name).alias("issue"), n.alias("n")) for name, n in issues.items()))
+    audited = (
+        runs.join(reported, "run_id", "full")
+        .join(counted, "run_id", "full")
+        .join(done, "run_id", "left")
+        .withColumn("issues", F.filter(found, lambda issue: issue["n"] > 0))
+    )
+    stored = fresh_dir(spark, "job_history")
+    audited.select(*runs.columns, "issues").write.parquet(stored)
+    audited = spark.read.parquet(stored)
+    audited.where(F.size("issues") == 0).drop("issues").write.parquet(out or fresh_dir(spark, "sound_runs"))
+    return audited.select("run_id", F.inline("issues"))

@@ -85,3 +85,54 @@ SELECT run_id, count(*) AS n_tasks, first(task_index ORDER BY n DESC, task_index
        max(n) AS max_records, median(n)::DOUBLE AS median_records, max(n) / nullif(median(n), 0)::DOUBLE AS skew
 FROM inputs GROUP BY run_id
 """
+
+RUN_TIME_BREAKDOWN_SQL = TASKS_PREFIX + """
+, timed AS (SELECT * FROM ok WHERE finish_ms IS NOT NULL),
+runs AS (
+  SELECT DISTINCT run_id, epoch_us(submit_time) // 1000 AS s, epoch_us(finish_time) // 1000 AS f
+  FROM job_runs WHERE status = 'SUCCEEDED'),
+m AS (SELECT run_id, min(launch_ms) AS a, max(finish_ms) AS b FROM timed WHERE phase = 'map' GROUP BY run_id),
+r AS (SELECT run_id, min(launch_ms) AS a, max(finish_ms) AS b FROM timed WHERE phase = 'reduce' GROUP BY run_id)
+SELECT run_id, m.a - s AS start_ms, m.b - m.a AS map_ms, r.a - m.b AS handover_ms, r.b - r.a AS reduce_ms,
+       f - r.b AS end_ms
+FROM runs JOIN m USING (run_id) JOIN r USING (run_id)
+"""
+
+COMBINER_IO_SAVINGS_SQL = TASKS_PREFIX + """
+, runs AS (
+  SELECT DISTINCT run_id, deploy, variant <> 'number' AS combiner, input_bytes
+  FROM job_runs WHERE status = 'SUCCEEDED' AND variant <> 'compress'),
+io AS (
+  SELECT a.run_id, sum(s.spilled_bytes) AS spilled,
+         sum(a.shuffle_bytes) FILTER (WHERE a.phase = 'reduce') AS shuffled
+  FROM ok a LEFT JOIN (SELECT DISTINCT * FROM task_spills) s USING (attempt_id) GROUP BY a.run_id),
+sums AS (
+  SELECT deploy, combiner, count(*) AS n_runs, sum(input_bytes)::BIGINT AS input_bytes,
+         coalesce(sum(spilled), 0)::BIGINT AS spilled_bytes, coalesce(sum(shuffled), 0)::BIGINT AS shuffle_bytes
+  FROM runs LEFT JOIN io USING (run_id) GROUP BY deploy, combiner)
+SELECT *, spilled_bytes / nullif(input_bytes, 0) AS spill_per_byte, shuffle_bytes / nullif(input_bytes, 0) AS shuffle_per_byte
+FROM sums
+"""
+
+JOB_HISTORY_AUDIT_SQL = TASKS_PREFIX + """
+, runs AS (SELECT DISTINCT * FROM job_runs),
+counters AS (SELECT DISTINCT * FROM run_counters),
+tasks AS (
+  SELECT run_id, 'map' AS phase, unnest(range(coalesce(launched_maps, 0))) AS task_index FROM runs WHERE status = 'SUCCEEDED'
+  UNION ALL
+  SELECT run_id, 'reduce', unnest(range(coalesce(launched_reduces, 0))) FROM runs WHERE status = 'SUCCEEDED')
+SELECT run_id, 'unknown_run' AS issue, count(*) AS n
+FROM (SELECT run_id FROM attempts UNION ALL SELECT run_id FROM counters)
+WHERE run_id NOT IN (SELECT run_id FROM runs) GROUP BY run_id
+UNION ALL
+SELECT run_id, 'missing_task', count(*) FROM tasks ANTI JOIN ok USING (run_id, phase, task_index) GROUP BY run_id
+UNION ALL
+SELECT run_id, 'missing_counters', 1 FROM runs ANTI JOIN counters USING (run_id) WHERE launched_maps IS NOT NULL
+UNION ALL
+SELECT run_id, 'launch_mismatch', count(*)
+FROM runs JOIN counters USING (run_id)
+WHERE counter_group = 'JobCounter'
+  AND (counter_name = 'TOTAL_LAUNCHED_MAPS' AND value IS DISTINCT FROM launched_maps
+       OR counter_name = 'TOTAL_LAUNCHED_REDUCES' AND value IS DISTINCT FROM launched_reduces)
+GROUP BY run_id
+"""

@@ -128,32 +128,49 @@ def decode_text(raw: F.Column) -> F.Column:
     return F.make_valid_utf8(body.cast("string"))
 
 
-def file_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(*keep, path, line_no, line)`` for every readable, visible file of ``files``.
+def scan_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, path, status, text)`` for every file of ``files``.
 
-    ``files`` has ``path`` and ``content`` (stored bytes). Lines end at LF,
-    CR or CRLF; a final line end adds no line and an empty file has none.
+    ``files`` has ``path`` and ``content`` (stored bytes). ``status`` is
+    ``read``, ``hidden`` or ``incomplete``; only read files have a text. Store
+    the result to use both its lines and its report, so that files are
+    decompressed once.
     """
-    visible = files.where(~is_hidden(F.col("path")))
-    readable = inflated(visible).where(F.col("plain").isNotNull())
-    return readable.select(
+    hidden = files.where(is_hidden(F.col("path"))).select(
+        *keep, "path", F.lit("hidden").alias("status"), F.lit(None).cast("string").alias("text")
+    )
+    visible = inflated(files.where(~is_hidden(F.col("path")))).select(
         *keep,
         "path",
-        F.posexplode(text_lines(decode_text(F.col("plain")))).alias("_i", "line"),
-    ).select(*keep, "path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+        F.when(F.col("plain").isNull(), "incomplete").otherwise("read").alias("status"),
+        decode_text(F.col("plain")).alias("text"),
+    )
+    return hidden.unionByName(visible)
+
+
+def scanned_lines(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, path, line_no, line)`` for every line of the files that were read.
+
+    Lines end at LF, CR or CRLF; a final line end adds no line and an empty
+    file has none.
+    """
+    lines = scanned.select(*keep, "path", F.posexplode(text_lines("text")).alias("_i", "line"))
+    return lines.select(*keep, "path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+
+
+def file_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`scanned_lines` of a table of files, for use without a report."""
+    return scanned_lines(scan_files(files, keep), keep)
 
 
 def file_report(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`left_out` of a table of files, for use without their lines."""
+    return left_out(scan_files(files, keep), keep)
+
+
+def left_out(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(*keep, path, reason)`` for files left out: ``hidden`` or ``incomplete``."""
-    hidden = files.where(is_hidden(F.col("path"))).select(
-        *keep, "path", F.lit("hidden").alias("reason")
-    )
-    broken = (
-        inflated(files.where(~is_hidden(F.col("path"))))
-        .where(F.col("plain").isNull())
-        .select(*keep, "path", F.lit("incomplete").alias("reason"))
-    )
-    return hidden.unionByName(broken)
+    return scanned.where("status <> 'read'").select(*keep, "path", F.col("status").alias("reason"))
 
 
 def compression_stats(files: DataFrame) -> DataFrame:

@@ -73,3 +73,13 @@ def run_counters(spark: SparkSession, folder: str) -> DataFrame:
 def chunk_counts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """``chunk_counts`` as stored, repeats included."""
     return read_table(spark, folder, "chunk_counts", *cols)
+
+
+def task_spills(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """``task_spills`` with repeated reports removed (one row per attempt_id)."""
+    return unique_by_key(read_table(spark, folder, "task_spills", "attempt_id", *cols), "attempt_id")
+
+
+def setting_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """``setting_trials`` with repeated rows removed (one row per trial_id)."""
+    return unique_by_key(read_table(spark, folder, "setting_trials"), "trial_id")
