@@ -86,7 +86,8 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
     Letters stay letters and digits stay digits. Addresses have valid parts,
     phone numbers keep their country code, card numbers their first digit
     and their check sum, access keys their prefix, e-mail addresses their
-    top-level domain; names match gender and script.
+    top-level domain; names match gender and script. A name grows by a
+    syllable with every further attempt, so that names never run out.
     """
     kind, value = F.substring_index(name, ":", 1), F.regexp_replace(name, "^[^:]*:", "")
     digest = F.sha2(F.concat_ws("\n", F.lit(key), name, attempt.cast("string")).cast("binary"), 512)
@@ -116,18 +117,17 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
 
     def invented(script: tuple) -> Column:
         consonants, vowels, endings = script
-        syllables = [
-            part
-            for i in range(3)
-            for part in (
+        syllables = F.transform(
+            F.sequence(F.lit(0), attempt + 2),
+            lambda i: F.concat(
                 F.substring(F.lit(consonants), draw(2 * i, len(consonants)) + 1, F.lit(1)),
                 F.substring(F.lit(vowels), draw(2 * i + 1, len(vowels)) + 1, F.lit(1)),
-            )
-        ]
+            ),
+        )
         ending = F.lit(None).cast("string")
         for who, letters in endings.items():
             ending = F.when(kind.startswith(who), letters).otherwise(ending)
-        return F.initcap(F.concat(*syllables, ending))
+        return F.initcap(F.concat(F.array_join(syllables, ""), ending))
 
     return (
         F.when(kind == "email", F.concat(redrawn(F.left(value, F.length(value) - F.length(top)), F.lit(0)), top))
