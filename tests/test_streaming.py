@@ -81,3 +81,15 @@ def test_totals_with_a_redelivery_horizon(spark, tmp_path):
         ).awaitTermination()
     totals = {r.word: r.cnt for r in stream.word_totals(spark, str(tmp_path / "totals")).collect()}
     assert totals == {"a": 3, "b": 2, "": 2, "c": 2, "z": 1, "late": 1, "words": 1, "q": 1}
+
+
+def test_totals_read_few_batches_however_many_there_are(spark, tmp_path):
+    log = stream.BatchLog(str(tmp_path / "totals"), ("word",))
+    for batch in range(23):
+        rows = [("every", batch), (f"only {batch}", 1)]
+        log.write(spark.createDataFrame(rows, "word string, cnt bigint").coalesce(1), batch)
+        # A replayed batch changes nothing.
+        log.write(spark.createDataFrame([("every", -1)], "word string, cnt bigint"), batch)
+    assert len(log.committed_paths(spark)) == 4
+    totals = {r.word: r.cnt for r in stream.word_totals(spark, log.root).collect()}
+    assert totals == {"every": 22} | {f"only {batch}": 1 for batch in range(23)}

@@ -13,7 +13,8 @@ Each micro-batch's output rows are written by ``foreachBatch`` into an
 append-only folder per batch (:class:`BatchLog`). A batch that is replayed
 after a restart finds its committed folder and writes nothing, which makes
 the sink exactly-once. Readers take, per key, the row of the newest batch:
-in update mode that row holds the key's latest value.
+in update mode that row holds the key's latest value. Every tenth batch is
+stored merged with the ones before it, and readers start there.
 
 State size: de-duplication keeps every seen ``line_id`` (a long per line)
 and the totals keep one row per distinct word. On a cluster use the
@@ -27,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wordtally.operators.lines import text_words
 from wordtally.sources import fs
@@ -51,10 +53,17 @@ class BatchLog:
     Batch ``n`` is written to ``root/batch_id=n/attempt=<uuid>``; an attempt
     counts once Spark's committer has written its ``_SUCCESS``. Nothing is
     ever overwritten or deleted.
+
+    Given ``key``, the rows hold the latest value of each key, and every
+    ``MERGE_EVERY``-th batch is written merged with all before it. Readers
+    start at the newest merged batch, so they never open more than
+    ``MERGE_EVERY`` folders, however long the stream has run.
     """
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    MERGE_EVERY = 10
+
+    def __init__(self, root: str, key: tuple[str, ...] = ()):
+        self.root, self.key = root.rstrip("/"), key
 
     def _attempts(self, spark: SparkSession, batch_id: int) -> list[str]:
         folder = f"{self.root}/batch_id={batch_id}"
@@ -68,28 +77,42 @@ class BatchLog:
         spark = df.sparkSession
         if self._attempts(spark, batch_id):
             return  # replay of a committed batch
+        if self._is_merged(batch_id):
+            before = self.read(spark, df.schema)
+            rows = before.unionByName(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            df = _latest(rows, list(self.key), "cnt").select(*df.columns)
         df.write.parquet(f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
+    def _is_merged(self, batch_id: int) -> bool:
+        return bool(self.key) and batch_id % self.MERGE_EVERY == self.MERGE_EVERY - 1
+
     def committed_paths(self, spark: SparkSession) -> list[str]:
-        """One committed attempt folder per batch, in batch order."""
+        """One committed attempt folder per batch, newest first, back to the last merged batch."""
         batches = sorted(
-            int(name.split("=", 1)[1])
-            for name in fs.list_names(spark, self.root)
-            if name.startswith("batch_id=")
+            (
+                int(name.split("=", 1)[1])
+                for name in fs.list_names(spark, self.root)
+                if name.startswith("batch_id=")
+            ),
+            reverse=True,
         )
         paths = []
         for b in batches:
             done = self._attempts(spark, b)
             if done:
                 paths.append(f"{self.root}/batch_id={b}/{done[0]}")
+                if self._is_merged(b):
+                    break
         return paths
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All committed rows with their ``batch_id``."""
+    def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
+        """The committed rows with their ``batch_id``; with a key, at least the latest row of each."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = StructType(list(fields)).add("batch_id", "long")
         paths = self.committed_paths(spark)
         if not paths:
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        return spark.read.option("basePath", self.root).parquet(*paths).drop("attempt")
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).drop("attempt")
 
 
 def _latest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
@@ -114,7 +137,7 @@ def start_word_totals(
     which bounds the state; a copy arriving later than that would count
     again.
     """
-    log = BatchLog(table)
+    log = BatchLog(table, ("word",))
     if redelivery_horizon:
         deduped = (
             lines.select("line_id", "line", "ingest_time")
@@ -135,7 +158,7 @@ def start_word_totals(
 
 def word_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current ``(word, cnt)`` totals from a totals table."""
-    rows = BatchLog(table).read(spark, "word string, cnt bigint")
+    rows = BatchLog(table, ("word",)).read(spark, "word string, cnt bigint")
     return _latest(rows, ["word"], "cnt")
 
 
@@ -163,7 +186,7 @@ def start_windowed_counts(
     (``lateness`` plus ``disorder``, the tolerated disorder of arrival) only
     decides when a window is closed and its state can be dropped.
     """
-    windows_log = BatchLog(f"{out}/windows")
+    windows_log = BatchLog(f"{out}/windows", ("window_start", "word"))
     late_log = BatchLog(f"{out}/late")
     is_late = F.col("event_time") < (F.col("ingest_time") - F.expr(f"INTERVAL {lateness}"))
     # The rule is applied before any watermark, so a late line reaches the
@@ -223,7 +246,7 @@ def _add_intervals(a: str, b: str) -> str:
 
 def windowed_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current ``(window_start, word, cnt)`` from a windowed-counts output."""
-    rows = BatchLog(f"{out}/windows").read(spark, "window_start timestamp, word string, cnt bigint")
+    rows = BatchLog(f"{out}/windows", ("window_start", "word")).read(spark, "window_start timestamp, word string, cnt bigint")
     return _latest(rows, ["window_start", "word"], "cnt").where(F.col("cnt") > 0)
 
 
