@@ -1,10 +1,11 @@
 """Personal data replaced by made-up data of the same kind and form.
 
 Found are e-mail addresses, IPv4 addresses, phone numbers, card and social
-security numbers, access keys, and names after a title. Each gets a surrogate
-from a keyed hash: the same value always becomes the same surrogate, in every
-document and whatever its punctuation or case (coreference), while two values
-never share one (distinctness). The latter is checked over the whole corpus:
+security numbers, access keys, values given to a token, key or password, and
+names after a title. Each gets a surrogate from a keyed hash: the same value
+always becomes the same surrogate, in every document and whatever its
+punctuation or case (coreference), while two values never share one
+(distinctness). The latter is checked over the whole corpus:
 values whose surrogates clash with each other, or with a value that really
 occurs, draw again until none do.
 
@@ -25,6 +26,9 @@ PATTERNS = (
     r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
     r"(?<![\d.-])(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{15}|\d{3}-\d{2}-\d{4})(?!-?\d)",
     r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    r"(?<=[ \"'=:])(?=[A-Za-z_/+=-]{0,40}\d)"
+    r"(?<=(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"[A-Za-z0-9][A-Za-z0-9_/+=-]{15,}+",
     r"(?<!\p{L})(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 )
 ENTITY = "|".join(PATTERNS)
@@ -56,8 +60,9 @@ def entity_values(entity: Column) -> Column:
         F.when(entity.contains("@"), F.array(F.concat(F.lit("email:"), F.lower(entity))))
         .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array(F.concat(F.lit("address:"), entity)))
         .when(entity.startswith("+"), F.array(F.concat(F.lit("phone:"), _digits(entity))))
-        .when(entity.rlike("^[0-9]"), F.array(F.concat(F.lit("number:"), _digits(entity))))
+        .when(entity.rlike("^[0-9 -]+$"), F.array(F.concat(F.lit("number:"), _digits(entity))))
         .when(entity.startswith("AKIA"), F.array(F.concat(F.lit("key:"), entity)))
+        .when(~entity.contains(" "), F.array(F.concat(F.lit("secret:"), entity)))
         .otherwise(
             F.concat(
                 F.array(F.concat(F.lit("family-"), script, F.lit(":"), family)),
@@ -85,14 +90,17 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
 
     Letters stay letters and digits stay digits. Addresses have valid parts,
     phone numbers keep their country code, card numbers their first digit
-    and their check sum, access keys their prefix, e-mail addresses their
-    top-level domain; names match gender and script. A name grows by a
-    syllable with every further attempt, so that names never run out.
+    and their check sum, access keys their prefix, hexadecimal secrets their
+    alphabet, e-mail addresses their top-level domain; names match gender and
+    script. A name grows by a syllable with every further attempt, so that
+    names never run out.
     """
     kind, value = F.substring_index(name, ":", 1), F.regexp_replace(name, "^[^:]*:", "")
     digest = F.sha2(F.concat_ws("\n", F.lit(key), name, attempt.cast("string")).cast("binary"), 512)
 
-    def draw(i: Column | int, n: int) -> Column:
+    letters = F.when((kind == "secret") & value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
+
+    def draw(i: Column | int, n: Column | int) -> Column:
         i = F.lit(i) if isinstance(i, int) else i
         return (F.conv(F.substring(digest, (i % 42) * 3 + 1, F.lit(3)), 16, 10).cast("int") % n).cast("int")
 
@@ -102,8 +110,8 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
                 _chars(text),
                 lambda c, i: F.when(i < fixed, c)
                 .when(c.rlike("[0-9]"), draw(i, 10).cast("string"))
-                .when(c.rlike("[a-z]"), F.char(97 + draw(i, 26)))
-                .when(c.rlike("[A-Z]"), F.char(65 + draw(i, 26)))
+                .when(c.rlike("[a-z]"), F.char(97 + draw(i, letters)))
+                .when(c.rlike("[A-Z]"), F.char(65 + draw(i, letters)))
                 .when(c.rlike(r"\p{L}"), F.char(97 + draw(i, 26)))
                 .otherwise(c),
             ),
@@ -135,6 +143,7 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
         .when(kind == "phone", phone)
         .when(kind == "number", F.concat(F.left(number, F.length(number) - 1), check.cast("string")))
         .when(kind == "key", redrawn(value, F.lit(4)))
+        .when(kind == "secret", redrawn(value, F.lit(0)))
         .when(kind.endswith("cyrillic"), invented(CYRILLIC))
         .otherwise(invented(LATIN))
     )
@@ -176,8 +185,8 @@ def _dressed(entity: Column, surrogates: Column) -> Column:
     )
     title = F.regexp_extract(entity, r"^\S+", 0)
     return (
-        F.when(entity.contains("@") | entity.startswith("AKIA") | entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), first)
-        .when(entity.rlike(r"^[+0-9]"), digits)
+        F.when(entity.rlike(r"^(?:\+[0-9 ().-]+|[0-9 -]+)$"), digits)
+        .when(~entity.contains(" "), first)
         .otherwise(F.concat_ws(" ", title, F.get(found, 1), first))
     )
 
