@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from wordtally.plans import corpus, tasks
 
@@ -39,6 +40,29 @@ def test_recounting_a_day_replaces_only_that_day(spark, sf001, tmp_path):
     assert sorted(tuple(r) for r in again.where(again.day == days[0]).collect()) == first_day
 
 
+def test_late_lines_recount_only_their_days(spark, tmp_path):
+    def at(day: int, hour: int = 0) -> datetime:
+        return datetime(2026, 3, day, hour, tzinfo=timezone.utc)
+
+    shape = "line_id bigint, line string, event_time timestamp"
+    old = spark.createDataFrame([(1, "a b a", at(1)), (2, "c", at(2)), (3, None, at(3))], shape)
+    late = spark.createDataFrame([(4, "b d", at(1, 23)), (5, "", at(3)), (6, "e", at(4))], shape)
+    table = str(tmp_path / "by_day")
+    corpus.store_day_counts(corpus.day_counts(old), table)
+    untouched = set((tmp_path / "by_day" / "day=2026-03-02").iterdir())
+
+    def recount(**chosen) -> list:
+        return sorted(tuple(r)[1:] for r in corpus.recount_days(old.union(late), late, table, **chosen).collect())
+
+    assert recount(days=[at(4).date()]) == [(1, 0, 1, 1)]
+    assert recount() == [(1, 0, 0, 0), (1, 1, 1, 0), (1, 3, 5, 1)]
+    assert recount() == [(1, 0, 0, 0), (1, 1, 1, 0), (1, 5, 5, 0)]
+    stored = sorted(tuple(r) for r in corpus.read_day_counts(spark, table).collect())
+    assert stored == sorted(tuple(r) for r in corpus.day_counts(old.union(late)).collect())
+    assert set((tmp_path / "by_day" / "day=2026-03-02").iterdir()) == untouched
+    assert corpus.recount_days(old, old.limit(0), table).count() == 0
+
+
 def test_a_line_whose_file_is_listed_later_appears_once(spark, odd, tmp_path):
     folder, out = str(tmp_path / "tables"), str(tmp_path / "ingest")
     spark.read.parquet(f"{odd}/corpus_lines.parquet").write.parquet(f"{folder}/corpus_lines.parquet")

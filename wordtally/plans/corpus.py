@@ -160,6 +160,39 @@ def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(corpus_lines(spark, folder, "file_id", "line"), by=("file_id",))
 
 
+def on_days(lines: DataFrame, days: list[date]) -> DataFrame:
+    """The lines written on some UTC days, chosen by ranges of ``event_time`` that reach the scan."""
+    starts = [(d - date(1970, 1, 1)).days * 86_400_000_000 for d in days]
+    moments = [(F.timestamp_micros(F.lit(s)), F.timestamp_micros(F.lit(s + 86_400_000_000))) for s in starts]
+    within = [(F.col("event_time") >= a) & (F.col("event_time") < b) for a, b in moments]
+    return lines.where(reduce(Column.__or__, within, F.lit(False)))
+
+
+def day_counts(lines: DataFrame) -> DataFrame:
+    """``(day, word, cnt)`` per UTC day of ``event_time``."""
+    return word_counts(lines.withColumn("day", utc_date("event_time")), by=("day",))
+
+
+def store_day_counts(counts: DataFrame, table: str) -> DataFrame:
+    """Replace the days that ``counts`` holds in a table with one partition per day; returns the table.
+
+    Range partitioning on (day, word): each task writes one or two day
+    folders, and a day with a large share of the data spans many tasks.
+    """
+    (
+        counts.repartitionByRange("day", "word")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table)
+    )
+    return read_day_counts(counts.sparkSession, table)
+
+
+def read_day_counts(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema("word string, cnt bigint, day date").parquet(table).select("day", "word", "cnt")
+
+
 def word_count_by_day(
     spark: SparkSession, folder: str, out: str | None = None, days: list[date] | None = None
 ) -> DataFrame:
@@ -170,22 +203,51 @@ def word_count_by_day(
     """
     lines = corpus_lines(spark, folder, "line", "event_time")
     if days is not None:
-        starts = [(d - date(1970, 1, 1)).days * 86_400_000_000 for d in days]
-        moments = [(F.timestamp_micros(F.lit(s)), F.timestamp_micros(F.lit(s + 86_400_000_000))) for s in starts]
-        within = [(F.col("event_time") >= a) & (F.col("event_time") < b) for a, b in moments]
-        lines = lines.where(reduce(Column.__or__, within, F.lit(False)))
-    counts = word_counts(lines.withColumn("day", utc_date("event_time")), by=("day",))
-    target = out or fresh_dir(spark, "word_count_by_day")
-    # Range partitioning on (day, word): each task writes one or two day
-    # folders, and a day with a large share of the data spans many tasks.
-    (
-        counts.repartitionByRange("day", "word")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
+        lines = on_days(lines, days)
+    return store_day_counts(day_counts(lines), out or fresh_dir(spark, "word_count_by_day"))
+
+
+def recount_days(lines: DataFrame, arrived: DataFrame, table: str, days: list[date] | None = None) -> DataFrame:
+    """Bring a table of :func:`word_count_by_day` up to date after late lines; one row per recounted day.
+
+    ``lines`` holds all lines (``line_id, line, event_time``), ``arrived``
+    those that came since the table was written. Only ``days`` are counted
+    anew, by default every day that received a line. Returns ``(day,
+    new_lines, tokens_before, tokens_after, new_words)``. The new counts are
+    stored apart first, so a run that stops before the table is replaced
+    leaves it as it was, and running again changes nothing.
+    """
+    spark = lines.sparkSession
+    came = arrived.select(utc_date("event_time").alias("day"), "line_id").distinct()
+    came = came.groupBy("day").agg(F.count("*").alias("new_lines")).checkpoint()
+    if days is None:
+        days = sorted(r.day for r in came.select("day").collect())  # one row per calendar day
+    staged = store_day_counts(day_counts(on_days(lines, days)), fresh_dir(spark, "recounted_days"))
+    stored = read_day_counts(spark, table).where(F.col("day").isin(days))
+    none = F.lit(0).cast("bigint")
+    both = stored.select("day", "word", F.col("cnt").alias("before"), none.alias("after")).unionByName(
+        staged.select("day", "word", none.alias("before"), F.col("cnt").alias("after"))
+    )
+    change = (
+        both.groupBy("day", "word")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .groupBy("day")
+        .agg(
+            F.sum("before").alias("tokens_before"),
+            F.sum("after").alias("tokens_after"),
+            F.count_if((F.col("before") == 0) & (F.col("after") > 0)).alias("new_words"),
+        )
+    )
+    # The report compares with counts that are about to be replaced, so it is stored first.
+    report = (
+        spark.createDataFrame([(d,) for d in days], "day date")
+        .join(came, "day", "left")
+        .join(change, "day", "left")
+        .fillna(0)
+        .checkpoint()
     )
-    return spark.read.schema(counts.schema).parquet(target).select("day", "word", "cnt")
+    store_day_counts(staged, table)
+    return report
 
 
 # --- reports --------------------------------------------------------------
