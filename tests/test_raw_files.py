@@ -11,7 +11,7 @@ import zlib
 import duckdb
 import pytest
 
-from wordtally.plans import files
+from wordtally.plans import files, intake
 
 
 def decode(path: str, content: bytes) -> str | None:
@@ -80,3 +80,37 @@ def test_scan_report_lists_hidden_and_unreadable(spark, data_root, tmp_path):
     files.scan_lines(spark, folder, report_out=report).count()
     got = {(r.blob_id, r.reason) for r in spark.read.parquet(report).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_landing_intake_counts_each_file_once(spark, data_root, tmp_path, name):
+    folder, store = f"{data_root}/{name}", str(tmp_path / "store")
+    lines, _ = brute_lines(folder)
+    per_file = collections.defaultdict(list)
+    for blob_id, _, _, line in lines:
+        per_file[blob_id].append(tokens(line))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    landed = f"FROM '{folder}/raw_files.parquet'"
+    rows = con.execute(f"SELECT CAST(modified_time AS DATE), blob_id, path, content {landed} ORDER BY 1").fetchall()
+    want, known = {}, set()
+    for day, blob_id, path, content in rows:
+        hidden = re.search(r"(^|/)[_.]", path) is not None
+        lost = not hidden and decode(path, content) is None
+        counts = want.setdefault(day, [0] * 6)
+        words = [w for line in per_file[blob_id] for w in line]
+        more = (not (hidden or lost), hidden, lost, len(per_file[blob_id]), len(words), len(set(words) - known))
+        known.update(words)
+        want[day] = [a + b for a, b in zip(counts, more, strict=True)]
+
+    # A first intake of some files, and what a stopped one leaves behind.
+    table = spark.read.parquet(f"{folder}/raw_files.parquet")
+    intake.take_in(table.where("blob_id % 3 = 0"), store)
+    table.limit(1).write.parquet(f"{store}/staging-stopped/ledger")
+    for _ in range(2):
+        got = intake.landing_intake(spark, folder, store)
+        assert got.columns == ["day", "n_read", "n_hidden", "n_unreadable", "n_lines", "n_tokens", "n_new_words"]
+        assert {r.day: list(r)[1:] for r in got.collect()} == want
+    assert intake.finished_intakes(spark, store) == [1, 2]
+    totals = {r.word: r.cnt for r in intake.read_totals(spark, store).collect()}
+    assert totals == dict(collections.Counter(w for *_, line in lines for w in tokens(line)))
