@@ -2,7 +2,7 @@
 
 Found are e-mail addresses, IPv4 addresses, phone numbers, card and social
 security numbers, access keys, values given to a token, key or password, and
-names after a title. Each gets a surrogate from a keyed hash: the same value
+names after a title, with further mentions of them in the same document. Each gets a surrogate from a keyed hash: the same value
 always becomes the same surrogate, in every document and whatever its
 punctuation or case (coreference), while two values never share one
 (distinctness). The latter is checked over the whole corpus:
@@ -19,6 +19,28 @@ from pyspark.sql import functions as F
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Señor", "Monsieur", "Господин")
+COMMON_WORDS = (
+    "A An The This That These Those I He She It We You They His Her Its Our My Your Their And But Or So If When While "
+    "After Before In On At To For From With By As Of Not No Yes There Then "
+    "Der Die Das Ein Eine Er Sie Es Wir Ihr Ich Und Aber Oder Im Am Mit Von Zu Nach "
+    "El La Los Las Un Una Él Ella Ellos Y Pero En De Con Le Les Une Il Elle Ils Nous Vous Et Mais Dans "
+    "Он Она Оно Они Мы Вы Я Это И А Но В На С"
+).split()
+"""Capitalised words that more likely start a sentence than belong to a name."""
+
+LETTER = r"[\p{L}\p{M}]"
+GAP = r"(?:[ \t\u00A0\u202F]{1,3}|[ \t]{0,3}\r?\n[ \t]{0,3})"
+NAME_WORD = rf"(?:\p{{Lu}}|(?<=-)\p{{L}}){LETTER}*+(?:['’](?!s(?!{LETTER})){LETTER}++){{0,3}}"
+"""One word of a name, such as Doe, McDoe or O'Doe; names with a hyphen are two."""
+UNCOMMON = rf"(?!(?:{'|'.join((*COMMON_WORDS, *FEMALE_TITLES, *MALE_TITLES))})(?!{LETTER}|['’.]\p{{Lu}}))"
+PARTICLES = (
+    rf"(?:(?:(?:van|von|de)(?:{GAP}(?:der|den|dem|la|las|los))?|del|della|di|da|dos|du|le|la|el|al|bin|ibn){GAP})?"
+    r"(?:[dl]['’])?"
+)
+TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.?(?:{GAP}(?:Dr|Prof)(?!{LETTER})\.?){{0,3}}{GAP}"
+BETWEEN = rf"(?:-|(?<=(?<!{LETTER})\p{{Lu}})\.{GAP}?|{GAP})"
+MENTION = rf"(?<!{LETTER}){UNCOMMON}(?:\p{{Lu}}\.(?={GAP}?\p{{Lu}})|(?!\p{{Lu}}(?!{LETTER}|['’])){NAME_WORD})(?![\w.%+-]*+@)"
+"""A word that may mention a name found elsewhere in the document."""
 
 PATTERNS = (
     r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -29,7 +51,7 @@ PATTERNS = (
     r"(?<=[ \"'=:])(?=[A-Za-z_/+=-]{0,40}\d)"
     r"(?<=(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
     r"[A-Za-z0-9][A-Za-z0-9_/+=-]{15,}+",
-    r"(?<!\p{L})(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME_WORD}(?:{BETWEEN}{PARTICLES}{UNCOMMON}{NAME_WORD}){{0,7}}",
 )
 ENTITY = "|".join(PATTERNS)
 
@@ -46,15 +68,26 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _name_words(name: Column) -> Column:
+    return F.regexp_extract_all(name, F.lit(rf"(?<!{LETTER}){NAME_WORD}"), F.lit(0))
+
+
+def _name_value(who: Column | str, word: Column) -> Column:
+    script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    who = F.lit(who) if isinstance(who, str) else who
+    return F.concat(who, F.lit("-"), script, F.lit(":"), F.initcap(F.regexp_replace(word, "’", "'")))
+
+
 def entity_values(entity: Column) -> Column:
     """What an entity refers to: an array of ``kind:value``, free of case and punctuation that don't matter.
 
-    A name gives its family name and, if there is one, its given name, so
-    that "Mr Doe" and "Mr John Doe" stay the same person.
+    A name gives each of its words, the last and those tied to it by a hyphen
+    as family names and the others as given names, so that "Mr Doe" and "Mr
+    John Doe" stay the same person.
     """
-    names = F.split(F.regexp_replace(entity, r"^\S+ ", ""), " ")
-    family = F.element_at(names, -1)
-    script = F.when(family.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    name = F.regexp_replace(entity, "^" + TITLE, "")
+    family = F.regexp_extract(name, rf"(?:{NAME_WORD}-)*+{NAME_WORD}$", 0)
+    given = F.left(name, F.length(name) - F.length(family))
     gender = F.when(entity.rlike("^(?:" + "|".join(FEMALE_TITLES) + r")\b"), "female").otherwise("male")
     return (
         F.when(entity.contains("@"), F.array(F.concat(F.lit("email:"), F.lower(entity))))
@@ -65,11 +98,8 @@ def entity_values(entity: Column) -> Column:
         .when(~entity.contains(" "), F.array(F.concat(F.lit("secret:"), entity)))
         .otherwise(
             F.concat(
-                F.array(F.concat(F.lit("family-"), script, F.lit(":"), family)),
-                F.when(
-                    F.size(names) > 1,
-                    F.array(F.concat(gender, F.lit("-"), script, F.lit(":"), F.element_at(names, 1))),
-                ).otherwise(F.array().cast("array<string>")),
+                F.transform(_name_words(given), lambda word: _name_value(gender, word)),
+                F.transform(_name_words(family), lambda word: _name_value("family", word)),
             )
         )
     )
@@ -183,12 +213,25 @@ def _dressed(entity: Column, surrogates: Column) -> Column:
         ),
         "",
     )
-    title = F.regexp_extract(entity, r"^\S+", 0)
+    title = F.regexp_extract(entity, "^" + TITLE, 0)
+    gaps = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), rf"(?<!{LETTER}){NAME_WORD}", -1)
+    # The full stop of an initial goes, as a whole name takes its place.
+    gaps = F.transform(gaps, lambda gap: F.regexp_replace(gap, r"^\.\s*", " "))
+    name = F.zip_with(gaps, found, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
     return (
         F.when(entity.rlike(r"^(?:\+[0-9 ().-]+|[0-9 -]+)$"), digits)
         .when(~entity.contains(" "), first)
-        .otherwise(F.concat_ws(" ", title, F.get(found, 1), first))
+        .otherwise(F.concat(title, F.array_join(name, "")))
+    )
+
+
+def _mentioned(word: Column, given: Column, surrogates: Column) -> Column:
+    """The surrogate of a word that a found name has; as a given name if ``given`` and it was one. Null for others."""
+    word = F.rtrim(word, F.lit("."))
+    family, male, female = (
+        F.try_element_at(surrogates, _name_value(who, word)) for who in ("family", "male", "female")
     )
+    return F.when(given, F.coalesce(male, female, family)).otherwise(F.coalesce(family, male, female))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -199,6 +242,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ones included, are unchanged. Rows that share a ``doc_id`` are handled
     alike; a row without one takes part as well. Other columns pass through,
     except that ``n_replaced`` is replaced.
+
+    A name found after a title is also replaced where its document mentions
+    it, or a capitalised word of it, without one. Single letters and
+    ``COMMON_WORDS`` are left alone there.
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     names = docs.select(
@@ -208,19 +255,42 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     known = (
         names.join(surrogate_table(names, key), "name")
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "surrogate"))).alias("_surrogates"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("name", "surrogate"))).alias("_surrogates"),
+            F.max(F.col("name").rlike("^(?:family|male|female)-")).alias("_named"),
+        )
         .withColumnRenamed("doc_id", "_id")
     )
-    between = F.split("text", ENTITY, -1)
-    replaced = F.transform(found, lambda entity: _dressed(entity, F.col("_surrogates")))
-    text = F.array_join(F.zip_with(between, replaced, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    surrogates = F.col("_surrogates")
+    pattern = F.when(F.col("_named"), f"{ENTITY}|{MENTION}").otherwise(ENTITY)
+    found, between = F.col("_found"), F.col("_between")
+
+    def replaced(entity: Column, i: Column) -> Column:
+        after = _mentioned(F.get(found, i + 1), F.lit(False), surrogates)
+        goes_on = F.col("_named") & F.get(between, i + 1).rlike(f"^(?:-|{GAP})$") & after.isNotNull()
+        given = goes_on & (F.get(between, i + 1) != "-")
+        mention = F.when(F.col("_named"), _mentioned(entity, given, surrogates))
+        new = F.coalesce(mention, _dressed(entity, surrogates))
+        # Words of one mention count once, at the last.
+        counted = new.isNotNull() & ~(mention.isNotNull() & goes_on)
+        return F.struct(F.coalesce(new, entity).alias("text"), F.coalesce(counted, F.lit(True)).alias("counted"))
+
+    pieces = F.zip_with(between, F.col("_new.text"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    unknown = F.col("_id").isNull()
     return (
         docs.join(known, F.coalesce(docs["doc_id"], F.lit(-1)) == known["_id"], "left")
         .withColumns(
             {
-                "n_replaced": F.when(F.col("_id").isNull(), 0).otherwise(F.size(found)).cast("bigint"),
-                "text": F.when(F.col("_id").isNull(), F.col("text")).otherwise(text),
+                "_found": F.when(~unknown, F.regexp_extract_all("text", pattern, F.lit(0))),
+                "_between": F.when(~unknown, F.split("text", pattern, -1)),
+            }
+        )
+        .withColumn("_new", F.transform(found, replaced))
+        .withColumns(
+            {
+                "n_replaced": F.when(unknown, 0).otherwise(F.size(F.filter("_new", lambda x: x["counted"]))).cast("bigint"),
+                "text": F.when(unknown, F.col("text")).otherwise(F.array_join(pieces, "")),
             }
         )
-        .drop("_id", "_surrogates")
+        .drop("_id", "_surrogates", "_named", "_found", "_between", "_new")
     )
