@@ -42,14 +42,34 @@ BETWEEN = rf"(?:-|(?<=(?<!{LETTER})\p{{Lu}})\.{GAP}?|{GAP})"
 MENTION = rf"(?<!{LETTER}){UNCOMMON}(?:\p{{Lu}}\.(?={GAP}?\p{{Lu}})|(?!\p{{Lu}}(?!{LETTER}|['’])){NAME_WORD})(?![\w.%+-]*+@)"
 """A word that may mention a name found elsewhere in the document."""
 
+SECRET_LABEL = (
+    r"(?iu:password|passwd|passphrase|passcode|pwd|secret(?:[_-]?key)?|passwort|kennwort|contraseña|mot de passe|пароль)"
+    r"[\"']?[ \t]{0,8}[=:][ \t]{0,8}"
+)
+"""What announces a secret of any length and form."""
+PHONE_LABEL = r"(?<!\p{L})(?iu:phone|tel|telefon|teléfono|téléphone|телефон|mobile|cell|fax|call)[.:]{0,2} {0,2}"
+CARD_OR_ID = r"(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{15}|\d{3}-\d{2}-\d{4})"
+COUNTRY_CODE = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 PATTERNS = (
+    # A secret in quotes may hold spaces; one without ends before punctuation that closes a sentence.
+    rf"(?=[PpSsKkCcMmПп]){SECRET_LABEL}"
+    r"(?:\"[^\"\r\n]++\"|'[^'\r\n]++'|[^\s\"'](?:[^\s\"']*[^\s\"'.,;:!?)\]}])?)",
     r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
-    r"(?<![\d.-])(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{15}|\d{3}-\d{2}-\d{4})(?!-?\d)",
+    r"\+\d(?:[ .()/-]{0,2}\d){6,14}(?!\d)",
+    rf"(?<![\d.-]){CARD_OR_ID}(?!-?\d)",
+    # National numbers: 3-3-4 or 3-3-2-2 digits, an area code in parentheses, a leading 0, or any after a label.
+    r"(?=[\d(])(?<![\d.,-])(?:"
+    r"(?:[18][ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{2}[ .-]?\d{2}"
+    r"|\(0?\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
+    r"|(?=0(?:[ ./-]?\d){8})0{1,2}[1-9]\d{0,4}(?:[ ./-]?\d{2,8}){1,5}"
+    rf"|(?<={PHONE_LABEL})\d(?:[ .()/-]{{0,2}}\d){{6,14}}"
+    r")(?![.-]?\d)",
     r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     r"(?<=[ \"'=:])(?=[A-Za-z_/+=-]{0,40}\d)"
-    r"(?<=(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"(?<=(?i:token|api[_-]?key|access[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
     r"[A-Za-z0-9][A-Za-z0-9_/+=-]{15,}+",
     rf"(?<!\p{{L}}){TITLE}{PARTICLES}{NAME_WORD}(?:{BETWEEN}{PARTICLES}{UNCOMMON}{NAME_WORD}){{0,7}}",
 )
@@ -68,6 +88,11 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _secret(entity: Column) -> Column:
+    """The value after a secret's label, without quotes."""
+    return F.regexp_replace(F.regexp_replace(entity, "^" + SECRET_LABEL, ""), "(?s)^([\"'])(.*)\\1$", "$2")
+
+
 def _name_words(name: Column) -> Column:
     return F.regexp_extract_all(name, F.lit(rf"(?<!{LETTER}){NAME_WORD}"), F.lit(0))
 
@@ -90,10 +115,12 @@ def entity_values(entity: Column) -> Column:
     given = F.left(name, F.length(name) - F.length(family))
     gender = F.when(entity.rlike("^(?:" + "|".join(FEMALE_TITLES) + r")\b"), "female").otherwise("male")
     return (
-        F.when(entity.contains("@"), F.array(F.concat(F.lit("email:"), F.lower(entity))))
+        F.when(entity.rlike("^" + SECRET_LABEL), F.array(F.concat(F.lit("secret:"), _secret(entity))))
+        .when(entity.contains("@"), F.array(F.concat(F.lit("email:"), F.lower(entity))))
         .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array(F.concat(F.lit("address:"), entity)))
         .when(entity.startswith("+"), F.array(F.concat(F.lit("phone:"), _digits(entity))))
-        .when(entity.rlike("^[0-9 -]+$"), F.array(F.concat(F.lit("number:"), _digits(entity))))
+        .when(entity.rlike(f"^{CARD_OR_ID}$"), F.array(F.concat(F.lit("number:"), _digits(entity))))
+        .when(entity.rlike("^[0-9 ()./-]+$"), F.array(F.concat(F.lit("national:"), _digits(entity))))
         .when(entity.startswith("AKIA"), F.array(F.concat(F.lit("key:"), entity)))
         .when(~entity.contains(" "), F.array(F.concat(F.lit("secret:"), entity)))
         .otherwise(
@@ -122,8 +149,8 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
     phone numbers keep their country code, card numbers their first digit
     and their check sum, access keys their prefix, hexadecimal secrets their
     alphabet, e-mail addresses their top-level domain; names match gender and
-    script. A name grows by a syllable with every further attempt, so that
-    names never run out.
+    script. A name grows by a syllable with every further attempt, and a
+    secret by a letter, so that they never run out.
     """
     kind, value = F.substring_index(name, ":", 1), F.regexp_replace(name, "^[^:]*:", "")
     digest = F.sha2(F.concat_ws("\n", F.lit(key), name, attempt.cast("string")).cast("binary"), 512)
@@ -151,7 +178,9 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
     number = redrawn(value, F.lit(1))
     check = F.pmod(F.right(number, F.lit(1)).cast("int") + _luhn(value) - _luhn(number), F.lit(10))
     top = F.concat(F.lit("."), F.substring_index(value, ".", -1))
-    phone = redrawn(value, F.length(value) - 10)
+    phone = redrawn(value, F.length(F.regexp_extract(value, "^" + COUNTRY_CODE, 0)))
+    national = redrawn(value, F.length(F.regexp_extract(value, "^(?:0+|[18](?=[0-9]{10}$))?", 0)))
+    longer = F.left(F.translate(digest, "0123456789", "ghijkmnopq"), attempt)
 
     def invented(script: tuple) -> Column:
         consonants, vowels, endings = script
@@ -173,7 +202,8 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
         .when(kind == "phone", phone)
         .when(kind == "number", F.concat(F.left(number, F.length(number) - 1), check.cast("string")))
         .when(kind == "key", redrawn(value, F.lit(4)))
-        .when(kind == "secret", redrawn(value, F.lit(0)))
+        .when(kind == "national", national)
+        .when(kind == "secret", F.concat(redrawn(value, F.lit(0)), longer))
         .when(kind.endswith("cyrillic"), invented(CYRILLIC))
         .otherwise(invented(LATIN))
     )
@@ -213,13 +243,16 @@ def _dressed(entity: Column, surrogates: Column) -> Column:
         ),
         "",
     )
+    closing = F.regexp_extract(entity, "^" + SECRET_LABEL + "([\"']?)", 1)
+    label = F.regexp_extract(entity, "^" + SECRET_LABEL + "[\"']?", 0)
     title = F.regexp_extract(entity, "^" + TITLE, 0)
     gaps = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), rf"(?<!{LETTER}){NAME_WORD}", -1)
     # The full stop of an initial goes, as a whole name takes its place.
     gaps = F.transform(gaps, lambda gap: F.regexp_replace(gap, r"^\.\s*", " "))
     name = F.zip_with(gaps, found, lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
     return (
-        F.when(entity.rlike(r"^(?:\+[0-9 ().-]+|[0-9 -]+)$"), digits)
+        F.when(entity.rlike("^" + SECRET_LABEL), F.concat(label, first, closing))
+        .when(entity.rlike(r"^\+?[0-9 ()./-]+$") & ~entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), digits)
         .when(~entity.contains(" "), first)
         .otherwise(F.concat(title, F.array_join(name, "")))
     )
