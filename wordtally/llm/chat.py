@@ -6,14 +6,17 @@ rendered up to each turn in succession. What a render adds to the one before
 is the turn's span. A template that changes earlier output as turns arrive has
 no such spans; it is detected and reported.
 
-Only the last ``CONTEXT`` turns are rendered each time, so the work grows
-with a conversation's length and not with its square.
+Rendering all turns each time takes work that grows with the square of a
+conversation's length. A template whose output for a turn depends on few turns
+before it can say so in an attribute ``context``, their number; then only
+those are rendered with each turn.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,8 +25,6 @@ from pyspark.sql import functions as F
 
 Template = Callable[[list[tuple[str, str]]], str]
 
-CONTEXT = 4
-"""Turns before the current one that a template may take into account."""
 PROBE = "\x00"
 
 SPANS = "conv_id bigint, turn bigint, role string, formatted string, loss_start bigint, loss_end bigint, rewrites boolean"
@@ -51,6 +52,9 @@ def instruction_template(turns: list[tuple[str, str]]) -> str:
     )
 
 
+instruction_template.context = 0
+
+
 TURN = re.compile(
     r"\[INST\] (?P<user>(?:[^\\\[<]|\\.)*) \[/INST\]|<s>(?P<assistant>(?:[^\\\[<]|\\.)*)</s>"
     r"|\[ROLE (?P<role>(?:[^\\\[<]|\\.)*)\[TEXT\](?P<text>(?:[^\\\[<]|\\.)*)\[/ROLE\]",
@@ -68,12 +72,12 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     ]
 
 
-def locate_turn(template: Template, before: list, role: str, text: str) -> tuple[str, int, int] | None:
+def locate_turn(old: str, new: str, probed: str) -> tuple[str, int, int] | None:
     """What a turn adds to the output, and where its text lies in that; None if earlier output changes.
 
-    The text is found by rendering the turn once more with a probe in its place.
+    ``old`` and ``new`` are the renders before and with the turn; ``probed``
+    is like ``new`` with ``PROBE`` in place of the turn's text.
     """
-    old, new, probed = (template([*before, *turn]) for turn in ([], [(role, text)], [(role, PROBE)]))
     if not new.startswith(old) or not probed.startswith(old):
         return None
     added, frame = new[len(old) :], probed[len(old) :]
@@ -90,24 +94,27 @@ def format_conversations(turns: DataFrame, template: Template, learn: str = "ass
     which the template rewrites history has ``rewrites`` set, no span and an
     empty ``formatted``. A null role or text is an empty one; turns with
     equal numbers are ordered by role and text, and all are kept. Rows are
-    streamed, so a very long conversation needs no more memory than a short
-    one.
+    streamed; for a template with a ``context``, a very long conversation
+    needs no more memory than a short one.
     """
+    context = getattr(template, "context", None)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, before = object(), []
+        current, before, old = object(), deque(maxlen=context), ""
         for batch in batches:
             rows = []
             for conv_id, turn, role, text in zip(*(batch[c].to_pylist() for c in batch.schema.names), strict=True):
                 if conv_id != current:
-                    current, before = conv_id, []
-                found = locate_turn(template, before, role, text)
+                    current, before, old = conv_id, deque(maxlen=context), ""
+                new, probed = (template([*before, (role, said)]) for said in (text, PROBE))
+                found = locate_turn(old, new, probed)
                 formatted, start, end = found or ("", None, None)
                 learned = found is not None and role == learn
                 rows.append(
                     (conv_id, turn, role, formatted, start if learned else None, end if learned else None, not found)
                 )
-                before = [*before, (role, text)][-CONTEXT:]
+                before.append((role, text))
+                old = new if context is None else template([*before])
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema
             )
