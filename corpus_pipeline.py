@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that the stage before kept, and the
 folder of the stored tables. It returns documents with the same columns; the
 last one adds how often each document goes into the mix.
+
+Documents may share a ``doc_id`` or have none. One without an id is told from
+others by its text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.contamination import contaminated
@@ -19,6 +22,11 @@ from wordtally.session import fresh_dir
 from wordtally.sources.tables import read_table
 
 
+def _known_as() -> Column:
+    """A document's id, or a hash of its text if it has none."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = read_table(spark, folder, "labels", "doc_id", "quality").where(~is_held_out(F.col("doc_id")))
@@ -33,22 +41,38 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, those without an id last."""
+    place = F.struct(F.col("doc_id").isNull().alias("lost"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text"))
+    placed = docs.withColumn("_place", place)
+    groups = near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_place")).count().checkpoint()
+    kept = placed.join(first.where("count = 1"), "_place", "left_semi")
+    repeated = first.where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(placed.join(repeated, "_place", "left_semi").dropDuplicates(["_place"]))
+    return kept.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    known = docs.select(_known_as().alias("doc_id"), "text")
+    found = contaminated(known, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, _known_as() == F.col("_found"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Say how often each document goes into a mix with the target share of every source."""
-    sized = docs.select("doc_id", word_count(F.col("text")).alias("size"), F.array("source").alias("sources"))
-    plan = mix_sources(sized).select("doc_id", "size", "source_size", "target", "copies", "taken")
-    return docs.join(plan, "doc_id").where("copies > 0")
+    sized = docs.withColumns({"_known_as": _known_as(), "size": word_count(F.col("text"))})
+    plan = mix_sources(sized.select(F.col("_known_as").alias("doc_id"), "size", F.array("source").alias("sources")))
+    # Rows alike in id, size and source have the same plan, so one of each is enough to find it.
+    plan = plan.where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("sources")[0].alias("_source"),
+        "source_size", "target", "copies", "taken",
+    ).distinct()
+    same = (F.col("_known_as") == F.col("_id")) & (F.col("size") == F.col("_size"))
+    return sized.join(plan, same & F.col("source").eqNullSafe(F.col("_source"))).select(
+        *docs.columns, "size", "source_size", "target", "copies", "taken"
+    )
 
 
 STAGES = [
