@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.contamination import contaminated
+from wordtally.llm.forest import nearest_neighbours
 from wordtally.llm.mixing import mix_sources, word_count
 from wordtally.llm.nearest import top_k
 from wordtally.llm.piece_counts import count_pieces, read_ranks
@@ -22,7 +23,9 @@ from wordtally.llm.surrogates import replace_personal_data
 from wordtally.sources.tables import read_table
 
 QUERY_STEP = 50
-"""Every vector whose id is divisible by this is a query."""
+"""Every vector whose id is divisible by this is a query of the exact search."""
+NEIGHBOUR_STEP = 100
+"""The same for the approximate search."""
 
 
 def _kept_sha256() -> Column:
@@ -59,6 +62,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the ten nearest vectors for every ``NEIGHBOUR_STEP``-th vector."""
+    vectors = read_table(spark, folder, "embeddings", "vec_id", F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % NEIGHBOUR_STEP == 0))
+
+
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by surrogates.
 
