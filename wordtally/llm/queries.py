@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.contamination import contaminated
+from wordtally.llm.filter_audit import audit_filters, document_stream
 from wordtally.llm.forest import nearest_neighbours
 from wordtally.llm.mixing import mix_sources, word_count
 from wordtally.llm.nearest import top_k
@@ -20,7 +21,7 @@ from wordtally.llm.repeated_lines import drop_repeated_lines
 from wordtally.llm.simhash import near_duplicates
 from wordtally.llm.substrings import cut_repeated_passages
 from wordtally.llm.surrogates import replace_personal_data
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, table_path
 
 QUERY_STEP = 50
 """Every vector whose id is divisible by this is a query of the exact search."""
@@ -112,3 +113,9 @@ def token_counts(spark: SparkSession, folder: str, ranks: str | None = None) ->
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return count_pieces(read_table(spark, folder, "documents", "doc_id", "text"), read_ranks(ranks))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order in which they can run."""
+    docs = document_stream(spark, table_path(folder, "documents"))
+    return audit_filters(docs, read_table(spark, folder, "labels"))
