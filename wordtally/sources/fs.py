@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``; False when ``dst`` exists or the move fails.
 
