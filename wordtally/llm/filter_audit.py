@@ -33,6 +33,8 @@ FILTERS = "ABCDE"
 COPY = "E"
 BATCHES = 4
 """Micro-batches that the files waiting at the start are dealt over."""
+STATE_BYTES = 1 << 30
+"""Stored documents that one state partition serves."""
 TEXTS_AT_ONCE = 50_000
 """Texts that a task remembers while it looks for copies before the shuffle."""
 
@@ -115,7 +117,8 @@ def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(part, failed, good, toxic, n)``: documents by the filters they fail and by their labels.
 
     ``docs`` is a stream of ``doc_id``, ``text`` and ``source``; all that has
-    arrived is counted. The state lives on the executors' disks.
+    arrived is counted. The session's state store provider keeps one small row
+    for each text, so choose the one that uses RocksDB for large corpora.
     """
     spark = docs.sparkSession
     root = fresh_dir(spark, "filter_audit")
@@ -215,14 +218,13 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_stream(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet files at ``path`` as a stream that takes them in :data:`BATCHES` micro-batches.
 
-    It belongs to a session of its own, which keeps state on disk.
+    It belongs to a session of its own, whose state is dealt over as many
+    partitions as the size of the files calls for.
     """
     stored = spark.read.parquet(path)
     session = spark.newSession()
-    session.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    partitions = max(spark.sparkContext.defaultParallelism, ceil(fs.size_bytes(spark, path) / STATE_BYTES))
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     files = len(stored._jdf.inputFiles())
     reader = session.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, ceil(files / BATCHES)))
     if fs.is_file(spark, path):
