@@ -8,7 +8,7 @@ from itertools import permutations
 
 import pytest
 
-from wordtally.llm.filter_audit import audit_filters, document_stream
+from wordtally.llm.filter_audit import audit_filters
 
 COLUMNS = ["part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
@@ -57,7 +57,7 @@ def test_later_files_with_smaller_ids_take_documents_back(spark, tmp_path):
         frame = spark.createDataFrame(docs[start : start + 40], schema)
         frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
     table = spark.createDataFrame([(i, *v) for i, v in labels.items()], "doc_id bigint, quality int, toxic int")
-    got = audit_filters(document_stream(spark, str(tmp_path / "docs")), table)
+    got = audit_filters(spark, str(tmp_path / "docs"), table)
     assert got.columns == COLUMNS
     rows = [tuple(r) for r in got.collect()]
     assert set(rows) == expected([d[:3] for d in docs], labels)
@@ -70,7 +70,7 @@ def test_stored_documents(spark, data_root, size):
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source").collect()
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     known = {r.doc_id: (r.quality, r.toxic) for r in labels.collect()}
-    got = audit_filters(document_stream(spark, f"{folder}/documents.parquet"), labels).collect()
+    got = audit_filters(spark, f"{folder}/documents.parquet", labels).collect()
     assert {tuple(r) for r in got} == expected([tuple(d) for d in docs], known)
 
 
@@ -79,8 +79,8 @@ def test_repeated_rows_missing_ids_and_no_rows(spark, tmp_path):
     labels = spark.createDataFrame([(4, 1, None), (4, None, 0), (None, 1, 1)], "doc_id bigint, quality int, toxic int")
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     table.write.parquet(str(tmp_path / "some"))
-    got = audit_filters(document_stream(spark, str(tmp_path / "some")), labels)
+    got = audit_filters(spark, str(tmp_path / "some"), labels)
     first = got.where("filter_order = 'EABCD' AND step = 1").first()
     assert (first.kept, first.removed, first.good_lost, first.toxic_lost) == (2, 2, 1, 0)
     table.limit(0).write.parquet(str(tmp_path / "none"))
-    assert audit_filters(document_stream(spark, str(tmp_path / "none")), labels.limit(0)).count() == 0
+    assert audit_filters(spark, str(tmp_path / "none"), labels.limit(0)).count() == 0

@@ -14,9 +14,10 @@ for each part. Every order of the filters is worked out from them.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import permutations
 from math import ceil, factorial
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -33,13 +34,15 @@ FILTERS = "ABCDE"
 COPY = "E"
 BATCHES = 4
 """Micro-batches that the files waiting at the start are dealt over."""
-STATE_BYTES = 1 << 30
+BUCKET_BYTES = 1 << 20
+"""Stored documents that share one row of state."""
+PARTITION_BYTES = 1 << 30
 """Stored documents that one state partition serves."""
 TEXTS_AT_ONCE = 50_000
 """Texts that a task remembers while it looks for copies before the shuffle."""
 
-ROWS = "digest binary, copies_of string, doc_id bigint, part string, failed string, good boolean, toxic boolean, n bigint"
-FIRST = "doc_id bigint, part string, failed string, good boolean, toxic boolean"
+DOCUMENT = ["digest", "doc_id", "part", "failed", "good", "toxic"]
+ROWS = "bucket bigint, digest binary, doc_id bigint, part string, failed string, good boolean, toxic boolean, n bigint"
 COUNTS = "part string, failed string, good boolean, toxic boolean, n bigint"
 
 
@@ -59,66 +62,64 @@ def failed_filters(text: Column) -> Column:
     )
 
 
-def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_copies(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pass on one document of each text; the others are copies for good and are only counted.
 
     So a text that a third of all documents share moves once for each task.
     """
-    names = ("digest", "copies_of", "doc_id", "part", "failed", "good", "toxic", "n")
-    types = (pa.binary(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.bool_(), pa.int64())
-    first: dict[bytes, tuple] = {}
-    copies: Counter = Counter()
-
-    def rows() -> pa.RecordBatch:
-        found = [(digest, None, *document, 1) for digest, document in first.items()]
-        found += [(None, part, None, part, *rest, n) for (part, *rest), n in copies.items()]
+    names = ("bucket", *DOCUMENT, "n")
+    types = (pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.bool_(), pa.int64())
+
+    def rows(first: dict[bytes, tuple], copies: Counter) -> pa.RecordBatch:
+        found = [(int.from_bytes(d[:7]) % buckets, d, *document, 1) for d, document in first.items()]
+        found += [(crc32(kind[0].encode()) % buckets, None, None, *kind, n) for kind, n in copies.items()]
         columns = list(zip(*found, strict=True)) or [()] * len(names)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    for batch in batches:
-        for digest, *document in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            held, document = first.get(digest), tuple(document)
-            if held is not None:
-                document, copy = min(held, document), max(held, document)
-                copies[copy[1], copy[2] + COPY, copy[3], copy[4]] += 1
-            first[digest] = document
-        if len(first) + len(copies) > TEXTS_AT_ONCE:
-            yield rows()
-            first.clear()
-            copies.clear()
-    yield rows()
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, copies = {}, Counter()
+        for batch in batches:
+            for digest, *document in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                document = tuple(document)
+                held = first.get(digest, document)
+                if digest in first:
+                    _, part, failed, *marks = max(held, document)
+                    copies[part, failed + COPY, *marks] += 1
+                first[digest] = min(held, document)
+            if len(first) + len(copies) > TEXTS_AT_ONCE:
+                yield rows(first, copies)
+                first, copies = {}, Counter()
+        yield rows(first, copies)
+
+    return collapse
 
 
 def _keep_first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counts as documents with one text arrive; the state is the first of them by id."""
-    names = ["part", "failed", "good", "toxic", "n"]
-    if key[0] is None:
-        for frame in frames:
-            yield frame[names]
-        return
-    arrived = [
-        row for frame in frames for row in zip(*(frame[c].tolist() for c in ("doc_id", *names[:4])), strict=True)
-    ]
-    held = tuple(state.get) if state.exists else None
-    first = min(arrived) if held is None else min(held, *arrived)
-    changes = []
-    if first != held:
-        state.update(first)
-        arrived.remove(first)
-        changes.append((*first[1:], 1))
-        if held is not None:
-            changes.append((*held[1:], -1))
-            arrived.append(held)
-    changes += [(part, failed + COPY, good, toxic, 1) for _, part, failed, good, toxic in arrived]
-    yield pd.DataFrame(changes, columns=names)
-
-
-def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Changes to the counts as documents arrive; the state holds the first document by id of each text."""
+    arrived = pd.concat(frames)
+    copies, arrived = arrived[arrived["digest"].isna()], arrived[arrived["digest"].notna()]
+    held = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else arrived[DOCUMENT].iloc[:0]
+    both = pd.concat([held.assign(n=-1), arrived[[*DOCUMENT, "n"]]]).sort_values(DOCUMENT, kind="stable")
+    is_first, is_new = ~both.duplicated("digest"), both["n"] > 0
+    if (is_first & is_new).any():
+        table = pa.Table.from_pandas(both.loc[is_first.to_numpy(), DOCUMENT], preserve_index=False)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as stream:
+            stream.write_table(table)
+        state.update((sink.getvalue().to_pybytes(),))
+    later = both[~is_first]
+    changes = pd.concat(
+        [both[is_first & is_new], later[later["n"] < 0], later.assign(failed=later["failed"] + COPY, n=1), copies]
+    )
+    yield changes.groupby(["part", "failed", "good", "toxic"], as_index=False)["n"].sum()
+
+
+def count_failures(docs: DataFrame, labels: DataFrame, buckets: int) -> DataFrame:
     """``(part, failed, good, toxic, n)``: documents by the filters they fail and by their labels.
 
     ``docs`` is a stream of ``doc_id``, ``text`` and ``source``; all that has
-    arrived is counted. The session's state store provider keeps one small row
-    for each text, so choose the one that uses RocksDB for large corpora.
+    arrived is counted. The state has about a hundred bytes for each text, so
+    choose the state store provider that uses RocksDB for large corpora.
     """
     spark = docs.sparkSession
     root = fresh_dir(spark, "filter_audit")
@@ -142,9 +143,9 @@ def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce("toxic", F.lit(False)).alias("toxic"),
     )
     changes = (
-        labelled.mapInArrow(_collapse_copies, ROWS)
-        .groupBy("digest", "copies_of")
-        .applyInPandasWithState(_keep_first, COUNTS, FIRST, "update", GroupStateTimeout.NoTimeout)
+        labelled.mapInArrow(_collapse_copies(buckets), ROWS)
+        .groupBy("bucket")
+        .applyInPandasWithState(_keep_first, COUNTS, "first binary", "update", GroupStateTimeout.NoTimeout)
     )
     log = BatchLog(f"{root}/changes")
     keys = ("part", "failed", "good", "toxic")
@@ -202,28 +203,22 @@ def compare_orders(counts: DataFrame) -> DataFrame:
     )
 
 
-def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`compare_orders` of a stream of documents (``doc_id``, ``text``, ``source``).
-
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``; unlabelled documents
-    are neither good nor toxic. A part is a value of ``source``, null counting
-    as the empty string. A null text is an empty one. A document without an id
-    comes after all others, and of rows that repeat an id and a text all but
-    one are copies. Other columns are ignored. Without documents there are no
-    rows.
-    """
-    return compare_orders(count_failures(docs, labels))
-
+def audit_filters(spark: SparkSession, path: str, labels: DataFrame) -> DataFrame:
+    """:func:`compare_orders` of the documents in the Parquet files at ``path``.
 
-def document_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet files at ``path`` as a stream that takes them in :data:`BATCHES` micro-batches.
+    They have ``doc_id``, ``text`` and ``source``, and ``labels`` has ``doc_id``,
+    ``quality`` and ``toxic``; unlabelled documents are neither good nor toxic. A
+    part is a value of ``source``, null counting as the empty string. A null
+    text is an empty one. A document without an id comes after all others, and
+    of rows that repeat an id and a text all but one are copies. Other columns
+    are ignored. Without documents there are no rows.
 
-    It belongs to a session of its own, whose state is dealt over as many
-    partitions as the size of the files calls for.
+    The files are taken in :data:`BATCHES` micro-batches by a session of its own,
+    whose state is dealt over as many partitions as their size calls for.
     """
     stored = spark.read.parquet(path)
-    session = spark.newSession()
-    partitions = max(spark.sparkContext.defaultParallelism, ceil(fs.size_bytes(spark, path) / STATE_BYTES))
+    session, size = spark.newSession(), fs.size_bytes(spark, path)
+    partitions = max(spark.sparkContext.defaultParallelism, ceil(size / PARTITION_BYTES))
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     files = len(stored._jdf.inputFiles())
     reader = session.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, ceil(files / BATCHES)))
@@ -231,4 +226,5 @@ def document_stream(spark: SparkSession, path: str) -> DataFrame:
         # Streams read folders only.
         path, name = path.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-    return reader.parquet(path)
+    buckets = max(partitions, ceil(size / BUCKET_BYTES))
+    return compare_orders(count_failures(reader.parquet(path), labels, buckets))

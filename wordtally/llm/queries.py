@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.contamination import contaminated
-from wordtally.llm.filter_audit import audit_filters, document_stream
+from wordtally.llm.filter_audit import audit_filters
 from wordtally.llm.forest import nearest_neighbours
 from wordtally.llm.mixing import mix_sources, word_count
 from wordtally.llm.nearest import top_k
@@ -117,5 +117,4 @@ def token_counts(spark: SparkSession, folder: str, ranks: str | None = None) ->
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source, for every order in which they can run."""
-    docs = document_stream(spark, table_path(folder, "documents"))
-    return audit_filters(docs, read_table(spark, folder, "labels"))
+    return audit_filters(spark, table_path(folder, "documents"), read_table(spark, folder, "labels"))
