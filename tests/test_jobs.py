@@ -112,15 +112,8 @@ def test_cli_exit_codes_and_phase_times(tmp_path):
     submit = os.path.join(os.path.dirname(pyspark.__file__), "bin", "spark-submit")
     cli = os.path.join(repo, "wordtally", "cli.py")
     (tmp_path / "in.txt").write_text("a b a\nb c\n")
-    events = tmp_path / "events"
-    events.mkdir()
     env = dict(os.environ, PYTHONPATH=repo, PYSPARK_PYTHON=sys.executable)
-    confs = [
-        "--conf", "spark.ui.enabled=false",
-        "--conf", "spark.eventLog.enabled=true",
-        "--conf", f"spark.eventLog.dir={events}",
-        "--conf", "spark.eventLog.compress=false",
-    ]
+    confs = ["--conf", "spark.ui.enabled=false"]
 
     def run(*args):
         return subprocess.run(

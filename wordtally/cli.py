@@ -78,8 +78,6 @@ def main(argv: list[str] | None = None) -> int:
                 lines, args.output, maps, reduces, combine=not args.no_combine, multiline=multiline,
                 spread=False, input_shuffles=int(bool(args.table and args.key)),
             )
-            if run.note:
-                print(run.note, file=sys.stderr)
             print(
                 f"wall_ms={run.wall_ms} maps={run.maps} reduces={run.reduces} "
                 f"map_task_ms={run.map_ms} reduce_task_ms={run.reduce_ms}"
