@@ -19,8 +19,8 @@ from pyspark.sql.window import Window
 
 from wordtally.llm.texts import WORD_PATTERN
 
-MAX_PATTERNS = 100_000
-"""Most membership patterns that are summed up on the driver; more is an error."""
+BROADCAST_PATTERNS = 100_000
+"""Most membership patterns whose plan is broadcast to the documents; a larger one is joined by shuffle."""
 
 SLICES = 4096
 """Slices of the seeded order in which a pattern's words are summed."""
@@ -55,48 +55,67 @@ def route_words(supply: dict[tuple, int], targets: dict, max_repeats: int) -> di
 
     ``supply`` holds the words of each pattern, a tuple of sources;
     ``targets`` the words each source should get. The k-th copy of a word
-    costs k, so the cheapest flow repeats as little as it can. Paths of least
-    cost are filled one after the other; a later path may take words back
-    from a source and give it another pattern's instead.
+    costs k, so the cheapest flow repeats as little as it can. Each round finds
+    the cheapest way from the patterns to the sources that are not full, and
+    fills all paths that are as cheap and as short at once; a later path may
+    take words back from a source and give it another pattern's instead.
     """
-    graph: dict = defaultdict(dict)
-    left: dict = {}
-    costs: dict = {}
-
-    def connect(a: object, b: object, capacity: int, cost: int) -> None:
-        graph[a][b] = graph[b][a] = True
-        left[a, b], left[b, a] = capacity, 0
-        costs[a, b], costs[b, a] = cost, -cost
-
+    start, end = 0, 1
+    patterns = {pattern: 2 + i for i, pattern in enumerate(supply)}
+    sources = {source: 2 + len(supply) + i for i, source in enumerate(targets)}
+    ways: list[list[int]] = [[] for _ in range(2 + len(supply) + len(targets))]
+    ends: list[int] = []
+    left: list[int] = []
+    lengths: list[int] = []
+    longest = 2 * len(ways)  # costs outweigh the number of steps
+
+    def connect(a: int, b: int, capacity: int, cost: int) -> None:
+        """Add a way and, next to it, the way back."""
+        for origin, target, room, price in ((a, b, capacity, cost), (b, a, 0, -cost)):
+            ways[origin].append(len(ends))
+            ends.append(target)
+            left.append(room)
+            lengths.append(price * longest + 1)
+
+    copies = {pattern: range(2 * max_repeats * i, 2 * max_repeats * (i + 1), 2) for i, pattern in enumerate(supply)}
     for pattern, words in supply.items():
         for copy in range(1, max_repeats + 1):
-            connect("from", ("copy", pattern, copy), words, copy)
-            connect(("copy", pattern, copy), ("pattern", pattern), words, 0)
+            connect(start, patterns[pattern], words, copy)
+    for pattern, words in supply.items():
         for source in set(pattern):
-            connect(("pattern", pattern), ("source", source), max_repeats * words, 0)
+            connect(patterns[pattern], sources[source], max_repeats * words, 0)
     for source, words in targets.items():
-        connect(("source", source), "to", round(words), 0)
+        connect(sources[source], end, round(words), 0)
     while True:
-        cost, came, queue = {"from": 0}, {}, deque(["from"])
+        away, queue = {start: 0}, deque([start])
         while queue:
             a = queue.popleft()
-            for b in graph[a]:
-                if left[a, b] > 0 and cost[a] + costs[a, b] < cost.get(b, float("inf")):
-                    cost[b], came[b] = cost[a] + costs[a, b], a
-                    queue.append(b)
-        if "to" not in came:
-            break
-        path, b = [], "to"
-        while b != "from":
-            path.append((came[b], b))
-            b = came[b]
-        words = min(left[step] for step in path)
-        for a, b in path:
-            left[a, b] -= words
-            left[b, a] += words
-    return {
-        p: sum(left[("copy", p, c), "from"] for c in range(1, max_repeats + 1)) for p in supply
-    }
+            for way in ways[a]:
+                if left[way] > 0 and away[a] + lengths[way] < away.get(ends[way], float("inf")):
+                    away[ends[way]] = away[a] + lengths[way]
+                    queue.append(ends[way])
+        if end not in away:
+            return {p: sum(left[way + 1] for way in copies[p]) for p in supply}
+        tried, path, here = [0] * len(ways), [], start
+        while True:
+            if here == end:
+                words = min(left[way] for way in path)
+                for way in path:
+                    left[way] -= words
+                    left[way ^ 1] += words
+                path, here = [], start
+            while tried[here] < len(ways[here]):
+                way = ways[here][tried[here]]
+                if left[way] > 0 and away.get(ends[way]) == away[here] + lengths[way]:
+                    path.append(way)
+                    here = ends[way]
+                    break
+                tried[here] += 1
+            else:
+                if not path:
+                    break
+                here = ends[path.pop() ^ 1]
+                tried[here] += 1
 
 
 def source_weights(sources: list) -> dict:
@@ -127,10 +146,11 @@ def mix_sources(docs: DataFrame, weigh=source_weights, max_repeats: int = 3, see
     docs = docs.select("doc_id", F.coalesce("size", F.lit(0)).alias("size"), own.alias("sources"))
     docs = docs.withColumn("slice", slice_of).checkpoint()
     sums = docs.groupBy("sources").agg(F.sum("size").alias("words"))
-    rows = sums.limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
-    supply = {tuple(r.sources): r.words for r in rows}
+    supply = {tuple(r.sources): r.words for r in sums.toLocalIterator()}
+
+    def shared(plan: DataFrame) -> DataFrame:
+        return F.broadcast(plan) if len(supply) <= BROADCAST_PATTERNS else plan
+
     sizes: dict = defaultdict(int)
     for pattern, words in supply.items():
         for source in pattern:
@@ -154,12 +174,12 @@ def mix_sources(docs: DataFrame, weigh=source_weights, max_repeats: int = 3, see
         docs.groupBy("sources", "slice")
         .agg(F.sum("size").alias("words"))
         .withColumn("before", before)
-        .join(F.broadcast(plan.select("sources", "rest")), "sources")
+        .join(shared(plan.select("sources", "rest")), "sources")
         .where("before <= rest")
         .groupBy("sources")
         .agg(F.max_by("before", "slice").alias("before"), F.max("slice").alias("cut"))
     )
-    planned = docs.join(F.broadcast(plan.join(cut, "sources")), "sources")
+    planned = docs.join(shared(plan.join(cut, "sources")), "sources")
     order = Window.partitionBy("sources").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
     running = F.col("before") + F.sum("size").over(order)
     at_cut = planned.where("slice = cut").withColumn("more", running - F.col("size") / 2 <= F.col("rest"))

@@ -55,7 +55,7 @@ PATTERNS = (
     # A secret in quotes may hold spaces; one without ends before punctuation that closes a sentence.
     rf"(?=[PpSsKkCcMmПп]){SECRET_LABEL}"
     r"(?:\"[^\"\r\n]++\"|'[^'\r\n]++'|[^\s\"'](?:[^\s\"']*[^\s\"'.,;:!?)\]}])?)",
-    r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
     r"\+\d(?:[ .()/-]{0,2}\d){6,14}(?!\d)",
@@ -78,6 +78,8 @@ ENTITY = "|".join(PATTERNS)
 LATIN = ("bdfgklmnprstvz", "aeiou", {"female": "na", "male": "r", "family": "n"})
 CYRILLIC = ("бвгдзклмнпрст", "аеиоу", {"female": "на", "male": "р", "family": "н"})
 """Consonants, vowels and endings that invented names are made of, by script."""
+CROWDED = 16
+"""Attempts after which a surrogate may look less like the original."""
 
 
 def _chars(text: Column) -> Column:
@@ -149,12 +151,18 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
     phone numbers keep their country code, card numbers their first digit
     and their check sum, access keys their prefix, hexadecimal secrets their
     alphabet, e-mail addresses their top-level domain; names match gender and
-    script. A name grows by a syllable with every further attempt, and a
-    secret by a letter, so that they never run out.
+    script.
+
+    Surrogates never run out. With every further attempt a name grows by a
+    syllable, a secret or e-mail address by a letter. From the fifth attempt on
+    numbers give up what they keep, digit by digit, and should nearly all
+    numbers of a length really occur, phone numbers get letters and addresses
+    larger parts from the ``CROWDED``-th attempt on.
     """
     kind, value = F.substring_index(name, ":", 1), F.regexp_replace(name, "^[^:]*:", "")
     digest = F.sha2(F.concat_ws("\n", F.lit(key), name, attempt.cast("string")).cast("binary"), 512)
 
+    letters_too = kind.isin("phone", "national") & (attempt >= CROWDED)
     letters = F.when((kind == "secret") & value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
 
     def draw(i: Column | int, n: Column | int) -> Column:
@@ -166,7 +174,7 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
             F.transform(
                 _chars(text),
                 lambda c, i: F.when(i < fixed, c)
-                .when(c.rlike("[0-9]"), draw(i, 10).cast("string"))
+                .when(c.rlike("[0-9]"), F.when(letters_too, F.char(97 + draw(i, 26))).otherwise(draw(i, 10).cast("string")))
                 .when(c.rlike("[a-z]"), F.char(97 + draw(i, letters)))
                 .when(c.rlike("[A-Z]"), F.char(65 + draw(i, letters)))
                 .when(c.rlike(r"\p{L}"), F.char(97 + draw(i, 26)))
@@ -175,13 +183,18 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
             "",
         )
 
-    number = redrawn(value, F.lit(1))
+    def kept(digits: Column | int) -> Column:
+        return F.greatest(digits - F.greatest(attempt - 3, F.lit(0)), F.lit(0))
+
+    number = redrawn(value, kept(F.lit(1)))
     check = F.pmod(F.right(number, F.lit(1)).cast("int") + _luhn(value) - _luhn(number), F.lit(10))
     top = F.concat(F.lit("."), F.substring_index(value, ".", -1))
-    phone = redrawn(value, F.length(F.regexp_extract(value, "^" + COUNTRY_CODE, 0)))
-    national = redrawn(value, F.length(F.regexp_extract(value, "^(?:0+|[18](?=[0-9]{10}$))?", 0)))
+    phone = redrawn(value, kept(F.length(F.regexp_extract(value, "^" + COUNTRY_CODE, 0))))
+    national = redrawn(value, kept(F.length(F.regexp_extract(value, "^(?:0+|[18](?=[0-9]{10}$))?", 0))))
     longer = F.left(F.translate(digest, "0123456789", "ghijkmnopq"), attempt)
 
+    part = F.when(attempt < CROWDED, 254).otherwise(998)
+
     def invented(script: tuple) -> Column:
         consonants, vowels, endings = script
         syllables = F.transform(
@@ -197,8 +210,8 @@ def surrogate_value(name: Column, attempt: Column, key: str) -> Column:
         return F.initcap(F.concat(F.array_join(syllables, ""), ending))
 
     return (
-        F.when(kind == "email", F.concat(redrawn(F.left(value, F.length(value) - F.length(top)), F.lit(0)), top))
-        .when(kind == "address", F.concat_ws(".", *((1 + draw(i, 254)).cast("string") for i in range(4))))
+        F.when(kind == "email", F.concat(longer, redrawn(F.left(value, F.length(value) - F.length(top)), F.lit(0)), top))
+        .when(kind == "address", F.concat_ws(".", *((1 + draw(i, part)).cast("string") for i in range(4))))
         .when(kind == "phone", phone)
         .when(kind == "number", F.concat(F.left(number, F.length(number) - 1), check.cast("string")))
         .when(kind == "key", redrawn(value, F.lit(4)))
