@@ -52,9 +52,6 @@ def instruction_template(turns: list[tuple[str, str]]) -> str:
     )
 
 
-instruction_template.context = 0
-
-
 TURN = re.compile(
     r"\[INST\] (?P<user>(?:[^\\\[<]|\\.)*) \[/INST\]|<s>(?P<assistant>(?:[^\\\[<]|\\.)*)</s>"
     r"|\[ROLE (?P<role>(?:[^\\\[<]|\\.)*)\[TEXT\](?P<text>(?:[^\\\[<]|\\.)*)\[/ROLE\]",

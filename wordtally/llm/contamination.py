@@ -7,6 +7,9 @@ So an Aho-Corasick automaton finds all pieces in one pass over the text, and
 only the places it points at are measured with Myers' bit-parallel edit
 distance. Short pieces also occur by chance; such places are ruled out by
 measuring the piece with its neighbour first, then ever larger parts.
+
+Items of under ``SHORT_ITEM`` characters, such as "Yes", occur in most texts.
+They only count where they are a whole line.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -24,6 +28,8 @@ from wordtally.llm.texts import byte_texts
 
 ITEM_CHARS_AT_ONCE = 20_000_000
 """Characters of benchmark items searched for in one pass; more items take more passes."""
+SHORT_ITEM = 25
+"""Characters, normalised, from which on an item is searched for within lines."""
 
 OTHER_THAN_WORDS = re.compile(r"[\W_]+")
 
@@ -99,11 +105,15 @@ class Item(Pattern):
 
 
 class Benchmark:
-    """All pieces of a set of items in one automaton."""
-
-    def __init__(self, items: list[tuple[int, str]], max_error_rate: float) -> None:
-        texts = ((i, normalised(t or "")) for i, t in items)
-        self.items = [Item(i, t, max_error_rate) for i, t in texts if t]
+    """All pieces of a set of items in one automaton, but for items of under ``short_item`` characters."""
+
+    def __init__(self, items: list[tuple[int, str]], max_error_rate: float, short_item: int = 0) -> None:
+        texts = [(i, normalised(t or "")) for i, t in items]
+        self.items = [Item(i, t, max_error_rate) for i, t in texts if len(t) >= max(1, short_item)]
+        self.short: dict[str, list[int]] = defaultdict(list)
+        for item_id, text in texts:
+            if 0 < len(text) < short_item:
+                self.short[text].append(item_id)
         owners: dict[str, list[tuple[int, int, int]]] = defaultdict(list)
         for n, item in enumerate(self.items):
             for i, (start, piece) in enumerate(item.pieces):
@@ -113,6 +123,18 @@ class Benchmark:
             self.automaton.add_word(piece, (len(piece), found))
         self.automaton.make_automaton()
 
+    def whole_lines(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """``(item_id, 0, end)`` of each short item that is a line of a text as it stands, at its first place."""
+        if not self.short:
+            return
+        found, start = set(), 0
+        for line in text.splitlines(keepends=True):
+            start += len(line)
+            for item_id in self.short.get(normalised(line), ()):
+                if item_id not in found:
+                    found.add(item_id)
+                    yield item_id, 0, len(normalised(text[:start]))
+
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """``(item_id, edits, end)`` of each item that occurs in a normalised text, at its best place."""
         if not self.items or not text:
@@ -152,14 +174,16 @@ def contaminated(docs: DataFrame, items: DataFrame, max_error_rate: float = 0.1)
     found = None
     for n in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == n)
-        benchmark = Benchmark([(r.item_id, r.text) for r in part.select("item_id", "text").collect()], max_error_rate)
+        texts = [(r.item_id, r.text) for r in part.select("item_id", "text").collect()]
+        benchmark = Benchmark(texts, max_error_rate, SHORT_ITEM)
 
         def search(batches: Iterator[pa.RecordBatch], benchmark=benchmark) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                texts = (text.decode("utf-8", "replace") for text in byte_texts(batch["text"]))
                 rows = [
                     (doc_id, *match)
-                    for doc_id, text in zip(batch["doc_id"].to_pylist(), byte_texts(batch["text"]), strict=True)
-                    for match in benchmark.matches(normalised(text.decode("utf-8", "replace")))
+                    for doc_id, text in zip(batch["doc_id"].to_pylist(), texts, strict=True)
+                    for match in chain(benchmark.matches(normalised(text)), benchmark.whole_lines(text))
                 ]
                 columns = zip(*rows, strict=True) if rows else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
