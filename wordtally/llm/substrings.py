@@ -1,17 +1,16 @@
-"""Passages that repeat across documents, found by recompression and cut out.
+"""Passages that repeat across documents, found by naming their windows and cut out.
 
 A passage is repeated if a window of ``WINDOW`` consecutive words also starts
 in a document with a smaller id. Comparing every window of a corpus would move
 more data than the corpus holds, so most are ruled out first:
 
-1. Recompression names words, then in each round merges runs of equal names
-   and pairs of a "left" and a "right" name into a new name. Names are hashes
-   of what they stand for, so they agree across all documents without a
-   dictionary, and whether a gap between two words survives a round depends
-   only on the few names next to it. Equal passages thus keep the same gaps.
-2. Each window is represented by the gap inside it that survives the most
-   rounds, named by the symbols around it. Windows share representatives with
-   their neighbours, so there is about one for every five words.
+1. Every gap between two words is named by a hash of the words next to it, and
+   ranked by whether it would outlast two rounds of merging runs and pairs of
+   equal words. Both depend only on the few words around the gap, so equal
+   passages have the same names and ranks in all documents.
+2. Each window is represented by the best-ranked gap inside it. Windows share
+   representatives with their neighbours, so there is about one for every five
+   words.
 3. Names held by one document only rule out all their windows. The windows of
    shared names are compared in full.
 """
