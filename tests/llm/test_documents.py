@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wordtally.llm import queries
 from wordtally.llm.components import connected_components
@@ -162,6 +163,28 @@ def test_repeated_lines_match_counting_all_lines(spark, docs, data_root):
     assert {r.doc_id: r.kept_sha256 for r in queries.repeated_lines(spark, folder).collect()} == digest
 
 
+def test_a_line_in_very_many_documents_stays_in_the_first(spark):
+    rows = [(i // 2, f"shared by everyone\nonly in {i} of them\nin a few of all {i % 200}") for i in range(3, 900)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = drop_repeated_lines(table.repartition(7)).collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id for r in got if "shared by everyone" in r.text} == {1}
+    few = {}
+    for i, text in rows:
+        few.setdefault(text.split("\n")[2], i)
+    assert {(r.doc_id, line) for r in got for line in r.text.split("\n") if "few" in line} == {(i, x) for x, i in few.items()}
+
+
+def test_extra_columns_with_working_names_pass_through_line_removal(spark):
+    names = ["_id", "id", "dropped", "others", "first", "h1", "part"]
+    row = spark.createDataFrame([(1, "the same line"), (2, "the same line")], "doc_id bigint, text string")
+    for n in names:
+        row = row.withColumn(n, F.concat(F.lit(n), "doc_id"))
+    got = drop_repeated_lines(row.withColumn("n_lines", F.lit("old"))).orderBy("doc_id").collect()
+    assert [[r[n] for n in names] for r in got] == [[f"{n}{i}" for n in names] for i in (1, 2)]
+    assert [(r.text, r.n_lines, r.n_dropped) for r in got] == [("the same line", 1, 0), ("", 1, 1)]
+
+
 def test_line_operator_uses_no_python_workers(docs):
     plan = drop_repeated_lines(docs)._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
