@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 WORDS = {x: " ".join(f"{x}{i}" for i in range(40)) for x in "abcdef"}
@@ -44,3 +46,21 @@ def test_benchmark_items_are_found_without_an_id(spark, tmp_path):
 def test_first_stages_keep_rows_without_an_id(spark, data_root):
     docs = documents(spark, ROWS)
     assert pipeline.drop_lines(spark, docs, "").count() == len(ROWS)
+
+
+def test_all_stages_take_columns_of_any_name(spark, tmp_path):
+    names = ["quality", "score", "size", "copies", "_id", "found", "others", "n_dropped", "place"]
+    docs = documents(spark, [(i, f"{WORDS[x]}\n{x} says so") for i, x in enumerate("abcde")])
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, WORDS["a"])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = pipeline.run(spark, str(tmp_path)).collect()
+    # The source without a name should give 115 of 172 words and has one document; the other gives 57.
+    copies = {r.doc_id: r.copies for r in rows}
+    assert copies.pop(3) == 3
+    assert list(copies.values()) == [1] and set(copies) < {1, 2, 4}
+    for r in rows:
+        assert r.size == 43
+        assert all(r[n] == f"{n}{r.doc_id}" for n in names if n not in ("size", "copies"))
