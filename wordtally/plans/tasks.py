@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import tasks as task_ops
 from wordtally.operators.ranking import ranked
+from wordtally.operators.slots import phase_lengths
 from wordtally.plans.runs import counter_value
 from wordtally.session import fresh_dir
 from wordtally.sources.tables import job_runs, run_counters, task_attempts, task_spills
@@ -318,3 +319,28 @@ def job_history_audit(spark: SparkSession, folder: str, out: str | None = None)
     audited = spark.read.parquet(stored)
     audited.where(F.size("issues") == 0).drop("issues").write.parquet(out or fresh_dir(spark, "sound_runs"))
     return audited.select("run_id", F.inline("issues"))
+
+
+def slot_forecast(
+    spark: SparkSession, folder: str, slots: tuple[int, ...] = (1, 2, 4, 8, 16, 32)
+) -> DataFrame:
+    """``(run_id, slots, est_ms)``: how long each successful run would take with other numbers of task slots.
+
+    Reduce tasks start when all map tasks have ended. A task takes as long as its
+    fastest successful attempt; runs without a timed task in both phases are left out.
+    """
+    runs = job_runs(spark, folder, "status").where("status = 'SUCCEEDED'")
+    tasks = (
+        task_attempts(spark, folder, "run_id", "phase", "task_index", "status", "run_ms")
+        .where("status = 'SUCCEEDED' AND run_ms IS NOT NULL AND phase IN ('map', 'reduce')")
+        .groupBy("run_id", "phase", "task_index")
+        .agg(F.min("run_ms").alias("run_ms"))
+        .join(runs, "run_id", "left_semi")
+    )
+    return (
+        phase_lengths(tasks, slots)
+        .groupBy("run_id", "slots")
+        .agg(F.sum("ms").alias("est_ms"), F.count("*").alias("phases"))
+        .where("phases = 2")
+        .drop("phases")
+    )
