@@ -14,6 +14,8 @@ token rows, so their cost grows with the number of distinct words.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,7 +134,7 @@ def run_plan(loads: list[int], c: int) -> dict[str, list[int]]:
     q = [(x - low) // c for x in loads]
     r = [(x - low) % c for x in loads]
     qs = sorted(q)
-    prefix = [sum(qs[: k + 1]) for k in range(len(qs))]
+    prefix = list(accumulate(qs))
     below = [(k + 1) * qs[k + 1] - prefix[k] for k in range(len(qs) - 1)]
     order = sorted(range(len(loads)), key=lambda j: (r[j], j))
     return {
