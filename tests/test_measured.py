@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import shard_of
+from wordtally.operators.sinks import read_counts
 from wordtally.plans import corpus, measured, tasks
 from wordtally.plans.history import count_and_record, record_run
 from wordtally.plans.measured import CountJob, measure
@@ -56,6 +58,18 @@ def test_sweep_reports_the_tasks_that_ran(spark, sf001, totals):
     assert len(rows) == 4 and {(r.n_tokens, r.n_words) for r in rows} == {(totals.n_tokens, totals.n_words)}
 
 
+def test_only_summed_words_are_hashed_to_shards(spark):
+    lines = spark.createDataFrame([("to be or not to be",)], "line string")
+    job, out = CountJob("number", lines, 3), fresh_dir(spark, "shards")
+    plan = job.counts()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(word" in plan and "regexp_extract_all" not in plan
+    job.run(out)
+    written = read_counts(spark, out).withColumn("file", F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int"))
+    assert {(r.word, r.cnt) for r in written.where(F.col("file") == shard_of("word", 3)).collect()} == {
+        ("to", 2), ("be", 2), ("or", 1), ("not", 1)
+    }
+
+
 def test_runs_with_other_counts_are_refused(spark):
     lines = [spark.createDataFrame([(text,)], "line string") for text in ("a b a", "a b b")]
     jobs = [CountJob(str(i), table, 2) for i, table in enumerate(lines)]
