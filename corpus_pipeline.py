@@ -36,7 +36,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = read_table(spark, folder, "labels", "doc_id", "quality").where(~is_held_out(F.col("doc_id")))
     rows = set_apart(docs, *USED)
-    model = fit_quality(rows.join(labels, "doc_id"))
+    model = fit_quality(rows, labels)
     return score_quality(rows, model).where(F.col("score") >= PASS_SCORE).select(*brought_back(docs.columns, *USED))
 
 

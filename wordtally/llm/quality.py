@@ -174,9 +174,11 @@ def fit_preferences(table: DataFrame, penalty: float) -> np.ndarray:
     return weights
 
 
-def fit_quality(labelled: DataFrame, penalty: float = 1e-4) -> QualityModel:
-    """Learn from all ``labelled`` rows with ``text`` and ``quality`` (1 good, 0 bad).
+def fit_quality(docs: DataFrame, labels: DataFrame | None = None, penalty: float = 1e-4) -> QualityModel:
+    """Learn from all rows of ``docs`` with a ``text`` and a ``quality`` (1 good, 0 bad).
 
+    ``labels`` holds ``doc_id`` and ``quality`` if they are a table of their own. They
+    are joined to the features, so that no text is shuffled.
     Rows with a null label are left out. Features are computed once and kept on
     the executors' disks while the model is fitted; only sums come to the driver.
     Without labels of both kinds nothing can be compared: then every document passes.
@@ -186,8 +188,11 @@ def fit_quality(labelled: DataFrame, penalty: float = 1e-4) -> QualityModel:
     def shape(texts: pa.Array) -> pa.Array:
         return pa.array([features(t) for t in byte_texts(texts)], pa.list_(pa.float64()))
 
-    table = labelled.where("quality IN (0, 1)").select(shape("text").alias("x"), F.col("quality").cast("int").alias("quality"))
-    table = table.persist(StorageLevel.DISK_ONLY)
+    if labels is None:
+        table = docs.where("quality IN (0, 1)").select(shape("text").alias("x"), "quality")
+    else:
+        table = docs.select("doc_id", shape("text").alias("x")).join(labels.where("quality IN (0, 1)"), "doc_id")
+    table = table.select("x", F.col("quality").cast("int").alias("quality")).persist(StorageLevel.DISK_ONLY)
     try:
         kinds = {r.quality: r["count"] for r in table.groupBy("quality").count().collect()}
         if len(kinds) < 2:
@@ -198,10 +203,11 @@ def fit_quality(labelled: DataFrame, penalty: float = 1e-4) -> QualityModel:
         def utility(x: pa.Array) -> pa.Array:
             return pa.array(x.flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES) @ weights)
 
-        utilities = table.select(utility("x").alias("utility"))
+        # Equal utilities are told apart, so that those of many copies are sorted by several tasks.
+        utilities = table.select(utility("x").alias("utility"), F.monotonically_increasing_id().alias("nth"))
         spread = utilities.agg(F.stddev_pop("utility")).first()[0]
         n_bad = kinds[0]
-        ranked = utilities.orderBy("utility").rdd.zipWithIndex()
+        ranked = utilities.orderBy("utility", "nth").rdd.zipWithIndex()
         around = ranked.filter(lambda r: n_bad - 1 <= r[1] <= n_bad).map(lambda r: r[0].utility).collect()
         return QualityModel(weights, float(np.mean(around)), spread / 4 or 1.0)
     finally:

@@ -83,7 +83,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality, learned from the labelled ones outside the held-out part."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     labels = read_table(spark, folder, "labels", "doc_id", "quality").where(~is_held_out(F.col("doc_id")))
-    scored = score_quality(docs, fit_quality(docs.join(labels, "doc_id")))
+    scored = score_quality(docs, fit_quality(docs, labels))
     return scored.select(
         "doc_id",
         F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
