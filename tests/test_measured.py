@@ -70,6 +70,14 @@ def test_only_summed_words_are_hashed_to_shards(spark):
     }
 
 
+def test_one_file_of_words_needs_no_shard_hash(spark):
+    lines = spark.createDataFrame([("to be or not to be",)], "line string")
+    job, out = CountJob("compress", lines, 1, compression="bzip2"), fresh_dir(spark, "one")
+    assert "regexp_extract_all" not in job.counts()._jdf.queryExecution().executedPlan().toString()
+    job.run(out)
+    assert [(r.word, r.cnt) for r in read_counts(spark, out).collect()] == [("be", 2), ("not", 1), ("or", 1), ("to", 2)]
+
+
 def test_runs_with_other_counts_are_refused(spark):
     lines = [spark.createDataFrame([(text,)], "line string") for text in ("a b a", "a b b")]
     jobs = [CountJob(str(i), table, 2) for i, table in enumerate(lines)]
