@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from wordtally.llm import queries
 from wordtally.llm.components import connected_components
 from wordtally.llm.repeated_lines import drop_repeated_lines
 from wordtally.llm.simhash import block_masks, near_duplicates
-from wordtally.llm.substrings import WINDOW, cut_repeated_passages
+from wordtally.llm.substrings import LONG_WORD, WINDOW, Words, cut_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i % 977}" for i in range(30_000))
@@ -133,6 +134,25 @@ def test_repeated_passages_match_comparing_every_window(spark, docs, data_root):
     assert any(removed for *_, removed in want)
 
 
+def test_words_are_named_by_all_their_bytes_wherever_they_stand():
+    ends = [b"", b"\0", b"\0\0", b"a", b"b", "é".encode(), b"\xe2\x80\x83"]
+    words = sorted({b"x" * n + end for n in range(2 * LONG_WORD) for end in ends} - {b""})
+    texts = [b" ".join(words), b"", b" \t", b"\r\n".join(reversed(words)) + b" ", words[0]]
+    found = Words(texts)
+    names = np.split(found.names(), found.edges[1:-1])
+    assert [len(n) for n in names] == [len(words), 0, 0, len(words), 1]
+    assert len(set(names[0])) == len(words)
+    assert list(names[0]) == list(names[3][::-1]) and names[4][0] == names[0][0]
+    assert found.joined(np.ones(len(found.owner), bool)) == [b" ".join(t.split()) for t in texts]
+
+
+def test_passages_of_long_words_are_cut(spark):
+    passage = " ".join("語" * (LONG_WORD // 3 + i % 3) + str(i) for i in range(WINDOW))
+    texts = [(1, f"a {passage} b"), (2, f"{passage}\u2003c d"), (3, f"\x0b{passage}\x0b"), (4, passage[:-1])]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert {tuple(r) for r in cut_repeated_passages(table).collect()} == cut_passages(texts)
+
+
 def drop_lines(texts: list[tuple[int, str]]) -> dict[int, tuple]:
     def key(line: str) -> str:
         return re.sub("[A-Z]+", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))

@@ -18,9 +18,11 @@ more data than the corpus holds, so most are ruled out first:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,27 +34,69 @@ WINDOW = 13
 REACH = 3
 """Words on either side of a gap that its name covers; two rounds look no further than two."""
 
-WORDS_AT_ONCE = 200_000
-"""Words of consecutive documents that are handled together, to bound memory."""
+BYTES_AT_ONCE = 1 << 20
+"""Text of consecutive documents that is handled together, to bound memory."""
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 POWERS = np.cumprod(np.full(WINDOW, FACTOR), dtype=np.uint64)
 HOLDERS = "name bigint, doc_id bigint, known tinyint, apart bigint"
 
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+LONG_WORD = 64
+"""Words of more bytes are hashed one by one."""
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
-class WordNames(dict):
-    """Hash of each word, remembered while there are fewer than ``limit`` words."""
 
-    limit = 500_000
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Each number with every bit depending on all its bits; different numbers stay different."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x = (x ^ x >> np.uint64(33)) * np.uint64(factor)
+    return x ^ x >> np.uint64(33)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        name = self[word] = xxhash.xxh64_intdigest(word)
-        return name
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+class Words:
+    """The words of some texts, as places in the joined bytes.
+
+    The words of text ``i`` are those from ``edges[i]`` up to ``edges[i + 1]``.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        # Blanks around each text, and enough at the end to read eight bytes from the start of any word.
+        self.data = np.frombuffer(b"\n".join([b"", *texts, b"\n" * 8]), np.uint8)
+        blank = BLANK[self.data]
+        turns = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+        self.starts, self.ends = turns[::2], turns[1::2]
+        self.edges = np.searchsorted(self.starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.edges))
+        self.inside = self.owner[: 1 - WINDOW] == self.owner[WINDOW - 1 :]
+        """Whether the window from each word on lies in one text."""
+
+    def names(self) -> np.ndarray:
+        """Hash of each word, taken eight bytes at a time over all words."""
+        sizes = self.ends - self.starts
+        names = sizes.astype(np.uint64) * FACTOR
+        eights = np.lib.stride_tricks.sliding_window_view(self.data, 8)
+        for done in range(0, LONG_WORD, 8):
+            at = np.flatnonzero(sizes > done)
+            piece = eights[self.starts[at] + done].view("<u8")[:, 0]
+            names[at] = _mixed(names[at] ^ piece & FIRST_BYTES[np.minimum(sizes[at] - done, 8)])
+        for i in np.flatnonzero(sizes > LONG_WORD):
+            names[i] = xxhash.xxh64_intdigest(self.data[self.starts[i] : self.ends[i]])
+        return names
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Where each text's part of the sum over all words begins, and where the last one ends."""
+        return np.append(0, np.cumsum(values))[self.edges]
+
+    def joined(self, kept: np.ndarray) -> list[bytes]:
+        """The kept words of each text, with one space between them."""
+        data, step = self.data.copy(), np.zeros(len(self.data), np.int8)
+        data[self.ends] = ord(" ")
+        step[self.starts[kept]] += 1
+        step[self.ends[kept] + 1] -= 1
+        text = data[np.cumsum(step, dtype=np.int8).view(bool)].tobytes()
+        bounds = self.per_text(np.where(kept, self.ends - self.starts + 1, 0)).tolist()
+        return [text[a : max(a, b - 1)] for a, b in pairwise(bounds)]
 
 
 def sequence_names(names: np.ndarray, length: int) -> np.ndarray:
@@ -87,21 +131,22 @@ def window_anchors(names: np.ndarray) -> np.ndarray:
     return best
 
 
-def _documents(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]], list]]:
-    """Consecutive documents of a batch: ids, words and the names that came along, if any."""
-    ids, texts = batch["doc_id"].to_pylist(), byte_texts(batch["text"])
-    marks = batch["names"] if "names" in batch.schema.names else [None] * len(ids)
-    part: tuple = ([], [], [])
-    held = 0
-    for doc_id, text, names in zip(ids, texts, marks, strict=True):
-        words = text.split()
-        for column, value in zip(part, (doc_id, words, names), strict=True):
-            column.append(value)
-        held += len(words)
-        if held >= WORDS_AT_ONCE:
-            yield part
-            part, held = ([], [], []), 0
-    yield part
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Consecutive documents of a batch, and their words."""
+    texts, start, held = byte_texts(batch["text"]), 0, 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= BYTES_AT_ONCE or end == len(texts):
+            yield batch.slice(start, end - start), Words(texts[start:end])
+            start, held = end, 0
+
+
+def _among(names: np.ndarray, owner: np.ndarray, listed: pa.ListArray) -> np.ndarray:
+    """Whether each name is in the list of the text that holds it."""
+    lengths = pc.fill_null(pc.list_value_length(listed), 0).to_numpy()
+    theirs = np.repeat(np.arange(len(listed)), lengths)
+    wanted = listed.flatten().to_numpy().view(np.uint64) + theirs.astype(np.uint64) * FACTOR
+    return pc.is_in(pa.array(names + owner.astype(np.uint64) * FACTOR), pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
 def _holders(names: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
@@ -128,68 +173,49 @@ def _emit(choose: Callable) -> Callable:
     """A task that names the words of documents and returns the holders of what ``choose`` picks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordNames()
         for batch in batches:
-            for ids, texts, marks in _documents(batch):
-                names = cache.of([w for words in texts for w in words])
-                owner = np.repeat(np.arange(len(ids)), [len(w) for w in texts])
-                if len(names) < WINDOW:
-                    continue
-                inside = owner[: 1 - WINDOW] == owner[WINDOW - 1 :]
-                picked, at = choose(names, owner, inside, marks)
-                yield _holders(picked, np.array(ids, np.int64)[owner[at]])
+            for part, words in _parts(batch):
+                picked, at = choose(part, words)
+                yield _holders(picked, part["doc_id"].to_numpy()[words.owner[at]])
 
     return run
 
 
-def _pick_anchors(names: np.ndarray, owner: np.ndarray, inside: np.ndarray, _: list) -> tuple:
-    at = np.flatnonzero(inside)
-    anchors = window_anchors(names)[at]
+def _pick_anchors(_: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    at = np.flatnonzero(words.inside)
+    anchors = window_anchors(words.names())[at]
     # Neighbouring windows mostly share their representative.
     change = np.ones(len(at), bool)
-    change[1:] = (anchors[1:] != anchors[:-1]) | (owner[at[1:]] != owner[at[:-1]])
+    change[1:] = (anchors[1:] != anchors[:-1]) | (words.owner[at[1:]] != words.owner[at[:-1]])
     return anchors[change], at[change]
 
 
-def _pick_windows(names: np.ndarray, owner: np.ndarray, inside: np.ndarray, marks: list) -> tuple:
+def _pick_windows(part: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Windows whose representative is among the shared names of their document."""
-    anchors, edges = window_anchors(names), np.searchsorted(owner, np.arange(len(marks) + 1))
-    chosen = np.zeros(len(inside), bool)
-    for i, shared in enumerate(marks):
-        if shared is not None and shared.is_valid:
-            part = slice(edges[i], max(edges[i], min(edges[i + 1], len(inside))))
-            chosen[part] = np.isin(anchors[part], shared.values.to_numpy().view(np.uint64))
-    at = np.flatnonzero(chosen & inside)
+    names, owner = words.names(), words.owner[: len(words.inside)]
+    at = np.flatnonzero(words.inside & _among(window_anchors(names), owner, part["names"]))
     return sequence_names(names, WINDOW)[at], at
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words covered by repeated windows out of each text."""
-    cache = WordNames()
     for batch in batches:
-        kept, sizes, removed = [], [], []
-        for text, repeated in zip(byte_texts(batch["text"]), batch["names"], strict=True):
-            words = text.split()
-            sizes.append(len(words))
-            if repeated.is_valid and len(words) >= WINDOW:
-                windows = sequence_names(cache.of(words), WINDOW)
-                hit = np.isin(windows, repeated.values.to_numpy().view(np.uint64)).astype(np.int64)
-                ends = np.zeros(len(words) + 1, np.int64)
-                ends[: len(hit)] += hit
-                ends[WINDOW : WINDOW + len(hit)] -= hit
-                covered = np.cumsum(ends[:-1]) > 0
-                words = [words[i] for i in np.flatnonzero(~covered)]
-            removed.append(sizes[-1] - len(words))
-            kept.append(b" ".join(words))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array(kept, pa.binary()).cast(pa.string()),
-                pa.array(sizes, pa.int64()),
-                pa.array(removed, pa.int64()),
-            ],
-            ["doc_id", "text", "n_words", "n_removed"],
-        )
+        for part, words in _parts(batch):
+            windows, owner = sequence_names(words.names(), WINDOW), words.owner[: len(words.inside)]
+            hit = (words.inside & _among(windows, owner, part["names"])).astype(np.int8)
+            ends = np.zeros(len(words.owner) + 1, np.int8)
+            ends[: len(hit)] += hit
+            ends[WINDOW : WINDOW + len(hit)] -= hit
+            covered = np.cumsum(ends[:-1]) > 0
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part["doc_id"],
+                    pa.array(words.joined(~covered), pa.binary()).cast(pa.string()),
+                    pa.array(np.diff(words.edges), pa.int64()),
+                    pa.array(np.diff(words.per_text(covered)), pa.int64()),
+                ],
+                ["doc_id", "text", "n_words", "n_removed"],
+            )
 
 
 def _by_document(rows: DataFrame) -> DataFrame:
