@@ -236,6 +236,34 @@ def test_word_count_plan_is_partial_then_final_without_python(spark, sf001):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in scan
 
 
+def _corpus(spark, folder, lines, files) -> str:
+    lines = spark.createDataFrame(lines, "line_id bigint, file_id bigint, line string")
+    lines.write.parquet(f"{folder}/corpus_lines.parquet")
+    spark.createDataFrame(files, "file_id bigint, source string").write.parquet(f"{folder}/corpus_files.parquet")
+    return str(folder)
+
+
+def test_counts_per_source_shuffle_words_once(spark, sf001):
+    plan = _plan(corpus.source_counts(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(") == 2  # one for repeated lines, one for words
+    assert "partial_count" in plan
+
+
+def test_counts_per_source_of_odd_rows(spark, tmp_path):
+    lines = [
+        (1, 1, "a b a"), (1, 1, "a b a"),  # delivered twice
+        (2, 2, "a"), (3, 3, "a"), (4, 4, "a\n\nc"), (5, 9, "a"), (6, None, "a b"), (7, 1, None), (8, 1, ""), (9, 1, "  "),
+    ]
+    files = [(1, "x"), (2, "x"), (3, None), (4, "y"), (4, "y"), (5, "empty")]
+    counts = corpus.source_counts(spark, _corpus(spark, tmp_path, lines, files))
+    assert counts.dtypes == [("source", "string"), ("word", "string"), ("cnt", "bigint")]
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(
+        # File 4 is listed twice, so its words count twice.
+        [("x", "a", 3), ("x", "b", 1), ("y", "a", 2), ("y", "", 2), ("y", "c", 2), (None, "a", 3), (None, "b", 1)],
+        key=str,
+    )
+
+
 def test_uncombined_mode_shuffles_pairs_before_any_aggregate(spark):
     from wordtally.plans.jobs import uncombined_counts
 

combine_gain: give lines their source before counting words

Symptom: combine_gain shuffled 366 MB for 0.09 GB of tables, and 163 MB of that were counts per file and word that the report doesn't need.
Evidence: Words were counted per file, shuffled, joined to the file list, and then shuffled again per source: 8.2 million rows, then 3.5 million.
Fix: Lines are joined to the file list first and counted per source, so words are shuffled once. Spark still chooses the join; the file list is broadcast only while it is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 379 s, shuffle 3.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 705 -> 269 MB; at 6 GB of input CPU 3206 -> 1542 s, shuffle 24.10 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 487 -> 268 MB; with hot keys, at 1 GB of input CPU 593 -> 373 s, shuffle 3.19 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -45,16 +45,12 @@ def utc_date(ts: str) -> F.Column:
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(source, word, cnt)``: counts per source, null source for unlisted files.
 
-    The text is counted per ``(file_id, word)`` first and only those partial
-    counts are joined to the file list, so the text itself is never part of
-    a join.
+    Lines get their source before they are counted. A task then sends each
+    word once per source, not once per file, and words are shuffled once.
     """
-    by_file = word_counts(corpus_lines(spark, folder, "file_id", "line"), by=("file_id",))
-    return (
-        by_file.join(corpus_files(spark, folder, "file_id", "source"), "file_id", "left")
-        .groupBy("source", "word")
-        .agg(F.sum("cnt").cast("long").alias("cnt"))
-    )
+    lines = corpus_lines(spark, folder, "file_id", "line")
+    files = corpus_files(spark, folder, "file_id", "source")
+    return word_counts(lines.join(files, "file_id", "left"), by=("source",))
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
