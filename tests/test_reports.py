@@ -264,6 +264,21 @@ def test_counts_per_source_of_odd_rows(spark, tmp_path):
     )
 
 
+def test_keywords_sum_words_per_source_once(spark, sf001):
+    keywords = corpus.source_keywords(spark, sf001)
+    keywords.collect()
+    final = _plan(keywords).split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("functions=[count(1)]") == 1
+
+
+def test_keywords_of_lines_without_source(spark, tmp_path):
+    lines = [(1, 1, "a a b"), (1, 1, "a a b"), (2, 2, "b c"), (3, 9, "c"), (4, None, None), (5, 3, "")]
+    folder = _corpus(spark, tmp_path, lines, [(1, "x"), (2, None), (3, "empty")])
+    rows = sorted(map(tuple, corpus.source_keywords(spark, folder).collect()), key=str)
+    assert [r[:4] for r in rows] == [("x", 1, "a", 2), (None, 1, "c", 2)]
+    assert [r[4] for r in rows] == pytest.approx([4 * np.log(2)] * 2)
+
+
 def test_uncombined_mode_shuffles_pairs_before_any_aggregate(spark):
     from wordtally.plans.jobs import uncombined_counts
 

source_keywords: sum words and sources from one shuffle

Symptom: source_keywords read 374 MB of shuffled data for 0.09 GB of tables; before lines got their source first it wrote 427 MB and read 512 MB.
Evidence: The token totals per source read all unmerged counts again (98 MB) and merged them a second time, beside the sums per word.
Fix: Merged counts are shuffled by word explicitly, which the sums per word need anyway, and the totals per source read that same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 442 s, shuffle 3.59 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 705 -> 269 MB; at 6 GB of input CPU 3135 -> 1630 s, shuffle 24.23 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 487 -> 268 MB; with hot keys, at 1 GB of input CPU 618 -> 417 s, shuffle 3.28 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -327,7 +327,8 @@ def source_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     The score is the log-likelihood ratio of a word's counts inside and
     outside the source; only words more frequent inside take part.
     """
-    counts = source_counts(spark, folder)
+    # The sums per word and per source both read this one shuffle of summed counts.
+    counts = source_counts(spark, folder).repartition("word")
     # A word has one row per source at most.
     everywhere = F.sum("cnt").over(Window.partitionBy("word"))
     totals = counts.groupBy(F.col("source").alias("_source")).agg(F.sum("cnt").alias("n"))
